@@ -10,11 +10,16 @@ under the session's work folder (see :func:`orderlens.session.work_dir`).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import filters, reports, views
+from orderlens.plans import filters, quality, reconcile, reports, views
 from orderlens.plans.filters import FilterContext
+from orderlens.session import work_dir
+from orderlens.sources import migrate
 from orderlens.sources.readers import SourceTables, read_parquet_tables
+from orderlens.sources.schemas import SPECS
 
 
 def source_tables(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -243,3 +248,91 @@ def stock_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def inventory_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.inventory_rollup(views.product_view(source_tables(spark, source_dir)))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_order_lines(source_tables(spark, source_dir))
+
+
+def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orders_without_lines(source_tables(spark, source_dir))
+
+
+def unmatched_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unmatched_dimension_keys(source_tables(spark, source_dir))
+
+
+def duplicate_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_dimension_keys(source_tables(spark, source_dir))
+
+
+def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_line_report(source_tables(spark, source_dir))
+
+
+def line_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.line_quality_checks(source_tables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- migration and reconciliation
+
+
+def target_database(spark: SparkSession, source_dir: str) -> migrate.TargetDatabase:
+    """The target database a source folder migrates into (one per source folder)."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    name = f"orderlens_target_{tag}"
+    return migrate.TargetDatabase(name, f"{work_dir(spark)}/targets/{name}.db")
+
+
+def migrate_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the eight tables into their target database and publish the views."""
+    return migrate.migrate_tables(spark, source_tables(spark, source_dir), target_database(spark, source_dir))
+
+
+def typed_table_load(spark: SparkSession, source_dir: str, table: str = "order_details") -> DataFrame:
+    """Load one table into its typed target table and return the target's rows."""
+    target = target_database(spark, source_dir)
+    migrate.typed_table_load(spark, source_tables(spark, source_dir)[table], SPECS[table], target)
+    return spark.table(target.table(table))
+
+
+def _migrated_targets(spark: SparkSession, source_dir: str) -> migrate.TargetDatabase:
+    target = target_database(spark, source_dir)
+    existing = migrate.read_targets(spark, target)
+    if any(df is None for df in existing.values()):
+        migrate.migrate_tables(spark, source_tables(spark, source_dir), target)
+    return target
+
+
+def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = _migrated_targets(spark, source_dir)
+    return reconcile.reconcile_row_counts(
+        spark, source_tables(spark, source_dir).frames, migrate.read_targets(spark, target)
+    )
+
+
+def source_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconcile.source_control_totals(source_tables(spark, source_dir).order_details)
+
+
+def target_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = _migrated_targets(spark, source_dir)
+    return reconcile.target_control_totals(views.order_details_view(migrate.target_tables(spark, target)))
+
+
+def reconcile_metrics(spark: SparkSession, source_dir: str, tolerance: float = reconcile.DEFAULT_TOLERANCE) -> DataFrame:
+    return reconcile.reconcile_metrics(
+        source_control_totals(spark, source_dir), target_control_totals(spark, source_dir), tolerance
+    )
+
+
+def reconcile_verdict(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconcile.reconcile_verdict(reconcile_row_counts(spark, source_dir), reconcile_metrics(spark, source_dir))
+
+
+def verify_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row-count and business-total checks of the migrated copy, 13 rows."""
+    return reconcile.verification_checks(reconcile_row_counts(spark, source_dir), reconcile_metrics(spark, source_dir))
