@@ -14,10 +14,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import filters, quality, reconcile, reports, views
+from orderlens.plans import filters, pages, quality, reconcile, reports, views
 from orderlens.plans.filters import FilterContext
-from orderlens.session import work_dir
-from orderlens.sources import migrate
+from orderlens.session import checkpoint_dir, work_dir
+from orderlens.sources import migrate, snapshots
+from orderlens.streaming import lines as stream_lines
 from orderlens.sources.readers import SourceTables, read_parquet_tables
 from orderlens.sources.schemas import SPECS
 
@@ -282,7 +283,7 @@ def line_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def target_database(spark: SparkSession, source_dir: str) -> migrate.TargetDatabase:
     """The target database a source folder migrates into (one per source folder)."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    tag = _source_tag(source_dir)
     name = f"orderlens_target_{tag}"
     return migrate.TargetDatabase(name, f"{work_dir(spark)}/targets/{name}.db")
 
@@ -336,3 +337,122 @@ def reconcile_verdict(spark: SparkSession, source_dir: str) -> DataFrame:
 def verify_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row-count and business-total checks of the migrated copy, 13 rows."""
     return reconcile.verification_checks(reconcile_row_counts(spark, source_dir), reconcile_metrics(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reporting tree
+
+
+def employee_reporting_depth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.employee_reporting_depth(source_tables(spark, source_dir).employees)
+
+
+def employee_hierarchy_revenue(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    tables = source_tables(spark, source_dir)
+    lines = filters.apply_filters(views.order_details_view(tables), ctx)
+    return reports.employee_hierarchy_revenue(lines, tables.employees)
+
+
+# ---------------------------------------------------------------- written reports and snapshots
+
+
+def _source_tag(source_dir: str) -> str:
+    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
+def output_root(spark: SparkSession, source_dir: str, job: str) -> str:
+    """Folder under the work folder where ``job`` keeps its output for ``source_dir``."""
+    return f"{work_dir(spark)}/{job}/{_source_tag(source_dir)}"
+
+
+def _page(spark: SparkSession, source_dir: str, page: str, ctx: FilterContext | None) -> DataFrame:
+    tables = source_tables(spark, source_dir)
+    lines = filters.apply_filters(views.order_details_view(tables), ctx)
+    products = views.product_view(tables)
+    return pages.write_page(spark, page, lines, products, output_root(spark, source_dir, f"{page}_report"))
+
+
+def overview_report(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Overview page: headline measures, revenue by country, monthly trend, ship days."""
+    return _page(spark, source_dir, "overview", ctx)
+
+
+def category_product_report(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Category and product page: top and bottom products, category totals, inventory."""
+    return _page(spark, source_dir, "category_product", ctx)
+
+
+def employee_report(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Employee page: top and bottom employees, titles, waterfall, revenue per order."""
+    return _page(spark, source_dir, "employee", ctx)
+
+
+def report_refresh(
+    spark: SparkSession, source_dir: str, ctx: FilterContext | None = None, output: str | None = None
+) -> DataFrame:
+    """Write filter choices, date bounds and all report sections; one row per table."""
+    tables = source_tables(spark, source_dir)
+    view = views.order_details_view(tables)
+    products = views.product_view(tables)
+    return pages.report_refresh(
+        spark, view, products, ctx, output or output_root(spark, source_dir, "report_refresh")
+    )
+
+
+def fact_snapshot(
+    spark: SparkSession, source_dir: str, lifetime_seconds: float = 300, output: str | None = None
+) -> DataFrame:
+    """The month-partitioned order-line snapshot, rebuilt when older than its lifetime."""
+    view = views.order_details_view(source_tables(spark, source_dir))
+    return snapshots.fact_snapshot(
+        spark, view, output or output_root(spark, source_dir, "fact_snapshot"), lifetime_seconds
+    )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def line_stream_path(source_dir: str) -> str:
+    """The arriving order lines of ``source_dir``: a file or folder named order_details.parquet."""
+    return f"{source_dir.rstrip('/')}/order_details.parquet*"
+
+
+def _stream_locations(spark: SparkSession, source_dir: str, job: str) -> stream_lines.StreamLocations:
+    tag = _source_tag(source_dir)
+    return stream_lines.StreamLocations(
+        checkpoint=f"{checkpoint_dir(spark)}/streams/{job}/{tag}",
+        output=f"{work_dir(spark)}/streams/{job}/{tag}",
+    )
+
+
+def _order_partials(spark: SparkSession, source_dir: str) -> DataFrame:
+    where = _stream_locations(spark, source_dir, "order_partials")
+    stream_lines.update_order_partials(spark, line_stream_path(source_dir), source_tables(spark, source_dir), where)
+    return stream_lines.read_order_partials(spark, where.output)
+
+
+def streaming_overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline measures kept current from arriving order lines."""
+    return stream_lines.kpis_from_partials(_order_partials(spark, source_dir))
+
+
+def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and gross revenue per order month, kept current from arriving lines."""
+    return stream_lines.monthly_from_partials(_order_partials(spark, source_dir))
+
+
+def streaming_line_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate arriving lines into clean and quarantine tables; return the quarantine."""
+    where = _stream_locations(spark, source_dir, "line_validation")
+    clean = stream_lines.StreamLocations(where.checkpoint, f"{where.output}/clean")
+    quarantine = f"{where.output}/quarantine"
+    stream_lines.validate_lines(spark, line_stream_path(source_dir), clean, quarantine)
+    return stream_lines.read_batches(spark, quarantine, [*stream_lines.LINE_COLUMNS, "reason"])
+
+
+def incremental_fact_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append arriving lines to the month-partitioned snapshot; return the snapshot."""
+    where = _stream_locations(spark, source_dir, "incremental_fact_snapshot")
+    tables = source_tables(spark, source_dir)
+    stream_lines.append_fact_lines(spark, line_stream_path(source_dir), tables, where)
+    schema = snapshots.with_order_month(views.order_details_view(tables)).schema
+    return snapshots.read_snapshot(spark, where.output, schema)

@@ -855,3 +855,43 @@ FROM (SELECT p.supplier_id, CAST(count(DISTINCT k.order_id) AS BIGINT) AS orders
       WHERE p.supplier_id IS NOT NULL GROUP BY p.supplier_id) l
 LEFT JOIN suppliers s ON l.supplier_id = s.supplier_id
 """
+
+
+# ---------------------------------------------------------------- reporting tree
+
+
+def employee_reporting_depth(employees: DataFrame) -> DataFrame:
+    """Management levels above each employee and the head of its reporting chain."""
+    from orderlens.operators.hierarchy import reporting_depth
+
+    return reporting_depth(employees)
+
+
+def employee_hierarchy_revenue(lines: DataFrame, employees: DataFrame) -> DataFrame:
+    """Net revenue of each employee (by id) and of the whole team below them.
+
+    A team is the employee plus everyone whose chain of ``reports_to`` links
+    reaches them; each member counts once, also when links form a cycle.
+    """
+    from orderlens.operators.hierarchy import team_members
+
+    ids = employees.where(F.col("employee_id").isNotNull()).select("employee_id").distinct()
+    own = summarize(lines, "employee_id", [net_measure("own_net_revenue")])
+    own_all = ids.join(own, "employee_id", "left").select(
+        "employee_id", F.coalesce("own_net_revenue", F.lit(0)).cast(AMOUNT_SUM).alias("own_net_revenue")
+    )
+    members = team_members(employees)
+    team = (
+        members.join(own_all.withColumnRenamed("employee_id", "member_id"), "member_id")
+        .groupBy(F.col("manager_id").alias("employee_id"))
+        .agg(
+            F.countDistinct("member_id").alias("team_size"),
+            F.coalesce(F.sum("own_net_revenue"), F.lit(0)).cast(AMOUNT_SUM).alias("team_net_revenue"),
+        )
+    )
+    return own_all.join(team, "employee_id", "left").select(
+        "employee_id",
+        F.coalesce("team_size", F.lit(1)).cast("bigint").alias("team_size"),
+        "own_net_revenue",
+        F.coalesce("team_net_revenue", "own_net_revenue").cast(AMOUNT_SUM).alias("team_net_revenue"),
+    )
