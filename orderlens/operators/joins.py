@@ -1,9 +1,17 @@
 """Join helpers: broadcast only behind a proven row bound.
 
-A lookup table is broadcast when a bounded count (``limit(n + 1).count()``)
-proves it holds at most ``max_rows`` rows; otherwise it is joined by shuffle,
-where adaptive execution can still switch to a broadcast from measured sizes
-and split partitions of hot keys.
+A lookup table is broadcast only when a bounded check proves it holds at most
+``max_rows`` rows.  Otherwise it is joined by a shuffle (sort-merge) join, so
+a file-size estimate can never ship a large table to every executor; hot keys
+in that join are split by adaptive execution's skew handling.
+
+Two checks are used:
+
+* fixed-size lookups (categories, shippers, employees, suppliers) are counted
+  together in one job, each capped at ``max_rows + 1`` rows;
+* growing lookups (customers, products) are probed with ``take(max_rows + 1)``,
+  which scans one partition first and only more when needed, so the probe
+  stays cheap however large the table becomes.
 """
 
 from __future__ import annotations
@@ -14,23 +22,53 @@ from pyspark.sql import functions as F
 # Largest lookup table (rows after projection) shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Verdicts already proven in this process, keyed by the checked plan, its
+# input files and the bound.  New or rewritten data has new files, hence a
+# new key, so a verdict never outlives the data it was proven on.
+_PROVEN: dict[tuple, bool] = {}
+
+
+def _key(df: DataFrame, max_rows: int) -> tuple:
+    return (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+
+
+_BROADCAST_MARK = "__proven_small"
+
+
+def _decide(df: DataFrame, small: bool) -> DataFrame:
+    if small:
+        marked = F.broadcast(df)
+        setattr(marked, _BROADCAST_MARK, True)
+        return marked
+    return df.hint("merge")
+
+
+def is_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` came out of a bounded check marked for broadcast."""
+    return bool(getattr(df, _BROADCAST_MARK, False))
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    """``broadcast(df)`` if it provably has at most ``max_rows`` rows, else a merge-join hint."""
+    key = _key(df, max_rows)
+    if key not in _PROVEN:
+        _PROVEN[key] = len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
+    return _decide(df, _PROVEN[key])
 
 
 def bounded_broadcast_all(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
-    """``bounded_broadcast`` for several tables with one bounded counting job."""
-    if not dfs:
-        return []
-    counts = None
-    for i, df in enumerate(dfs):
-        part = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        counts = part if counts is None else counts.unionByName(part)
-    sizes = {row["i"]: row["n"] for row in counts.collect()}
-    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(dfs)]
+    """``bounded_broadcast`` for several small tables with one bounded counting job."""
+    keys = [_key(df, max_rows) for df in dfs]
+    unknown = [i for i, k in enumerate(keys) if k not in _PROVEN]
+    if unknown:
+        counts = None
+        for i in unknown:
+            part = dfs[i].select(F.lit(1).alias("x")).limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"))
+            part = part.select(F.lit(i).alias("i"), "n")
+            counts = part if counts is None else counts.unionByName(part)
+        for row in counts.collect():
+            _PROVEN[keys[row["i"]]] = row["n"] <= max_rows
+    return [_decide(df, _PROVEN[k]) for df, k in zip(dfs, keys)]
 
 
 def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ Parquet table; the page is also returned in long form, one row per value:
 ``(section, label, measure, value)``.
 
 All sections of a page read the same kept lines, which are projected to the
-columns the pages use and persisted for the length of the write, so the joins
-behind the order-line view run once per page rather than once per section.
+columns the pages use and persisted on executor disks for the length of the
+write (no executor memory is held, and a lost block is recomputed from its
+lineage), so the joins behind the order-line view run once per page rather
+than once per section.
 Every write goes into a new version folder that becomes visible only when its
 commit marker is written (see :mod:`orderlens.sources.snapshots`).
 """
@@ -128,7 +130,7 @@ def write_sections(
     products: DataFrame | None,
 ) -> dict[str, int]:
     """Write each section's table into ``version``; return rows written per table."""
-    kept = lines.select(*PAGE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = lines.select(*PAGE_COLUMNS).persist(StorageLevel.DISK_ONLY)
     try:
         counts = {}
         for s in sections:

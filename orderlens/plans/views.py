@@ -8,12 +8,11 @@ a miss keeps the line with NULLs, and a lookup key present k times yields k
 rows.  Price comes from the line, not the product's list price.
 
 Plan shape: the order headers are enriched with customer, employee and shipper
-first (fewer rows than lines), then joined to the lines on ``order_id``, then
-to products with their category.  Fixed-size lookups (employees, shippers,
-categories, suppliers) are broadcast after a bounded row count; customers and
-products grow with the data, so their joins are left to the planner and to
-adaptive execution (broadcast when measured small, otherwise a shuffle join
-whose hot-key partitions are split).
+first (fewer rows than lines), then joined to the lines on ``order_id`` by a
+sort-merge join (both sides grow with order volume), then to products with
+their category.  A lookup is broadcast only when a bounded check proves it
+small (see :mod:`orderlens.operators.joins`); otherwise it is joined by a
+shuffle join whose hot-key partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import days_to_ship
-from orderlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast_all
+from orderlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, bounded_broadcast_all, is_broadcast
 from orderlens.sources.readers import SourceTables
 
 ORDER_LINE_COLUMNS = [
@@ -65,6 +64,13 @@ def enriched_orders(tables: SourceTables, broadcast_rows: int = DEFAULT_BROADCAS
         F.col("shipper_id").alias("ship_via"), F.col("company_name").alias("shipping_company")
     )
     employees, shippers = bounded_broadcast_all([employees, shippers], broadcast_rows)
+    customers = bounded_broadcast(customers, broadcast_rows)
+    if is_broadcast(customers):
+        # All three lookups are broadcast and keep the headers' partitioning,
+        # so the exchange on order_id that the join with the lines needs can
+        # happen first: the lookups then run on every partition in parallel,
+        # and no extra shuffle is added.
+        headers = headers.repartition("order_id")
     return (
         headers.join(customers, "customer_id", "left")
         .join(employees, "employee_id", "left")
@@ -75,11 +81,16 @@ def enriched_orders(tables: SourceTables, broadcast_rows: int = DEFAULT_BROADCAS
 def products_with_category(
     tables: SourceTables, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, extra_columns: tuple[str, ...] = ()
 ) -> DataFrame:
+    """Products (id, name, category id and ``extra_columns``) with their category name.
+
+    The result is marked for broadcast when it provably has at most
+    ``broadcast_rows`` rows, otherwise for a shuffle join.
+    """
     products = tables.products.select("product_id", "product_name", "category_id", *extra_columns)
     (categories,) = bounded_broadcast_all(
         [tables.categories.select("category_id", "category_name")], broadcast_rows
     )
-    return products.join(categories, "category_id", "left")
+    return bounded_broadcast(products.join(categories, "category_id", "left"), broadcast_rows)
 
 
 def with_line_measures(lines: DataFrame) -> DataFrame:
@@ -99,8 +110,14 @@ def with_line_measures(lines: DataFrame) -> DataFrame:
 def join_order_lines(
     lines: DataFrame, orders: DataFrame, products: DataFrame, extra_columns: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Lines (order_id, product_id, price, quantity, discount) -> the 28 view columns."""
-    joined = lines.join(orders, "order_id", "inner").join(products, "product_id", "left")
+    """Lines (order_id, product_id, price, quantity, discount) -> the 28 view columns.
+
+    Lines and order headers both grow with order volume, so their join is
+    always a sort-merge join on ``order_id``: neither side is ever shipped
+    whole to every executor, whatever a file-size estimate suggests, and the
+    joined rows are spread over all shuffle partitions.
+    """
+    joined = lines.join(orders.hint("merge"), "order_id", "inner").join(products, "product_id", "left")
     return with_line_measures(joined).select(*ORDER_LINE_COLUMNS, *extra_columns)
 
 
