@@ -456,3 +456,18 @@ def incremental_fact_snapshot(spark: SparkSession, source_dir: str) -> DataFrame
     stream_lines.append_fact_lines(spark, line_stream_path(source_dir), tables, where)
     schema = snapshots.with_order_month(views.order_details_view(tables)).schema
     return snapshots.read_snapshot(spark, where.output, schema)
+
+
+# ---------------------------------------------------------------- per-country views
+
+
+def top_customers_by_country(
+    spark: SparkSession, source_dir: str, ctx: FilterContext | None = None, k: int = 3
+) -> DataFrame:
+    """The k customers with the highest net revenue in each customer country."""
+    return reports.top_customers_by_country(kept_lines(spark, source_dir, ctx), k)
+
+
+def ship_days_by_country(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Mean and 90th-percentile days to ship per customer country."""
+    return reports.ship_days_by_country(kept_lines(spark, source_dir, ctx))

@@ -145,7 +145,7 @@ def date_bounds(tables: SourceTables) -> DataFrame:
     order ids gives the same bounds without the lookup joins.
     """
     headers = tables.order_headers.select("order_id", "order_date")
-    with_lines = headers.join(tables.order_details.select("order_id"), "order_id", "left_semi")
+    with_lines = headers.join(tables.order_details.select("order_id").hint("merge"), "order_id", "left_semi")
     return with_lines.agg(F.min("order_date").alias("min_date"), F.max("order_date").alias("max_date"))
 
 

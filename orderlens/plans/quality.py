@@ -2,7 +2,8 @@
 
 Each check is a join or a grouping on the raw tables: no row is collected, and
 every aggregate is partial-then-final, so a hot key (one product with a third
-of all lines) is combined on the map side.
+of all lines) is combined on the map side.  Joins between the two order tables
+(both grow with order volume) are sort-merge joins on ``order_id``.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ LINE_COLUMNS = ["order_id", "product_id", "unit_price", "quantity", "discount"]
 def orphan_order_lines(tables: SourceTables) -> DataFrame:
     """Per order id used by lines but missing from the headers: lines, quantity, gross."""
     lines = tables.order_details.where(F.col("order_id").isNotNull())
-    orphans = lines.join(tables.order_headers.select("order_id"), "order_id", "left_anti")
+    orphans = lines.join(tables.order_headers.select("order_id").hint("merge"), "order_id", "left_anti")
     return orphans.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
@@ -43,7 +44,7 @@ GROUP BY d.order_id
 def orders_without_lines(tables: SourceTables) -> DataFrame:
     """Order headers whose order id occurs in no order line."""
     headers = tables.order_headers.select("order_id", "customer_id", "order_date", "shipped_date")
-    return headers.join(tables.order_details.select("order_id"), "order_id", "left_anti")
+    return headers.join(tables.order_details.select("order_id").hint("merge"), "order_id", "left_anti")
 
 
 ORDERS_WITHOUT_LINES_SQL = """
@@ -184,7 +185,7 @@ def line_quality_checks(tables: SourceTables) -> DataFrame:
         tables.products.select(F.col("product_id").alias("_p")).distinct().withColumn("_has_product", F.lit(True))
     )
     lines = tables.order_details
-    marked = lines.join(order_keys, lines.order_id == order_keys._o, "left").join(
+    marked = lines.join(order_keys.hint("merge"), lines.order_id == order_keys._o, "left").join(
         product_keys, lines.product_id == product_keys._p, "left"
     )
     counts = [F.count(F.when(rule_condition(cond), F.lit(1))).alias(name) for name, cond in LINE_RULES]

@@ -66,6 +66,8 @@ QUERY_SQL: dict[str, str] = {
     "line_quality_checks": quality.LINE_QUALITY_CHECKS_SQL,
     "source_control_totals": reconcile.SOURCE_CONTROL_TOTALS_SQL,
     "target_control_totals": reconcile.TARGET_CONTROL_TOTALS_SQL,
+    "top_customers_by_country": reports.TOP_CUSTOMERS_BY_COUNTRY_SQL,
+    "ship_days_by_country": reports.SHIP_DAYS_BY_COUNTRY_SQL,
     "typed_table_load": "SELECT order_id, product_id, unit_price, quantity, discount FROM order_details",
 }
 

@@ -895,3 +895,72 @@ def employee_hierarchy_revenue(lines: DataFrame, employees: DataFrame) -> DataFr
         "own_net_revenue",
         F.coalesce("team_net_revenue", "own_net_revenue").cast(AMOUNT_SUM).alias("team_net_revenue"),
     )
+
+
+# ---------------------------------------------------------------- per-country views
+
+
+def top_customers_by_country(lines: DataFrame, k: int = 3) -> DataFrame:
+    """The k customers with the highest net revenue within each customer country.
+
+    Ranks are numbered per country without gathering a country in one task.
+    """
+    per = summarize(
+        lines,
+        ["customer_country", "customer_id"],
+        [F.max("customer_company").alias("customer_company"), orders_measure(), net_measure()],
+    )
+    ranked = distributed_positions(
+        per, [F.col("net_revenue").desc(), F.col("customer_id").asc()], "rank", group=["customer_country"]
+    )
+    return ranked.where(F.col("rank") <= k).select(
+        "customer_country", "rank", "customer_id", "customer_company", "orders", "net_revenue"
+    )
+
+
+TOP_CUSTOMERS_BY_COUNTRY_SQL = """
+SELECT customer_country, CAST(rn AS INTEGER) AS rank, customer_id, customer_company, orders, net_revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_country ORDER BY net_revenue DESC, customer_id) AS rn FROM (
+    SELECT customer_country, customer_id, max(customer_company) AS customer_company,
+           CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+           CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,6)) AS net_revenue
+    FROM kept_lines WHERE customer_country IS NOT NULL AND customer_id IS NOT NULL
+    GROUP BY customer_country, customer_id) a) b
+WHERE rn <= 3
+"""
+
+
+def ship_days_by_country(lines: DataFrame) -> DataFrame:
+    """Shipped lines, mean and nearest-rank 90th percentile of days to ship per customer country.
+
+    The percentile is read from a (country, days) histogram, whose size is
+    bounded by the span of shipping days rather than by the number of lines.
+    """
+    shipped = lines.where(F.col("customer_country").isNotNull() & F.col("days_to_ship").isNotNull())
+    hist = shipped.groupBy("customer_country", "days_to_ship").agg(F.count(F.lit(1)).alias("_c"))
+    w_cum = Window.partitionBy("customer_country").orderBy("days_to_ship").rowsBetween(Window.unboundedPreceding, 0)
+    w_all = Window.partitionBy("customer_country")
+    cum = (
+        hist.withColumn("_cum", F.sum("_c").over(w_cum))
+        .withColumn("_n", F.sum("_c").over(w_all))
+        .withColumn("_days_sum", F.sum(F.col("days_to_ship") * F.col("_c")).over(w_all))
+    )
+    need90 = F.floor((F.col("_n") * 90 + 99) / 100)
+    return cum.groupBy("customer_country").agg(
+        F.max("_n").cast("bigint").alias("shipped_lines"),
+        (F.max("_days_sum").cast("double") / F.max("_n").cast("double")).alias("avg_days_to_ship"),
+        F.min(F.when(F.col("_cum") >= need90, F.col("days_to_ship"))).cast("int").alias("p90_days"),
+    )
+
+
+SHIP_DAYS_BY_COUNTRY_SQL = """
+WITH v AS (
+  SELECT customer_country, days_to_ship,
+         row_number() OVER (PARTITION BY customer_country ORDER BY days_to_ship) AS rn,
+         count(*) OVER (PARTITION BY customer_country) AS n
+  FROM kept_lines WHERE customer_country IS NOT NULL AND days_to_ship IS NOT NULL
+)
+SELECT customer_country, CAST(max(n) AS BIGINT) AS shipped_lines, avg(days_to_ship) AS avg_days_to_ship,
+       CAST(min(CASE WHEN rn >= ceil(0.9 * n) THEN days_to_ship END) AS INTEGER) AS p90_days
+FROM v GROUP BY customer_country
+"""
