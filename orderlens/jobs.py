@@ -13,7 +13,9 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlens.functions.measures import month_label
 from orderlens.plans import filters, pages, quality, reconcile, reports, views
 from orderlens.plans.filters import FilterContext
 from orderlens.session import checkpoint_dir, work_dir
@@ -471,3 +473,172 @@ def top_customers_by_country(
 def ship_days_by_country(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
     """Mean and 90th-percentile days to ship per customer country."""
     return reports.ship_days_by_country(kept_lines(spark, source_dir, ctx))
+
+
+# ---------------------------------------------------------------- building blocks as queries
+#
+# Each building block of the views and reports also runs on its own over the
+# source tables, so it can be inspected and checked in isolation.  Single-field
+# filters pick their value from the data (the smallest value in byte order), so
+# they always select real lines at any scale.
+
+
+def source_table_scan(spark: SparkSession, source_dir: str, table: str = "order_details") -> DataFrame:
+    """One source table read in full with its declared columns and types."""
+    return source_tables(spark, source_dir)[table]
+
+
+def load_audit(spark: SparkSession, source_dir: str, table: str = "order_details") -> DataFrame:
+    """Rows read and rows found in the target after loading one table, with a status."""
+    target = target_database(spark, source_dir)
+    read, written = migrate.typed_table_load(spark, source_tables(spark, source_dir)[table], SPECS[table], target)
+    return spark.createDataFrame(
+        [(table, read, written, "OK" if read == written else "MISMATCH")], migrate.AUDIT_SCHEMA
+    )
+
+
+def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish both views over the migrated tables; return the published order-line view."""
+    target = _migrated_targets(spark, source_dir)
+    migrate.publish_views(spark, target)
+    return spark.table(f"{target.name}.order_details_view")
+
+
+def view_scan(spark: SparkSession, source_dir: str, view: str = "product_view") -> DataFrame:
+    """Read a published view by its qualified name."""
+    target = _migrated_targets(spark, source_dir)
+    if not spark.catalog.tableExists(f"{target.name}.{view}"):
+        migrate.publish_views(spark, target)
+    return spark.table(f"{target.name}.{view}")
+
+
+def normalize_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order headers with every column name lower-cased."""
+    from orderlens.sources.readers import normalize_columns as lower_names
+
+    return lower_names(source_tables(spark, source_dir).order_headers)
+
+
+def coerce_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order headers with the order and shipped dates as ``date`` values."""
+    from orderlens.sources.readers import coerce_dates as to_dates
+
+    return to_dates(source_tables(spark, source_dir).order_headers)
+
+
+def project_rename(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer lookup projected and renamed with its role prefix, as the view uses it."""
+    return source_tables(spark, source_dir).customers.select(*views.customer_role_columns())
+
+
+def _first_value(view: DataFrame, column: str):
+    row = view.where(F.col(column).isNotNull()).agg(F.min(column).alias("v")).first()
+    return None if row is None else row["v"]
+
+
+def _single_filter(spark: SparkSession, source_dir: str, field: str, column: str) -> DataFrame:
+    view = views.order_details_view(source_tables(spark, source_dir))
+    value = _first_value(view, column)
+    return filters.apply_filters(view, FilterContext(**{field: value}))
+
+
+def filter_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of one category (the first category name in byte order)."""
+    return _single_filter(spark, source_dir, "category", "category_name")
+
+
+def filter_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of one product name (the first in byte order)."""
+    return _single_filter(spark, source_dir, "product", "product_name")
+
+
+def filter_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of one customer country (the first in byte order)."""
+    return _single_filter(spark, source_dir, "country", "customer_country")
+
+
+def filter_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of one employee first name (the first in byte order)."""
+    return _single_filter(spark, source_dir, "employee", "employee_name")
+
+
+def filter_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines ordered in the first year of data: from the earliest order date, 365 days on."""
+    tables = source_tables(spark, source_dir)
+    start = filters.date_bounds(tables).first()["min_date"]
+    view = views.order_details_view(tables)
+    if start is None:
+        return filters.apply_filters(view, FilterContext(category="")).limit(0)
+    import datetime as dt
+
+    return filters.apply_filters(view, FilterContext(date_range=(start, start + dt.timedelta(days=365))))
+
+
+def lines_join_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with their order header; orphan lines and orders without lines drop out."""
+    tables = source_tables(spark, source_dir)
+    headers = tables.order_headers.select("order_id", "order_date", "shipped_date", "customer_id", "employee_id", "ship_via")
+    return tables.order_details.join(headers.hint("merge"), "order_id", "inner")
+
+
+def order_dimension_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order headers with customer, employee and shipper columns; misses keep NULLs."""
+    return views.enriched_orders(source_tables(spark, source_dir)).select(*views.ENRICHED_ORDER_COLUMNS)
+
+
+def product_category_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with their category name; a missing category keeps NULL."""
+    return views.products_with_category(source_tables(spark, source_dir)).select(
+        "product_id", "product_name", "category_id", "category_name"
+    )
+
+
+def _line_column(spark: SparkSession, source_dir: str, column: str) -> DataFrame:
+    view = views.order_details_view(source_tables(spark, source_dir))
+    return view.select("order_id", "product_id", column)
+
+
+def gross_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price times quantity per order line of the view."""
+    return _line_column(spark, source_dir, "gross_revenue")
+
+
+def discount_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross times the discount fraction per order line."""
+    return _line_column(spark, source_dir, "discount_amount")
+
+
+def net_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross minus the discount amount per order line."""
+    return _line_column(spark, source_dir, "net_revenue")
+
+
+def days_to_ship(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar days from order to shipment per order line (NULL when unshipped)."""
+    return _line_column(spark, source_dir, "days_to_ship")
+
+
+def order_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``yyyy-MM`` order month of every order line."""
+    view = views.order_details_view(source_tables(spark, source_dir))
+    return view.select("order_id", "product_id", month_label("order_date").alias("order_month"))
+
+
+def safe_ratio(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Net revenue per distinct order for each category: a ratio of totals, NULL on no orders."""
+    return reports.net_revenue_per_order_by_category(kept_lines(spark, source_dir, ctx))
+
+
+def sort_by_measure(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Net revenue per customer country, largest first, missing values last."""
+    return reports.revenue_by_country(kept_lines(spark, source_dir, ctx)).orderBy(
+        F.col("net_revenue").desc_nulls_last(), F.col("customer_country").asc()
+    )
+
+
+def append_total_row(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Net revenue per customer country followed by a Total row of their sum."""
+    from orderlens.operators.summarize import append_total_row as with_total
+
+    per = reports.revenue_by_country(kept_lines(spark, source_dir, ctx))
+    return with_total(per, "customer_country", ["net_revenue"])

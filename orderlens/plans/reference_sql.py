@@ -69,6 +69,60 @@ QUERY_SQL: dict[str, str] = {
     "top_customers_by_country": reports.TOP_CUSTOMERS_BY_COUNTRY_SQL,
     "ship_days_by_country": reports.SHIP_DAYS_BY_COUNTRY_SQL,
     "typed_table_load": "SELECT order_id, product_id, unit_price, quantity, discount FROM order_details",
+    # Building blocks of the views and reports.
+    "source_table_scan": "SELECT * FROM order_details",
+    "load_audit": (
+        "SELECT 'order_details' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
+        "CAST(count(*) AS BIGINT) AS rows_written, 'OK' AS status FROM order_details"
+    ),
+    "publish_views": "SELECT * FROM order_details_view",
+    "view_scan": "SELECT * FROM product_view",
+    "normalize_columns": "SELECT * FROM order_headers",
+    "coerce_dates": "SELECT * FROM order_headers",
+    "project_rename": (
+        "SELECT customer_id, company_name AS customer_company, contact_name AS customer_contact, "
+        "contact_title AS customer_title, city AS customer_city, country AS customer_country FROM customers"
+    ),
+    "filter_category": "SELECT * FROM kept_lines WHERE category_name = (SELECT min(category_name) FROM order_details_view)",
+    "filter_product": "SELECT * FROM kept_lines WHERE product_name = (SELECT min(product_name) FROM order_details_view)",
+    "filter_country": (
+        "SELECT * FROM kept_lines WHERE customer_country = (SELECT min(customer_country) FROM order_details_view)"
+    ),
+    "filter_employee": "SELECT * FROM kept_lines WHERE employee_name = (SELECT min(employee_name) FROM order_details_view)",
+    "filter_date_range": (
+        "SELECT * FROM order_details_view WHERE order_date BETWEEN (SELECT min(order_date) FROM order_details_view) "
+        "AND (SELECT min(order_date) FROM order_details_view) + 365"
+    ),
+    "lines_join_orders": (
+        "SELECT d.*, h.order_date, h.shipped_date, h.customer_id, h.employee_id, h.ship_via "
+        "FROM order_details d JOIN order_headers h ON d.order_id = h.order_id"
+    ),
+    "order_dimension_lookup": (
+        "SELECT h.order_id, h.order_date, h.shipped_date, h.customer_id, h.employee_id, h.ship_via, "
+        "c.company_name AS customer_company, c.contact_name AS customer_contact, c.contact_title AS customer_title, "
+        "c.city AS customer_city, c.country AS customer_country, e.last_name AS employee_last_name, "
+        "e.first_name AS employee_name, e.title AS employee_title, e.hire_date, e.city AS employee_city, "
+        "s.company_name AS shipping_company FROM order_headers h "
+        "LEFT JOIN customers c ON h.customer_id = c.customer_id "
+        "LEFT JOIN employees e ON h.employee_id = e.employee_id "
+        "LEFT JOIN shippers s ON h.ship_via = s.shipper_id"
+    ),
+    "product_category_lookup": (
+        "SELECT p.product_id, p.product_name, p.category_id, g.category_name "
+        "FROM products p LEFT JOIN categories g ON p.category_id = g.category_id"
+    ),
+    "gross_revenue": "SELECT order_id, product_id, gross_revenue FROM order_details_view",
+    "discount_amount": "SELECT order_id, product_id, discount_amount FROM order_details_view",
+    "net_revenue": "SELECT order_id, product_id, net_revenue FROM order_details_view",
+    "days_to_ship": "SELECT order_id, product_id, days_to_ship FROM order_details_view",
+    "order_month": "SELECT order_id, product_id, strftime(order_date, '%Y-%m') AS order_month FROM order_details_view",
+    "safe_ratio": reports.NET_REVENUE_PER_ORDER_BY_CATEGORY_SQL,
+    "sort_by_measure": reports.REVENUE_BY_COUNTRY_SQL,
+    "append_total_row": (
+        "WITH g AS (" + reports.REVENUE_BY_COUNTRY_SQL + ") "
+        "SELECT customer_country, false AS is_total, net_revenue FROM g UNION ALL "
+        "SELECT 'Total', true, CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,6)) FROM g"
+    ),
 }
 
 

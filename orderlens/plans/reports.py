@@ -964,3 +964,18 @@ SELECT customer_country, CAST(max(n) AS BIGINT) AS shipped_lines, avg(days_to_sh
        CAST(min(CASE WHEN rn >= ceil(0.9 * n) THEN days_to_ship END) AS INTEGER) AS p90_days
 FROM v GROUP BY customer_country
 """
+
+
+def net_revenue_per_order_by_category(lines: DataFrame) -> DataFrame:
+    """Net revenue divided by distinct orders per category (NULL when there are no orders)."""
+    per = summarize(lines, "category_name", [orders_measure(), net_measure()])
+    return per.withColumn("net_revenue_per_order", safe_ratio(F.col("net_revenue"), F.col("orders")))
+
+
+NET_REVENUE_PER_ORDER_BY_CATEGORY_SQL = """
+SELECT category_name, orders, net_revenue,
+       CASE WHEN orders = 0 THEN NULL ELSE CAST(net_revenue AS DOUBLE) / CAST(orders AS DOUBLE) END AS net_revenue_per_order
+FROM (SELECT category_name, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+             CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,6)) AS net_revenue
+      FROM kept_lines WHERE category_name IS NOT NULL GROUP BY category_name) t
+"""

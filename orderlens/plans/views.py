@@ -33,25 +33,40 @@ ORDER_LINE_COLUMNS = [
     "gross_revenue", "discount_amount", "net_revenue", "days_to_ship",
 ]
 
+ENRICHED_ORDER_COLUMNS = [
+    "order_id", "order_date", "shipped_date", "customer_id", "employee_id", "ship_via",
+    "customer_company", "customer_contact", "customer_title", "customer_city", "customer_country",
+    "employee_last_name", "employee_name", "employee_title", "hire_date", "employee_city",
+    "shipping_company",
+]
+
 PRODUCT_VIEW_COLUMNS = [
     "product_id", "product_name", "supplier_id", "category_id", "unit_price",
     "units_in_stock", "units_on_order", "category_name", "category_description",
 ]
 
 
+# The customer lookup as the view uses it: (source column, view column).
+CUSTOMER_ROLE_NAMES = (
+    ("customer_id", "customer_id"),
+    ("company_name", "customer_company"),
+    ("contact_name", "customer_contact"),
+    ("contact_title", "customer_title"),
+    ("city", "customer_city"),
+    ("country", "customer_country"),
+)
+
+
+def customer_role_columns() -> list:
+    return [F.col(src).alias(dst) for src, dst in CUSTOMER_ROLE_NAMES]
+
+
 def enriched_orders(tables: SourceTables, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Order headers with their customer, employee and shipper columns."""
     headers = tables.order_headers.select(
         "order_id", "order_date", "shipped_date", "customer_id", "employee_id", "ship_via"
     )
-    customers = tables.customers.select(
-        "customer_id",
-        F.col("company_name").alias("customer_company"),
-        F.col("contact_name").alias("customer_contact"),
-        F.col("contact_title").alias("customer_title"),
-        F.col("city").alias("customer_city"),
-        F.col("country").alias("customer_country"),
-    )
+    customers = tables.customers.select(*customer_role_columns())
     employees = tables.employees.select(
         "employee_id",
         F.col("last_name").alias("employee_last_name"),
