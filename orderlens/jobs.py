@@ -492,9 +492,7 @@ def load_audit(spark: SparkSession, source_dir: str, table: str = "order_details
     """Rows read and rows found in the target after loading one table, with a status."""
     target = target_database(spark, source_dir)
     read, written = migrate.typed_table_load(spark, source_tables(spark, source_dir)[table], SPECS[table], target)
-    return spark.createDataFrame(
-        [(table, read, written, "OK" if read == written else "MISMATCH")], migrate.AUDIT_SCHEMA
-    )
+    return migrate.audit_frame(spark, [(table, read, written, "OK" if read == written else "MISMATCH")])
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ commit marker is written (see :mod:`orderlens.sources.snapshots`).
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -122,6 +123,18 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return int(observation.get.get("rows", 0))
 
 
+# Section tables are small and independent, so several are written at once:
+# concurrent jobs overlap their scheduling and commit latency.
+SECTION_WRITERS = 4
+
+
+def write_tables(tables: dict[str, DataFrame], version: snapshots.Version, writers: int = SECTION_WRITERS) -> dict[str, int]:
+    """Write each frame as table ``name`` of ``version`` with concurrent jobs; return row counts."""
+    with ThreadPoolExecutor(max_workers=max(1, writers)) as pool:
+        futures = {name: pool.submit(_write_counted, df, version.table_path(name)) for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def write_sections(
     spark: SparkSession,
     version: snapshots.Version,
@@ -132,10 +145,8 @@ def write_sections(
     """Write each section's table into ``version``; return rows written per table."""
     kept = lines.select(*PAGE_COLUMNS).persist(StorageLevel.DISK_ONLY)
     try:
-        counts = {}
-        for s in sections:
-            counts[s.name] = _write_counted(_section_frame(s, kept, products), version.table_path(s.name))
-        return counts
+        kept.count()
+        return write_tables({s.name: _section_frame(s, kept, products) for s in sections}, version)
     finally:
         kept.unpersist()
 
@@ -186,14 +197,15 @@ def report_refresh(
     Returns one row per written table with its row count.
     """
     version = snapshots.new_version(output_root)
-    counts: dict[str, int] = {}
-    counts["filter_options"] = _write_counted(filters.filter_options(view), version.table_path("filter_options"))
-    counts["date_bounds"] = _write_counted(filters.date_bounds_of_view(view), version.table_path("date_bounds"))
+    counts = write_tables(
+        {"filter_options": filters.filter_options(view), "date_bounds": filters.date_bounds_of_view(view)}, version
+    )
     kept = filters.apply_filters(view, ctx)
     all_sections = tuple(s for sections in PAGES.values() for s in sections)
     counts.update(write_sections(spark, version, all_sections, kept, products))
     snapshots.commit(spark, version, list(counts))
-    return spark.createDataFrame(sorted(counts.items()), REFRESH_SCHEMA)
+    rows = [F.struct(F.lit(n).alias("table_name"), F.lit(c).cast("long").alias("row_count")) for n, c in sorted(counts.items())]
+    return spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def read_report_table(spark: SparkSession, output_root: str, table: str) -> DataFrame:

@@ -14,7 +14,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.functions.measures import AMOUNT_SUM, GROSS_SUM
 from orderlens.operators.joins import attach_single_row
@@ -30,8 +29,9 @@ def _counts(spark: SparkSession, frames: dict[str, DataFrame | None], column: st
         for name in TABLE_NAMES
         if frames.get(name) is not None
     ]
-    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField(column, T.LongType())])
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+    if parts:
+        return reduce(DataFrame.unionByName, parts)
+    return spark.range(0).select(F.lit("").alias("table_name"), F.lit(0).cast("long").alias(column))
 
 
 def reconcile_row_counts(
@@ -41,7 +41,7 @@ def reconcile_row_counts(
 
     A missing target counts 0 rows.
     """
-    names = spark.createDataFrame([(n,) for n in TABLE_NAMES], "table_name string")
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in TABLE_NAMES])).alias("table_name"))
     src = _counts(spark, sources, "source_rows")
     tgt = _counts(spark, targets, "target_rows")
     joined = F.broadcast(names).join(src, "table_name", "left").join(tgt, "table_name", "left")

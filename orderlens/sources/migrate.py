@@ -15,6 +15,7 @@ file per bucket.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -95,20 +96,34 @@ def publish_views(spark: SparkSession, target: TargetDatabase) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {db}.product_view AS {PRODUCT_VIEW_SPARK_SQL.format(db=db)}")
 
 
-def migrate_tables(spark: SparkSession, sources: SourceTables, target: TargetDatabase) -> DataFrame:
+def audit_frame(spark: SparkSession, audit: list[tuple[str, int, int, str]]) -> DataFrame:
+    """The audit rows as a DataFrame, built on the JVM side (no Python worker)."""
+    rows = [
+        F.struct(F.lit(t).alias("table_name"), F.lit(r).cast("long").alias("rows_read"),
+                 F.lit(w).cast("long").alias("rows_written"), F.lit(s).alias("status"))
+        for t, r, w, s in audit
+    ]
+    return spark.range(1).select(F.explode(F.array(*rows)).alias("a")).select("a.*")
+
+
+def migrate_tables(
+    spark: SparkSession, sources: SourceTables, target: TargetDatabase, writers: int = 4
+) -> DataFrame:
     """Copy all manifest tables into ``target``, publish the views, return the audit.
 
-    The audit has one row per table: rows read, rows written and ``OK`` when
-    they are equal, else ``MISMATCH``.  Only these eight counts reach the
-    driver.
+    Tables are loaded by up to ``writers`` concurrent jobs.  The audit has one
+    row per table: rows read, rows written and ``OK`` when they are equal,
+    else ``MISMATCH``.  Only these eight counts reach the driver.
     """
     ensure_database(spark, target)
-    audit = []
-    for spec in MANIFEST:
-        rows_read, rows_written = typed_table_load(spark, sources[spec.name], spec, target)
-        audit.append((spec.name, rows_read, rows_written, "OK" if rows_read == rows_written else "MISMATCH"))
+    with ThreadPoolExecutor(max_workers=max(1, writers)) as pool:
+        futures = [(spec, pool.submit(typed_table_load, spark, sources[spec.name], spec, target)) for spec in MANIFEST]
+        audit = []
+        for spec, future in futures:
+            rows_read, rows_written = future.result()
+            audit.append((spec.name, rows_read, rows_written, "OK" if rows_read == rows_written else "MISMATCH"))
     publish_views(spark, target)
-    return spark.createDataFrame(audit, AUDIT_SCHEMA)
+    return audit_frame(spark, audit)
 
 
 def read_targets(spark: SparkSession, target: TargetDatabase) -> dict[str, DataFrame | None]:
