@@ -41,8 +41,8 @@ LONG_SCHEMA = T.StructType(
 # Columns of the kept lines that any page section reads.
 PAGE_COLUMNS = [
     "order_id", "order_date", "quantity", "gross_revenue", "discount_amount", "net_revenue",
-    "days_to_ship", "customer_country", "shipping_company", "product_name", "category_name",
-    "employee_name", "employee_title",
+    "days_to_ship", "customer_country", "customer_city", "shipping_company", "product_name",
+    "category_name", "employee_name", "employee_title",
 ]
 
 
@@ -191,18 +191,24 @@ def report_refresh(
 ) -> DataFrame:
     """Write filter choices, date bounds and all three pages for one context.
 
-    Filter choices and bounds come from the unfiltered view.  The whole set of
-    tables becomes visible at once, when the version's commit marker is
-    written; a stopped run leaves an uncommitted version that readers skip.
-    Returns one row per written table with its row count.
+    Filter choices and bounds come from the unfiltered view.  The view is
+    projected to the columns the pages read and persisted on executor disks
+    once; choices, bounds and every section are derived from that copy.  The
+    whole set of tables becomes visible at once, when the version's commit
+    marker is written; a stopped run leaves an uncommitted version that
+    readers skip.  Returns one row per written table with its row count.
     """
     version = snapshots.new_version(output_root)
-    counts = write_tables(
-        {"filter_options": filters.filter_options(view), "date_bounds": filters.date_bounds_of_view(view)}, version
-    )
-    kept = filters.apply_filters(view, ctx)
-    all_sections = tuple(s for sections in PAGES.values() for s in sections)
-    counts.update(write_sections(spark, version, all_sections, kept, products))
+    base = view.select(*PAGE_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    try:
+        base.count()
+        kept = filters.apply_filters(base, ctx)
+        tables = {"filter_options": filters.filter_options(base), "date_bounds": filters.date_bounds_of_view(base)}
+        for sections in PAGES.values():
+            tables.update({s.name: _section_frame(s, kept, products) for s in sections})
+        counts = write_tables(tables, version)
+    finally:
+        base.unpersist()
     snapshots.commit(spark, version, list(counts))
     rows = [F.struct(F.lit(n).alias("table_name"), F.lit(c).cast("long").alias("row_count")) for n, c in sorted(counts.items())]
     return spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
