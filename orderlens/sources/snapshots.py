@@ -84,19 +84,16 @@ def with_order_month(view: DataFrame) -> DataFrame:
     return view.withColumn("order_month", month_label("order_date"))
 
 
-def write_month_partitioned(df: DataFrame, path: str, partitions: int, mode: str = "errorifexists") -> None:
+def write_month_partitioned(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` partitioned by ``order_month``.
 
-    Rows are range-partitioned on (order_month, order_id) first: each writer
-    task holds a contiguous slice of months, so files stay few per task and a
-    month holding a third of all lines is still split across many tasks.
+    Rows are rebalanced on ``order_month`` before the write: adaptive
+    execution sizes the writer tasks from measured shuffle statistics,
+    splitting a month that holds a third of all lines across many tasks and
+    merging small months, so files stay few and of even size.  Unlike a range
+    partitioning, this needs no sampling pass over the input.
     """
-    (
-        df.repartitionByRange(partitions, "order_month", "order_id")
-        .write.mode(mode)
-        .partitionBy("order_month")
-        .parquet(path)
-    )
+    df.hint("rebalance", "order_month").write.mode(mode).partitionBy("order_month").parquet(path)
 
 
 def fact_snapshot(
@@ -104,7 +101,6 @@ def fact_snapshot(
     view: DataFrame,
     root: str,
     lifetime_seconds: float = 300,
-    partitions: int | None = None,
 ) -> DataFrame:
     """The stored order-line snapshot, rebuilt when missing or older than its lifetime.
 
@@ -116,8 +112,7 @@ def fact_snapshot(
     now_ms = int(time.time() * 1000)
     if current is None or now_ms - current.created_ms > lifetime_seconds * 1000:
         version = new_version(root)
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        write_month_partitioned(with_order_month(view), version.table_path("data"), n)
+        write_month_partitioned(with_order_month(view), version.table_path("data"))
         commit(spark, version, ["data"])
         current = version
     return read_snapshot(spark, current.table_path("data"), schema)
