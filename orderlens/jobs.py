@@ -426,29 +426,29 @@ def _stream_locations(spark: SparkSession, source_dir: str, job: str) -> stream_
     )
 
 
-def _order_partials(spark: SparkSession, source_dir: str) -> DataFrame:
-    where = _stream_locations(spark, source_dir, "order_partials")
-    stream_lines.update_order_partials(spark, line_stream_path(source_dir), source_tables(spark, source_dir), where)
-    return stream_lines.read_order_partials(spark, where.output)
+def _kept_line_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    where = _stream_locations(spark, source_dir, "kept_lines")
+    stream_lines.append_kept_lines(spark, line_stream_path(source_dir), source_tables(spark, source_dir), where)
+    return stream_lines.read_sink(spark, where.output, stream_lines.KEPT_LINE_COLUMNS)
 
 
 def streaming_overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline measures kept current from arriving order lines."""
-    return stream_lines.kpis_from_partials(_order_partials(spark, source_dir))
+    return reports.overview_kpis(_kept_line_stream(spark, source_dir))
 
 
 def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct orders and gross revenue per order month, kept current from arriving lines."""
-    return stream_lines.monthly_from_partials(_order_partials(spark, source_dir))
+    return reports.monthly_orders_revenue(_kept_line_stream(spark, source_dir))
 
 
 def streaming_line_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate arriving lines into clean and quarantine tables; return the quarantine."""
     where = _stream_locations(spark, source_dir, "line_validation")
-    clean = stream_lines.StreamLocations(where.checkpoint, f"{where.output}/clean")
-    quarantine = f"{where.output}/quarantine"
+    clean = stream_lines.StreamLocations(f"{where.checkpoint}/clean", f"{where.output}/clean")
+    quarantine = stream_lines.StreamLocations(f"{where.checkpoint}/quarantine", f"{where.output}/quarantine")
     stream_lines.validate_lines(spark, line_stream_path(source_dir), clean, quarantine)
-    return stream_lines.read_batches(spark, quarantine, [*stream_lines.LINE_COLUMNS, "reason"])
+    return stream_lines.read_sink(spark, quarantine.output, [*stream_lines.LINE_COLUMNS, "reason"])
 
 
 def incremental_fact_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

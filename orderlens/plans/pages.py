@@ -23,21 +23,11 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.functions.measures import FIVE_MEASURE_NAMES
 from orderlens.plans import filters, reports
 from orderlens.sources import snapshots
 
-LONG_SCHEMA = T.StructType(
-    [
-        T.StructField("section", T.StringType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("measure", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
-
 # Columns of the kept lines that any page section reads.
 PAGE_COLUMNS = [
     "order_id", "order_date", "quantity", "gross_revenue", "discount_amount", "net_revenue",
@@ -177,11 +167,6 @@ def write_page(
     return read_page_long(spark, version, sections)
 
 
-REFRESH_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
-)
-
-
 def report_refresh(
     spark: SparkSession,
     view: DataFrame,

@@ -20,7 +20,6 @@ from orderlens.operators.joins import attach_single_row
 from orderlens.sources.schemas import TABLE_NAMES
 
 DEFAULT_TOLERANCE = 0.01
-METRICS = ("gross_revenue", "discount", "net_revenue", "orders", "quantity")
 
 
 def _counts(spark: SparkSession, frames: dict[str, DataFrame | None], column: str) -> DataFrame:

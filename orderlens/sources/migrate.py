@@ -1,7 +1,10 @@
 """Migration of the source tables into typed target tables, and the two views.
 
 Each table is read with its declared schema and written in full as a Parquet
-table of a target database, replacing any earlier copy.  Rows read are
+table of a target database, replacing any earlier copy: the new copy goes to
+a new folder and the catalog table is repointed to it, so no file of an
+earlier load is deleted (removing old loads is left to storage retention).
+Rows read are
 counted by an observation on the write itself (no second scan of the source);
 rows written are counted from the target afterwards, and the audit compares
 the two.  Rerunning the job - also after a stop part-way - overwrites every
@@ -20,9 +23,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlens.plans.views import ORDER_DETAILS_VIEW_SPARK_SQL, PRODUCT_VIEW_SPARK_SQL
+from orderlens.session import new_run_id
 from orderlens.sources.readers import SourceTables, conform
 from orderlens.sources.schemas import MANIFEST, SPECS, TableSpec
 
@@ -53,15 +56,20 @@ def ensure_database(spark: SparkSession, target: TargetDatabase) -> None:
 
 
 def _write_table(spark: SparkSession, df: DataFrame, spec: TableSpec, target: TargetDatabase) -> None:
-    writer_df = df
+    """Write a fresh copy of the table and point the catalog entry at it.
+
+    Every load writes into a new folder ``<table>/load-<id>``; the catalog
+    table is then replaced by one over that folder (dropping an external
+    table keeps its files), so a reader sees either the old or the new copy
+    and no earlier file is ever deleted.
+    """
+    path = f"{target.path(spec.name)}/load-{new_run_id()}"
     if spec.name in BUCKETED_TABLES:
         n = target.buckets(spark)
-        writer = writer_df.repartition(n, "order_id").write.bucketBy(n, "order_id").sortBy("order_id")
+        writer = df.repartition(n, "order_id").write.bucketBy(n, "order_id").sortBy("order_id")
     else:
-        writer = writer_df.write
-    writer.mode("overwrite").format("parquet").option("path", target.path(spec.name)).saveAsTable(
-        target.table(spec.name)
-    )
+        writer = df.write
+    writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(target.table(spec.name))
 
 
 def typed_table_load(spark: SparkSession, source: DataFrame, spec: TableSpec, target: TargetDatabase) -> tuple[int, int]:
@@ -79,16 +87,6 @@ def typed_table_load(spark: SparkSession, source: DataFrame, spec: TableSpec, ta
     return rows_read, rows_written
 
 
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("rows_read", T.LongType()),
-        T.StructField("rows_written", T.LongType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-
-
 def publish_views(spark: SparkSession, target: TargetDatabase) -> None:
     """Create or replace ``order_details_view`` and ``product_view`` over the targets."""
     db = f"`{target.name}`"

@@ -83,11 +83,11 @@ def test_streaming_kpis_and_monthly_survive_restart(spark, odd_dir):
     for i, piece in enumerate(pieces):
         piece.write.parquet(f"{landing}/part-{i}")
         # Each run stops after the lines that have arrived; the next run restarts from the checkpoint.
-        stream_lines.update_order_partials(spark, f"{landing}/*", static, where)
-    stream_lines.update_order_partials(spark, f"{landing}/*", static, where)
-    partials = stream_lines.read_order_partials(spark, where.output)
-    assert _rows(stream_lines.kpis_from_partials(partials)) == _rows(jobs.overview_kpis(spark, odd_dir))
-    assert _rows(stream_lines.monthly_from_partials(partials)) == _rows(jobs.monthly_orders_revenue(spark, odd_dir))
+        stream_lines.append_kept_lines(spark, f"{landing}/*", static, where)
+    stream_lines.append_kept_lines(spark, f"{landing}/*", static, where)
+    kept = stream_lines.read_sink(spark, where.output, stream_lines.KEPT_LINE_COLUMNS)
+    assert _rows(reports.overview_kpis(kept)) == _rows(jobs.overview_kpis(spark, odd_dir))
+    assert _rows(reports.monthly_orders_revenue(kept)) == _rows(jobs.monthly_orders_revenue(spark, odd_dir))
 
 
 def test_streaming_jobs_match_batch(spark, odd_dir):
@@ -97,15 +97,16 @@ def test_streaming_jobs_match_batch(spark, odd_dir):
 
 def test_streaming_line_validation(spark, odd_dir):
     landing, pieces = _landing(spark, odd_dir, 2)
-    ck, out = f"{fresh_dir()}/ck", fresh_dir()
-    clean = stream_lines.StreamLocations(ck, f"{out}/clean")
+    ck, out = fresh_dir(), fresh_dir()
+    clean = stream_lines.StreamLocations(f"{ck}/clean", f"{out}/clean")
+    quarantine = stream_lines.StreamLocations(f"{ck}/quarantine", f"{out}/quarantine")
     for i, piece in enumerate(pieces):
         piece.write.parquet(f"{landing}/part-{i}")
-        stream_lines.validate_lines(spark, f"{landing}/*", clean, f"{out}/quarantine")
-    stream_lines.validate_lines(spark, f"{landing}/*", clean, f"{out}/quarantine")
+        stream_lines.validate_lines(spark, f"{landing}/*", clean, quarantine)
+    stream_lines.validate_lines(spark, f"{landing}/*", clean, quarantine)
     cols = stream_lines.LINE_COLUMNS
-    quarantine = stream_lines.read_batches(spark, f"{out}/quarantine", [*cols, "reason"])
-    cleaned = stream_lines.read_batches(spark, f"{out}/clean", cols)
+    quarantined = stream_lines.read_sink(spark, quarantine.output, [*cols, "reason"])
+    cleaned = stream_lines.read_sink(spark, clean.output, cols)
     raw = spark.read.parquet(f"{odd_dir}/order_details.parquet").collect()
 
     def reason(r):
@@ -121,7 +122,7 @@ def test_streaming_line_validation(spark, odd_dir):
 
     want_q = sorted((tuple(r) + (reason(r),) for r in raw if reason(r)), key=repr)
     want_c = sorted((tuple(r) for r in raw if not reason(r)), key=repr)
-    assert _rows(quarantine) == want_q
+    assert _rows(quarantined) == want_q
     assert _rows(cleaned) == want_c
 
 
