@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import bounded_broadcast
 from orderlens.session import checkpoint_dir
 
 _LOCAL_BITS = 33
@@ -82,7 +83,9 @@ def distributed_positions(
     offsets = _exclusive_offsets(counts, "_n", "_off")
     numbered = ids.join(F.broadcast(offsets), "_pid").withColumn("_g", F.col("_off") + F.col("_local"))
     if group:
-        firsts = numbered.groupBy(*group).agg(F.min("_g").alias("_first"))
+        # One row per group: broadcast once its size is proven, so a group
+        # holding a third of the rows is never routed to a single task.
+        firsts = bounded_broadcast(numbered.groupBy(*group).agg(F.min("_g").alias("_first")))
         numbered = numbered.join(firsts, group).withColumn(
             name, (F.col("_g") - F.col("_first") + 1).cast("int")
         ).drop("_first")

@@ -28,7 +28,7 @@ from orderlens.functions.measures import (
     quantity_measure,
     safe_ratio,
 )
-from orderlens.operators.joins import attach_single_row
+from orderlens.operators.joins import attach_single_row, bounded_broadcast
 from orderlens.operators.ranking import (
     distributed_positions,
     distributed_running_sum,
@@ -425,7 +425,7 @@ WHERE rn <= 10
 def product_rank_in_category(lines: DataFrame) -> DataFrame:
     """Rank of each product name by net revenue within its category, with its share."""
     per = summarize(lines, ["category_name", "product_name"], [net_measure()])
-    totals = per.groupBy("category_name").agg(F.sum("net_revenue").alias("_category_net"))
+    totals = bounded_broadcast(per.groupBy("category_name").agg(F.sum("net_revenue").alias("_category_net")))
     ranked = distributed_positions(
         per, [F.col("net_revenue").desc(), F.col("product_name").asc()], "rank", group=["category_name"]
     )
