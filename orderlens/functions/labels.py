@@ -1,24 +1,22 @@
 """Display labels for measures: ``2.3M``, ``48.2K``, ``612``, ``12,345``, ``7.25``.
 
 The suffix is chosen on the unrounded value (999,950 gives ``1000.0K``) and
-negative values never get one.  Rounding is to the nearest decimal of the exact
-binary double, ties to even, which is what Python's ``%`` formatting does; no
-JVM formatter rounds that way (``format_string`` rounds half up on a shortened
-decimal, ``bround`` on the shortest repr), so labels are formatted by a small
-Arrow-batched pandas UDF over already aggregated rows.
+negative values never get one.  Rounding is to the nearest decimal of the
+exact binary double, ties to even, as Python's ``%`` formatting does.  SQL
+``format_number`` with a pattern (``'0.0'``) rounds the same way and adds no
+thousands separators, so labels are plain JVM expressions;
+``compact_label_text`` states the rule in Python for checks.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def compact_label_text(x: float | None) -> str | None:
     """Compact label of one number; ``None`` stays ``None``."""
-    if x is None or pd.isna(x):
+    if x is None or x != x:
         return None
     if x >= 1_000_000:
         return f"{x / 1_000_000:.1f}M"
@@ -27,35 +25,23 @@ def compact_label_text(x: float | None) -> str | None:
     return f"{x:.0f}"
 
 
-def fixed_decimals_text(x: float | None, decimals: int) -> str | None:
-    if x is None or pd.isna(x):
-        return None
-    return f"{x:.{decimals}f}"
-
-
-def thousands_text(x: float | None) -> str | None:
-    if x is None or pd.isna(x):
-        return None
-    return f"{int(x):,}"
-
-
-@F.pandas_udf(T.StringType())
-def _compact_label_udf(values: pd.Series) -> pd.Series:
-    return values.map(compact_label_text).astype(object)
-
-
-@F.pandas_udf(T.StringType())
-def _two_decimals_udf(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: fixed_decimals_text(v, 2)).astype(object)
+def _pattern(value: Column, pattern: str) -> Column:
+    return F.call_function("format_number", value, F.lit(pattern))
 
 
 def compact_label(value: Column) -> Column:
     """``2.3M`` / ``48.2K`` / ``612`` label of a numeric column (taken as a double)."""
-    return _compact_label_udf(value.cast("double"))
+    x = value.cast("double")
+    return (
+        F.when(x >= 1_000_000, F.concat(_pattern(x / 1_000_000, "0.0"), F.lit("M")))
+        .when(x >= 1_000, F.concat(_pattern(x / 1_000, "0.0"), F.lit("K")))
+        .otherwise(_pattern(x, "0"))
+    )
 
 
 def two_decimals_label(value: Column) -> Column:
-    return _two_decimals_udf(value.cast("double"))
+    """A number with exactly two decimals, e.g. ``7.25``."""
+    return _pattern(value.cast("double"), "0.00")
 
 
 def thousands_label(value: Column) -> Column:

@@ -124,3 +124,13 @@ def test_nearest_rank_percentile_definition(spark, q):
         vals = sorted(v for c, v in rows if c == company)
         need = math.ceil(q * len(vals))
         assert got[company] == vals[need - 1]
+
+
+def test_two_decimal_labels_match_python(spark):
+    from orderlens.functions.labels import two_decimals_label
+
+    rng = random.Random(13)
+    values = [rng.uniform(-40, 400) for _ in range(1500)] + [k / 8 for k in range(-80, 800)] + [0.005, 0.015, 2.675, 7.125]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = {(r.x, r.label) for r in df.select("x", two_decimals_label(F.col("x")).alias("label")).collect()}
+    assert got == {(v, f"{v:.2f}") for v in values}
