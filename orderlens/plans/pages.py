@@ -36,15 +36,42 @@ PAGE_COLUMNS = [
 ]
 
 
+class PageInput:
+    """The kept lines and product view of one page, with shared aggregates.
+
+    Aggregates that several sections read are computed once and cached (they
+    hold one row per product name, employee name or job title).
+    """
+
+    def __init__(self, lines: DataFrame, products: DataFrame | None):
+        self.lines = lines
+        self.products = products
+        self._shared: dict[str, DataFrame] = {}
+
+    def shared(self, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if name not in self._shared:
+            self._shared[name] = build(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._shared[name]
+
+    def product_view(self) -> DataFrame:
+        if self.products is None:
+            raise ValueError("this section needs the product view")
+        return self.products
+
+    def release(self) -> None:
+        for df in self._shared.values():
+            df.unpersist()
+        self._shared.clear()
+
+
 @dataclass(frozen=True)
 class Section:
     """One section of a page: how to compute it and how to lay it out long."""
 
     name: str
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[[PageInput], DataFrame]
     label: str | None
     measures: tuple[str, ...]
-    uses_products: bool = False
 
 
 def to_long(df: DataFrame, section: str, label: str | None, measures: tuple[str, ...]) -> DataFrame:
@@ -58,28 +85,43 @@ def to_long(df: DataFrame, section: str, label: str | None, measures: tuple[str,
     )
 
 
+def _products(p: PageInput) -> DataFrame:
+    return p.shared("orders_by_product", reports.orders_by_product)
+
+
+def _employees(p: PageInput) -> DataFrame:
+    return p.shared("employee_totals", reports.employee_totals)
+
+
+def _titles(p: PageInput) -> DataFrame:
+    return p.shared("title_totals", reports.title_totals)
+
+
 OVERVIEW_SECTIONS = (
-    Section("kpis", reports.overview_kpis, None,
+    Section("kpis", lambda p: reports.overview_kpis(p.lines), None,
             ("orders", "quantity", "gross_revenue", "discount_amount", "net_revenue", "avg_days_to_ship")),
-    Section("revenue_by_country", reports.revenue_by_country, "customer_country", ("net_revenue",)),
-    Section("monthly", reports.monthly_orders_revenue, "order_month", ("orders", "gross_revenue")),
-    Section("ship_days", reports.ship_days_by_shipper, "shipping_company", ("avg_days_to_ship",)),
+    Section("revenue_by_country", lambda p: reports.revenue_by_country(p.lines), "customer_country", ("net_revenue",)),
+    Section("monthly", lambda p: reports.monthly_orders_revenue(p.lines), "order_month", ("orders", "gross_revenue")),
+    Section("ship_days", lambda p: reports.ship_days_by_shipper(p.lines), "shipping_company", ("avg_days_to_ship",)),
 )
 
 CATEGORY_PRODUCT_SECTIONS = (
-    Section("top_products", reports.top_products, "product_name", ("orders",)),
-    Section("bottom_products", reports.bottom_products, "product_name", ("orders",)),
-    Section("category_performance", reports.category_performance, "category_name", FIVE_MEASURE_NAMES),
-    Section("inventory", reports.inventory_by_category, "category_name", ("units_in_stock", "units_on_order"), True),
-    Section("stock", reports.stock_by_category, "category_name", ("units_in_stock",), True),
+    Section("top_products", lambda p: reports.top_by_orders(_products(p), "product_name"), "product_name", ("orders",)),
+    Section("bottom_products", lambda p: reports.top_by_orders(_products(p), "product_name", largest=False),
+            "product_name", ("orders",)),
+    Section("category_performance", lambda p: reports.category_performance(p.lines), "category_name", FIVE_MEASURE_NAMES),
+    Section("inventory", lambda p: reports.inventory_by_category(p.product_view()), "category_name",
+            ("units_in_stock", "units_on_order")),
+    Section("stock", lambda p: reports.stock_by_category(p.product_view()), "category_name", ("units_in_stock",)),
 )
 
 EMPLOYEE_SECTIONS = (
-    Section("top_employees", reports.top_employees, "employee_name", ("orders",)),
-    Section("bottom_employees", reports.bottom_employees, "employee_name", ("orders",)),
-    Section("title_performance", reports.title_performance, "employee_title", FIVE_MEASURE_NAMES),
-    Section("waterfall", reports.revenue_waterfall, "label", ("start_value", "end_value")),
-    Section("revenue_per_order", reports.revenue_per_order_by_employee, "employee_name",
+    Section("top_employees", lambda p: reports.top_by_orders(_employees(p), "employee_name"), "employee_name", ("orders",)),
+    Section("bottom_employees", lambda p: reports.top_by_orders(_employees(p), "employee_name", largest=False),
+            "employee_name", ("orders",)),
+    Section("title_performance", lambda p: reports.title_performance_from(_titles(p)), "employee_title", FIVE_MEASURE_NAMES),
+    Section("waterfall", lambda p: reports.revenue_waterfall_from(_titles(p)), "label", ("start_value", "end_value")),
+    Section("revenue_per_order", lambda p: reports.revenue_per_order_from(_employees(p)), "employee_name",
             ("orders", "net_revenue", "revenue_per_order")),
 )
 
@@ -90,17 +132,10 @@ PAGES = {
 }
 
 
-def _section_frame(section: Section, lines: DataFrame, products: DataFrame | None) -> DataFrame:
-    if section.uses_products:
-        if products is None:
-            raise ValueError(f"section {section.name} needs the product view")
-        return section.build(products)
-    return section.build(lines)
-
-
 def page_long(sections: tuple[Section, ...], lines: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """A page in long form, computed lazily (nothing written)."""
-    parts = [to_long(_section_frame(s, lines, products), s.name, s.label, s.measures) for s in sections]
+    page = PageInput(lines, products)
+    parts = [to_long(s.build(page), s.name, s.label, s.measures) for s in sections]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -134,10 +169,12 @@ def write_sections(
 ) -> dict[str, int]:
     """Write each section's table into ``version``; return rows written per table."""
     kept = lines.select(*PAGE_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    page = PageInput(kept, products)
     try:
         kept.count()
-        return write_tables({s.name: _section_frame(s, kept, products) for s in sections}, version)
+        return write_tables({s.name: s.build(page) for s in sections}, version)
     finally:
+        page.release()
         kept.unpersist()
 
 
@@ -185,14 +222,15 @@ def report_refresh(
     """
     version = snapshots.new_version(output_root)
     base = view.select(*PAGE_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    page = PageInput(filters.apply_filters(base, ctx), products)
     try:
         base.count()
-        kept = filters.apply_filters(base, ctx)
         tables = {"filter_options": filters.filter_options(base), "date_bounds": filters.date_bounds_of_view(base)}
         for sections in PAGES.values():
-            tables.update({s.name: _section_frame(s, kept, products) for s in sections})
+            tables.update({s.name: s.build(page) for s in sections})
         counts = write_tables(tables, version)
     finally:
+        page.release()
         base.unpersist()
     snapshots.commit(spark, version, list(counts))
     rows = [F.struct(F.lit(n).alias("table_name"), F.lit(c).cast("long").alias("row_count")) for n, c in sorted(counts.items())]

@@ -252,7 +252,11 @@ def revenue_waterfall(lines: DataFrame) -> DataFrame:
     Titles are few (bounded by the employees table), so the running level is a
     single window over the per-title rows.
     """
-    titles = revenue_by_title(lines)
+    return _waterfall_steps(revenue_by_title(lines))
+
+
+def _waterfall_steps(titles: DataFrame) -> DataFrame:
+    """Waterfall steps from (employee_title, net_revenue, position) rows."""
     w = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     steps = titles.select(
         F.col("position").alias("step"),
@@ -979,3 +983,43 @@ FROM (SELECT category_name, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
              CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,6)) AS net_revenue
       FROM kept_lines WHERE category_name IS NOT NULL GROUP BY category_name) t
 """
+
+
+# ---------------------------------------------------------------- results from shared aggregates
+#
+# Several page sections are different views of one aggregate (top and bottom
+# products both rank orders per product; the employee page reads per-name and
+# per-title totals four times).  These functions take that aggregate, so a
+# page computes it once.
+
+
+def employee_totals(lines: DataFrame) -> DataFrame:
+    """Distinct orders and net revenue per employee first name."""
+    return summarize(lines, "employee_name", [orders_measure(), net_measure()])
+
+
+def title_totals(lines: DataFrame) -> DataFrame:
+    """The five measures per job title (the group rows of ``title_performance``)."""
+    return summarize(lines, "employee_title", five_measures())
+
+
+def top_by_orders(per: DataFrame, key: str, k: int = 5, largest: bool = True) -> DataFrame:
+    """The k rows of a per-name orders table with the most (or fewest) orders."""
+    first = F.col("orders").desc() if largest else F.col("orders").asc()
+    return top_k(per.select(key, "orders"), [first, F.col(key).asc()], k).select("rank", key, "orders")
+
+
+def title_performance_from(titles: DataFrame) -> DataFrame:
+    return append_total_row(titles, "employee_title", FIVE_MEASURE_NAMES)
+
+
+def revenue_per_order_from(employees: DataFrame) -> DataFrame:
+    per = employees.withColumn("revenue_per_order", safe_ratio(F.col("net_revenue"), F.col("orders")))
+    return small_positions(per, [F.col("revenue_per_order").desc_nulls_last(), F.col("employee_name").asc()])
+
+
+def revenue_waterfall_from(titles: DataFrame) -> DataFrame:
+    """The waterfall of ``revenue_waterfall`` from per-title totals."""
+    per = titles.select("employee_title", "net_revenue")
+    ordered = small_positions(per, [F.col("net_revenue").asc(), F.col("employee_title").asc()])
+    return _waterfall_steps(ordered)
