@@ -10,6 +10,7 @@ under the session's work folder (see :func:`orderlens.session.work_dir`).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -566,9 +567,7 @@ def filter_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     start = filters.date_bounds(tables).first()["min_date"]
     view = views.order_details_view(tables)
     if start is None:
-        return filters.apply_filters(view, FilterContext(category="")).limit(0)
-    import datetime as dt
-
+        return view.where(F.lit(False))
     return filters.apply_filters(view, FilterContext(date_range=(start, start + dt.timedelta(days=365))))
 
 
