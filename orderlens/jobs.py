@@ -639,3 +639,16 @@ def append_total_row(spark: SparkSession, source_dir: str, ctx: FilterContext |
 
     per = reports.revenue_by_country(kept_lines(spark, source_dir, ctx))
     return with_total(per, "customer_country", ["net_revenue"])
+
+
+# ---------------------------------------------------------------- order value and frequency
+
+
+def average_order_value_by_month(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Net revenue per distinct order in each order month."""
+    return reports.average_order_value_by_month(kept_lines(spark, source_dir, ctx))
+
+
+def customer_order_frequency(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Number of customers per number of distinct orders placed."""
+    return reports.customer_order_frequency(kept_lines(spark, source_dir, ctx))

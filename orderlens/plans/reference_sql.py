@@ -68,6 +68,8 @@ QUERY_SQL: dict[str, str] = {
     "target_control_totals": reconcile.TARGET_CONTROL_TOTALS_SQL,
     "top_customers_by_country": reports.TOP_CUSTOMERS_BY_COUNTRY_SQL,
     "ship_days_by_country": reports.SHIP_DAYS_BY_COUNTRY_SQL,
+    "average_order_value_by_month": reports.AVERAGE_ORDER_VALUE_BY_MONTH_SQL,
+    "customer_order_frequency": reports.CUSTOMER_ORDER_FREQUENCY_SQL,
     "typed_table_load": "SELECT order_id, product_id, unit_price, quantity, discount FROM order_details",
     # Building blocks of the views and reports.
     "source_table_scan": "SELECT * FROM order_details",

@@ -1023,3 +1023,41 @@ def revenue_waterfall_from(titles: DataFrame) -> DataFrame:
     per = titles.select("employee_title", "net_revenue")
     ordered = small_positions(per, [F.col("net_revenue").asc(), F.col("employee_title").asc()])
     return _waterfall_steps(ordered)
+
+
+# ---------------------------------------------------------------- order value and frequency
+
+
+def average_order_value_by_month(lines: DataFrame) -> DataFrame:
+    """Net revenue per distinct order in each order month: a ratio of totals, not a mean of lines."""
+    per = summarize(
+        lines.withColumn("order_month", month_label("order_date")), "order_month", [orders_measure(), net_measure()]
+    )
+    return per.withColumn("average_order_value", safe_ratio(F.col("net_revenue"), F.col("orders")))
+
+
+AVERAGE_ORDER_VALUE_BY_MONTH_SQL = """
+SELECT order_month, orders, net_revenue,
+       CASE WHEN orders = 0 THEN NULL ELSE CAST(net_revenue AS DOUBLE) / CAST(orders AS DOUBLE) END AS average_order_value
+FROM (SELECT strftime(order_date, '%Y-%m') AS order_month, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+             CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,6)) AS net_revenue
+      FROM kept_lines WHERE order_date IS NOT NULL GROUP BY 1) t
+"""
+
+
+def customer_order_frequency(lines: DataFrame) -> DataFrame:
+    """How many customers placed 1, 2, 3, ... distinct orders among the kept lines.
+
+    Orders are counted per customer code first (a hot key account is combined
+    on the map side), then customers are counted per order count.
+    """
+    per_customer = summarize(lines, "customer_id", [orders_measure("orders_placed")])
+    return per_customer.groupBy("orders_placed").agg(F.count(F.lit(1)).alias("customers"))
+
+
+CUSTOMER_ORDER_FREQUENCY_SQL = """
+SELECT orders_placed, CAST(count(*) AS BIGINT) AS customers
+FROM (SELECT customer_id, CAST(count(DISTINCT order_id) AS BIGINT) AS orders_placed
+      FROM kept_lines WHERE customer_id IS NOT NULL GROUP BY customer_id) t
+GROUP BY orders_placed
+"""
