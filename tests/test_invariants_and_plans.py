@@ -65,3 +65,20 @@ def test_migration_targets_join_without_shuffling_lines(spark, sf_small):
     assert "Exchange hashpartitioning(order_id" not in plan
     view_rows = views.order_details_view(migrate.target_tables(spark, target)).count()
     assert view_rows == jobs.order_details_view(spark, sf_small).count()
+
+
+def test_ranked_results_come_out_in_rank_order(spark, odd_dir):
+    def column(df, name):
+        return [r[name] for r in df.collect()]
+
+    for name, col in (
+        ("ship_days_by_shipper", "position"),
+        ("revenue_by_title", "position"),
+        ("revenue_per_order_by_employee", "position"),
+        ("top_products", "rank"),
+        ("bottom_employees", "rank"),
+        ("customer_revenue_ranking", "rank"),
+        ("revenue_waterfall", "step"),
+    ):
+        got = column(getattr(jobs, name)(spark, odd_dir), col)
+        assert got == list(range(1, len(got) + 1)), name
