@@ -652,3 +652,18 @@ def average_order_value_by_month(spark: SparkSession, source_dir: str, ctx: Filt
 def customer_order_frequency(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
     """Number of customers per number of distinct orders placed."""
     return reports.customer_order_frequency(kept_lines(spark, source_dir, ctx))
+
+
+# ---------------------------------------------------------------- reports over the stored snapshot
+
+
+def kept_lines_from_snapshot(
+    spark: SparkSession, source_dir: str, ctx: FilterContext | None = None, lifetime_seconds: float = 300
+) -> DataFrame:
+    """Kept lines read from the order-line snapshot of ``source_dir`` (rebuilt when stale).
+
+    Every report function accepts these in place of :func:`kept_lines`; a date
+    range then reads only the month folders it covers.
+    """
+    snapshot = fact_snapshot(spark, source_dir, lifetime_seconds)
+    return filters.apply_filters_to_snapshot(snapshot, ctx)

@@ -174,3 +174,21 @@ FROM (SELECT DISTINCT product_name FROM order_details_view WHERE product_name IS
 DATE_BOUNDS_SQL = """
 SELECT min(order_date) AS min_date, max(order_date) AS max_date FROM order_details_view
 """
+
+
+def apply_filters_to_snapshot(snapshot: DataFrame, ctx: FilterContext | None = None) -> DataFrame:
+    """``apply_filters`` on the month-partitioned snapshot, reading only the months in range.
+
+    The date range is also stated on ``order_month`` (the partition column),
+    so the scan skips whole month folders; the exact date test still applies.
+    """
+    context = ctx or DEFAULT_CONTEXT
+    kept = snapshot.where(context.predicate())
+    bounds = context._bounds()
+    if bounds is not None:
+        kept = kept.where(
+            F.col("order_month").between(F.lit(bounds[0].strftime("%Y-%m")), F.lit(bounds[1].strftime("%Y-%m")))
+        )
+    else:
+        kept = kept.where(F.col("order_month").isNotNull())
+    return kept

@@ -82,3 +82,21 @@ def test_ranked_results_come_out_in_rank_order(spark, odd_dir):
     ):
         got = column(getattr(jobs, name)(spark, odd_dir), col)
         assert got == list(range(1, len(got) + 1)), name
+
+
+def test_reports_over_the_snapshot_match_and_prune_months(spark, odd_dir):
+    from orderlens.plans.filters import FilterContext
+
+    ctx = FilterContext(date_range=("2021-03-15", "2021-06-10"), category="Drinks")
+    from_snapshot = jobs.kept_lines_from_snapshot(spark, odd_dir, ctx)
+    from_source = jobs.kept_lines(spark, odd_dir, ctx)
+    assert sorted(map(tuple, reports.category_performance(from_snapshot).collect())) == sorted(
+        map(tuple, reports.category_performance(from_source).collect())
+    )
+    assert sorted(map(tuple, reports.overview_kpis(from_snapshot).collect())) == sorted(
+        map(tuple, reports.overview_kpis(from_source).collect())
+    )
+    plan = _plan(reports.overview_kpis(from_snapshot))
+    assert "PartitionFilters: [isnotnull(order_month" in plan and "2021-03" in plan
+    default = jobs.kept_lines_from_snapshot(spark, odd_dir)
+    assert reports.overview_kpis(default).first() == jobs.overview_kpis(spark, odd_dir).first()
