@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import bounded_broadcast
 from orderlens.session import checkpoint_dir
 
 
@@ -54,8 +55,12 @@ def reporting_depth(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
     n = jump.count()
     rounds = 0
     while (1 << rounds) <= n and rounds < max_rounds:
-        step = jump.select(
-            F.col("employee_id").alias("target"), F.col("target").alias("next_target"), F.col("hops").alias("next_hops")
+        # One row per employee, joined by target: broadcast once proven small, so a
+        # head above a third of all employees is not routed to a single task.
+        step = bounded_broadcast(
+            jump.select(
+                F.col("employee_id").alias("target"), F.col("target").alias("next_target"), F.col("hops").alias("next_hops")
+            )
         )
         jump = (
             jump.join(step, "target", "left")
@@ -83,8 +88,10 @@ def team_members(employees: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """
     checkpoint_dir(employees.sparkSession)
     links = _links(employees).checkpoint()
-    up = links.where(F.col("parent").isNotNull()).select(
-        F.col("employee_id").alias("manager_id"), F.col("parent").alias("next_manager")
+    up = bounded_broadcast(
+        links.where(F.col("parent").isNotNull()).select(
+            F.col("employee_id").alias("manager_id"), F.col("parent").alias("next_manager")
+        )
     )
     pairs = links.select(F.col("employee_id").alias("member_id"), F.col("employee_id").alias("manager_id")).checkpoint()
     frontier = pairs
