@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.views import ORDER_DETAILS_VIEW_SPARK_SQL, PRODUCT_VIEW_SPARK_SQL
 from orderlens.session import new_run_id
-from orderlens.sources.readers import SourceTables, conform
+from orderlens.sources.readers import SourceTables, conform, read_catalog_tables
 from orderlens.sources.schemas import MANIFEST, SPECS, TableSpec
 
 BUCKETED_TABLES = ("order_headers", "order_details")
@@ -135,4 +135,4 @@ def read_targets(spark: SparkSession, target: TargetDatabase) -> dict[str, DataF
 
 def target_tables(spark: SparkSession, target: TargetDatabase) -> SourceTables:
     """The migrated tables as typed frames (for views and reports over the target)."""
-    return SourceTables({spec.name: conform(spark.table(target.table(spec.name)), SPECS[spec.name]) for spec in MANIFEST})
+    return read_catalog_tables(spark, target.name)

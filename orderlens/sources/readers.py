@@ -6,7 +6,7 @@ DataFrames, so column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,54 +46,80 @@ def coerce_dates(df: DataFrame, columns: Iterable[str] = ("order_date", "shipped
     return df.withColumns(present) if present else df
 
 
-@dataclass
 class SourceTables:
-    """The eight order-management tables as typed DataFrames, keyed by table name."""
+    """The eight order-management tables as typed DataFrames, keyed by table name.
 
-    frames: dict[str, DataFrame] = field(default_factory=dict)
+    Tables given as frames are used as they are; tables given by a loader are
+    opened on first use, so a query never touches a table it does not read.
+    """
 
-    def __getattr__(self, name: str) -> DataFrame:
-        frames = self.__dict__.get("frames", {})
-        if name in frames:
-            return frames[name]
-        raise AttributeError(name)
+    def __init__(
+        self,
+        frames: dict[str, DataFrame] | None = None,
+        loaders: dict[str, Callable[[], DataFrame]] | None = None,
+    ):
+        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._loaders: dict[str, Callable[[], DataFrame]] = dict(loaders or {})
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.frames[name]
+        if name not in self._frames:
+            if name not in self._loaders:
+                raise KeyError(name)
+            self._frames[name] = self._loaders[name]()
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        try:
+            return self[name]
+        except KeyError:
+            raise AttributeError(name) from None
 
     def __contains__(self, name: str) -> bool:
-        return name in self.frames
+        return name in self._frames or name in self._loaders
+
+    @property
+    def names(self) -> list[str]:
+        return list(dict.fromkeys([*self._frames, *self._loaders]))
+
+    @property
+    def frames(self) -> dict[str, DataFrame]:
+        """Every table, opening the ones not opened yet."""
+        return {name: self[name] for name in self.names}
 
     def items(self):
         return self.frames.items()
 
     def replace(self, **frames: DataFrame) -> SourceTables:
         """A copy with some tables swapped, e.g. for fault injection or streams."""
-        merged = dict(self.frames)
-        merged.update(frames)
-        return SourceTables(merged)
+        return SourceTables({**self._frames, **frames}, {k: v for k, v in self._loaders.items() if k not in frames})
 
 
 def read_parquet_tables(
     spark: SparkSession, folder: str, names: Iterable[str] = TABLE_NAMES
 ) -> SourceTables:
-    """Read ``<folder>/<name>.parquet`` for each table with its declared schema.
+    """The tables ``<folder>/<name>.parquet`` with their declared schemas, opened on first use.
 
     The path may be a single Parquet file or a folder of part files.
     """
     folder = folder.rstrip("/")
-    frames = {}
-    for name in names:
-        spec = SPECS[name]
-        frames[name] = spark.read.schema(spec.schema).parquet(f"{folder}/{name}.parquet")
-    return SourceTables(frames)
+
+    def loader(name: str) -> Callable[[], DataFrame]:
+        return lambda: spark.read.schema(SPECS[name].schema).parquet(f"{folder}/{name}.parquet")
+
+    return SourceTables(loaders={name: loader(name) for name in names})
 
 
 def read_catalog_tables(
     spark: SparkSession, database: str, names: Iterable[str] = TABLE_NAMES
 ) -> SourceTables:
-    """Read the tables of a Spark database (for example migrated targets)."""
-    return SourceTables({name: conform(spark.table(f"{database}.{name}"), SPECS[name]) for name in names})
+    """The tables of a Spark database (for example migrated targets), opened on first use."""
+
+    def loader(name: str) -> Callable[[], DataFrame]:
+        return lambda: conform(spark.table(f"{database}.{name}"), SPECS[name])
+
+    return SourceTables(loaders={name: loader(name) for name in names})
 
 
 @dataclass(frozen=True)
@@ -153,8 +179,12 @@ def read_jdbc_table(spark: SparkSession, source: JdbcSource, spec: TableSpec) ->
 def read_jdbc_tables(
     spark: SparkSession, source: JdbcSource, names: Iterable[str] = TABLE_NAMES
 ) -> SourceTables:
-    """Read the listed tables from a database, each in parallel slices."""
-    return SourceTables({name: read_jdbc_table(spark, source, SPECS[name]) for name in names})
+    """The listed tables of a database, each read in parallel slices when first used."""
+
+    def loader(name: str) -> Callable[[], DataFrame]:
+        return lambda: read_jdbc_table(spark, source, SPECS[name])
+
+    return SourceTables(loaders={name: loader(name) for name in names})
 
 
 def manifest_specs(names: Iterable[str] = TABLE_NAMES) -> list[TableSpec]:
