@@ -667,3 +667,8 @@ def kept_lines_from_snapshot(
     """
     snapshot = fact_snapshot(spark, source_dir, lifetime_seconds)
     return filters.apply_filters_to_snapshot(snapshot, ctx)
+
+
+def revenue_by_discount_band(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Lines, orders and revenue per discount band (none, up to 5%, ..., invalid, unknown)."""
+    return reports.revenue_by_discount_band(kept_lines(spark, source_dir, ctx))

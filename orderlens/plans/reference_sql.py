@@ -70,6 +70,7 @@ QUERY_SQL: dict[str, str] = {
     "ship_days_by_country": reports.SHIP_DAYS_BY_COUNTRY_SQL,
     "average_order_value_by_month": reports.AVERAGE_ORDER_VALUE_BY_MONTH_SQL,
     "customer_order_frequency": reports.CUSTOMER_ORDER_FREQUENCY_SQL,
+    "revenue_by_discount_band": reports.REVENUE_BY_DISCOUNT_BAND_SQL,
     "typed_table_load": "SELECT order_id, product_id, unit_price, quantity, discount FROM order_details",
     # Building blocks of the views and reports.
     "source_table_scan": "SELECT * FROM order_details",

@@ -11,6 +11,8 @@ filtered view) and, for inventory, ``product_view``; tests run them in DuckDB.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -1061,3 +1063,52 @@ FROM (SELECT customer_id, CAST(count(DISTINCT order_id) AS BIGINT) AS orders_pla
       FROM kept_lines WHERE customer_id IS NOT NULL GROUP BY customer_id) t
 GROUP BY orders_placed
 """
+
+
+# ---------------------------------------------------------------- discount levels
+
+# Discount bands (lower bound exclusive, upper bound inclusive), in order.
+DISCOUNT_BANDS = (
+    ("none", None, "0"),
+    ("up to 5%", "0", "0.05"),
+    ("5-10%", "0.05", "0.10"),
+    ("10-20%", "0.10", "0.20"),
+    ("over 20%", "0.20", "1"),
+)
+
+
+def discount_band() -> Column:
+    """The band of a line's discount; 'invalid' outside [0, 1], 'unknown' when NULL."""
+    d = F.col("discount")
+    expr = F.when(d.isNull(), F.lit("unknown")).when((d < 0) | (d > 1), F.lit("invalid"))
+    for name, low, high in DISCOUNT_BANDS:
+        upper = d <= F.lit(Decimal(high))
+        cond = upper if low is None else (d > F.lit(Decimal(low))) & upper
+        expr = expr.when(cond, F.lit(name))
+    return expr
+
+
+def revenue_by_discount_band(lines: DataFrame) -> DataFrame:
+    """Lines, distinct orders, gross, discount and net revenue per discount band."""
+    return summarize(
+        lines.withColumn("discount_band", discount_band()),
+        "discount_band",
+        [F.count(F.lit(1)).alias("lines"), orders_measure(), gross_measure(), discount_measure(), net_measure()],
+    )
+
+
+REVENUE_BY_DISCOUNT_BAND_SQL = """
+SELECT discount_band, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(coalesce(sum(gross_revenue), 0) AS DECIMAL(38,2)) AS gross_revenue,
+       CAST(coalesce(sum(discount_amount), 0) AS DECIMAL(38,6)) AS discount_amount,
+       CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,6)) AS net_revenue
+FROM (SELECT *, CASE WHEN discount IS NULL THEN 'unknown'
+                     WHEN discount < 0 OR discount > 1 THEN 'invalid'
+                     WHEN discount <= 0 THEN 'none'
+                     WHEN discount <= 0.05 THEN 'up to 5%'
+                     WHEN discount <= 0.10 THEN '5-10%'
+                     WHEN discount <= 0.20 THEN '10-20%'
+                     ELSE 'over 20%' END AS discount_band
+      FROM kept_lines) t
+GROUP BY discount_band
+"""
