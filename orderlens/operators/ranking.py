@@ -35,6 +35,36 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def top_k_per_group(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    k: int,
+    rank_col: str = "rank",
+    salt_columns: Sequence[str] = (),
+    buckets: int = 64,
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, ranked 1..k.
+
+    Rows are first spread over ``buckets`` salt buckets per group (by a hash
+    of ``salt_columns``), the top k are kept per (group, bucket), and the top
+    k of each group are then picked from at most ``buckets * k`` rows.  A group
+    holding a third of all rows is thus ranked by many tasks, not one.
+    ``order`` must be a total order (end it with a unique column).
+    """
+    group = list(group)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_columns or df.columns)]), F.lit(buckets))
+    local = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    survivors = (
+        df.withColumn("_bucket", salt)
+        .withColumn("_local_rank", F.row_number().over(local))
+        .where(F.col("_local_rank") <= k)
+        .drop("_bucket", "_local_rank")
+    )
+    final = Window.partitionBy(*group).orderBy(*order)
+    return survivors.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+
+
 def small_positions(
     df: DataFrame, order: Sequence[Column], name: str = "position", partition: Sequence[str] = ()
 ) -> DataFrame:

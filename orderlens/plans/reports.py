@@ -36,6 +36,7 @@ from orderlens.operators.ranking import (
     distributed_running_sum,
     small_positions,
     top_k,
+    top_k_per_group,
 )
 from orderlens.operators.summarize import append_total_row, rollup_levels, summarize
 
@@ -909,17 +910,19 @@ def employee_hierarchy_revenue(lines: DataFrame, employees: DataFrame) -> DataFr
 def top_customers_by_country(lines: DataFrame, k: int = 3) -> DataFrame:
     """The k customers with the highest net revenue within each customer country.
 
-    Ranks are numbered per country without gathering a country in one task.
+    Ranked by a salted two-step top-k, so a country holding a third of all
+    customers is not ranked in one task.
     """
     per = summarize(
         lines,
         ["customer_country", "customer_id"],
         [F.max("customer_company").alias("customer_company"), orders_measure(), net_measure()],
     )
-    ranked = distributed_positions(
-        per, [F.col("net_revenue").desc(), F.col("customer_id").asc()], "rank", group=["customer_country"]
+    ranked = top_k_per_group(
+        per, ["customer_country"], [F.col("net_revenue").desc(), F.col("customer_id").asc()], k,
+        salt_columns=["customer_id"],
     )
-    return ranked.where(F.col("rank") <= k).select(
+    return ranked.select(
         "customer_country", "rank", "customer_id", "customer_company", "orders", "net_revenue"
     )
 

@@ -134,3 +134,18 @@ def test_two_decimal_labels_match_python(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = {(r.x, r.label) for r in df.select("x", two_decimals_label(F.col("x")).alias("label")).collect()}
     assert got == {(v, f"{v:.2f}") for v in values}
+
+
+def test_top_k_per_group_matches_window(spark):
+    from orderlens.operators.ranking import top_k_per_group
+
+    rng = random.Random(17)
+    # One hot group with most of the rows, several small ones.
+    rows = [(rng.choice("hhhhhhab c"), f"id{i:05d}", rng.randint(0, 200)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, id string, v int")
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = top_k_per_group(df, ["g"], order, 4, salt_columns=["id"], buckets=8)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("rank <= 4")
+    assert sorted(map(tuple, got.select("g", "id", "v", "rank").collect())) == sorted(
+        map(tuple, want.select("g", "id", "v", "rank").collect())
+    )
