@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import fingerprints, licenses, mixing, near_dedup, packing, quality_rules, url_templates
+from orderlens.llm import fingerprints, licenses, mixing, near_dedup, packing, quality_rules, suffix_dedup, url_templates
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,3 +59,12 @@ def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate component of every document, on four-word shingles."""
     return near_dedup.near_duplicates(documents(spark, sf_dir), shingle_words=4)
+
+
+def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that repeat anywhere."""
+    rows = suffix_dedup.remove_repeats(documents(spark, sf_dir))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return rows.select(
+        "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
