@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import fingerprints, licenses, mixing, near_dedup, packing, quality_rules, suffix_dedup, url_templates
+from orderlens.llm import fingerprints, licenses, mixing, near_dedup, packing, quality_model, quality_rules, suffix_dedup, toxicity, url_templates
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,3 +68,26 @@ def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.select(
         "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def _in_part(parts: int, part: int) -> Column:
+    """Whether a checksum of the document's id falls in one of ``parts`` equal parts."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def _with_verdict(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out for evaluation."""
+    held_out = _in_part(3, 1)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return _with_verdict(toxicity.score_toxicity(documents(spark, sf_dir), labels, ~held_out), held_out)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out for evaluation."""
+    held_out = _in_part(4, 2)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return _with_verdict(quality_model.score_quality(documents(spark, sf_dir), labels, ~held_out), held_out)
