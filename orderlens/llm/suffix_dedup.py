@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -306,22 +307,44 @@ def merged(spans: Sequence[dict]) -> list[tuple[int, int]]:
     return made
 
 
+def _with_spans(docs: DataFrame, id_column: str, text: str, options: dict[str, int]) -> DataFrame:
+    spans = repeated_spans(docs, id_column=id_column, text=text, **options)
+    return docs.join(spans.select(F.col(id_column).alias("_id"), F.col("spans").alias("_spans")), F.col(id_column) == F.col("_id"), "left")
+
+
+def cut_out(data: bytes, gone: Sequence[tuple[int, int]]) -> bytes:
+    ends = [0, *(end for _, end in gone)]
+    return b"".join([data[a:b] for a, b in zip(ends, [*(start for start, _ in gone), len(data)])])
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
     """One row per document: ``n_bytes``, the removed ranges ``removed`` and the bytes that are left, ``kept``.
 
     NULL texts count as empty.  Matches never cross documents.
     """
-    spans = repeated_spans(docs, id_column=id_column, text=text, **options).withColumnRenamed(id_column, "_id")
-    rows = docs.select(F.col(id_column), F.col(text).cast("binary").alias("_text"))
-    rows = rows.join(spans, F.col(id_column) == F.col("_id"), "left").select(id_column, "_text", "spans")
+    rows = _with_spans(docs.select(id_column, text), id_column, text, options).select(id_column, F.col(text).cast("binary"), "_spans")
     kind = docs.schema[id_column].dataType.simpleString()
 
     def cut(found: Iterator[tuple]) -> Iterator[tuple]:
         for key, value, asked in found:
-            data = bytes(value or b"")
-            gone = merged(asked or ())
-            ends = [0, *(end for _, end in gone)]
-            kept = b"".join([data[a:b] for a, b in zip(ends, [*(start for start, _ in gone), len(data)])])
-            yield key, len(data), [{"start": a, "end": b} for a, b in gone], kept
+            data, gone = bytes(value or b""), merged(asked or ())
+            yield key, len(data), [{"start": a, "end": b} for a, b in gone], cut_out(data, gone)
 
     return stream_rows(rows, cut, f"{id_column} {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+
+
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
+    """The documents, all columns kept, with repeated strings cut from their texts.
+
+    Characters of which a cut leaves a part are dropped, and so are documents
+    of which nothing is left.
+    """
+    rows = _with_spans(docs, id_column, text, options)
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([cut_out(t.encode(), merged(s)).decode("utf-8", "ignore") for t, s in zip(texts, spans)], dtype=object)
+
+    whole = rows.where("_spans is null").select(docs.columns)
+    left = rows.where("_spans is not null").withColumn(text, cut(text, "_spans")).where(F.trim(text) != "")
+    return whole.unionByName(left.select(docs.columns))

@@ -9,6 +9,7 @@ decides the score of the text.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -22,8 +23,10 @@ from orderlens.llm.rows import stream_rows
 SAMPLE_ROWS = 2500
 WINDOW, STRIDE = 32, 16
 WORD_SIZE, LETTER_SIZE, STATE = 3, 2, 8
-KNOWN_WORDS, LETTER_BUCKETS = 8192, 2048
-EPOCHS, BATCH, RATE = 12, 64, 0.02
+#: Bytes at either end of a word that its letter inputs see.
+ENDS = 6
+KNOWN_WORDS, LETTER_BUCKETS = 8192, 8192
+EPOCHS, BATCH, RATE = 10, 128, 0.02
 #: Windows scored at a time, and words whose inputs a task remembers.
 BLOCK, REMEMBERED_WORDS = 4096, 400_000
 
@@ -35,8 +38,22 @@ def words_of(data: bytes) -> list[bytes]:
     return data.translate(_TO_LOWER).split()
 
 
-def _bucket(letters: bytes) -> int:
-    return int.from_bytes(letters) * 2654435761 % (1 << 32) * LETTER_BUCKETS >> 32
+def _bare(word: bytes) -> bytes:
+    return word.strip(_MARKS) or word
+
+
+def _letters(word: bytes) -> tuple[int, int]:
+    """Places of a word's first and last letters in the table of letter vectors."""
+    return 1 + zlib.crc32(word[:ENDS]) % LETTER_BUCKETS, 1 + zlib.crc32(word[-ENDS:] + b"$") % LETTER_BUCKETS
+
+
+def _log_odds(clean: Counter, toxic: Counter, ratio: float) -> dict:
+    """Half the log-odds of toxic texts for everything that three texts or more have."""
+    return {
+        key: float(np.log((toxic[key] * ratio + 1) / (clean[key] + 1)) / 2)
+        for key in clean.keys() | toxic.keys()
+        if clean[key] + toxic[key] >= 3
+    }
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -57,11 +74,11 @@ class Network:
         for side in "fb":
             self.p |= {f"w{side}": small(size, 3 * STATE), f"u{side}": small(STATE, 3 * STATE), f"c{side}": np.zeros(3 * STATE, np.float32)}
         self.p |= {"attend": small(2 * STATE), "out": small(2 * STATE), "bias": np.zeros(1, np.float32)}
-        self.slope, self.shift = 1.0, 0.0
+        self.weights = np.array([1.0, 0.0, 0.0])  # of the highest window, the log of their number, and 1
 
     def inputs(self, word: bytes) -> tuple[int, int, int]:
-        bare = word.strip(_MARKS) or word
-        return self.index.get(bare, 1), 1 + _bucket(bare[:3]) % LETTER_BUCKETS, 1 + _bucket(bare[-3:]) % LETTER_BUCKETS
+        bare = _bare(word)
+        return self.index.get(bare, 1), *_letters(bare)
 
     def embed(self, ids: np.ndarray) -> np.ndarray:
         letters = self.p["letters"]
@@ -93,6 +110,10 @@ class Network:
         pooled = (weights[..., None] * states).sum(axis=1)
         return pooled @ self.p["out"] + self.p["bias"][0], (x, states, weights, pooled, {"f": f, "b": b})
 
+    def text_scores(self, highest: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Probability that a text is toxic, from its highest window and its number of windows."""
+        return sigmoid(np.stack([highest, np.log(counts), np.ones(len(counts))], axis=1) @ self.weights)
+
     def gradients(self, ids: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss."""
         score, (x, states, weights, pooled, steps) = self.forward(ids, keep=True)
@@ -171,29 +192,30 @@ class Reader(dict):
         return np.array(list(map(self.__getitem__, words_of(data))), np.int32).reshape(-1, 3)
 
 
-def fit(texts: Sequence[bytes], labels: Sequence[int], weights: tuple[float, float] = (1.0, 1.0)) -> Network:
+def fit(texts: Sequence[bytes], labels: list[int], weights: tuple[float, float] = (1.0, 1.0)) -> Network:
     """Train on texts with labels 0 and 1, of which each stands for ``weights[label]`` rows.
 
     Only few windows of a toxic text are toxic.  Words found more often in
     texts of one label are weighed first; each text then gives its most
     suspicious window, and a clean text a second one for contrast.
     """
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
+    words, starts = (Counter(), Counter()), (Counter(), Counter())
     for data, label in zip(texts, labels):
-        counts[label].update({word.strip(_MARKS) or word for word in words_of(data)})
-    sizes = [max(1, labels.count(0)), max(1, labels.count(1))] if isinstance(labels, list) else [1, 1]
-    odds = {}
-    for word in counts[0].keys() | counts[1].keys():
-        clean, toxic = counts[0][word], counts[1][word]
-        if clean + toxic >= 3:
-            odds[word] = float(np.log((toxic / sizes[1] * sizes[0] + 1) / (clean + 1)) / 2)
+        found = {_bare(word) for word in words_of(data)}
+        words[label].update(found)
+        starts[label].update({_letters(word)[0] for word in found})
+    ratio = max(1, labels.count(0)) / max(1, labels.count(1))
+    odds = _log_odds(*words, ratio)
     telling = sorted(odds, key=lambda word: (-abs(odds[word]), word))[:KNOWN_WORDS]
     network = Network(telling, [odds[word] for word in telling])
+    for place, value in _log_odds(*starts, ratio).items():
+        network.p["letters"][place, 0] = value
     reader, random = Reader(network), np.random.default_rng(7)
     chosen, known = [], []
     for data, label in zip(texts, labels):
         found = windows(reader.read(data))
-        suspicion = np.sort(network.p["words"][found[..., 0], 0], axis=1)[:, -3:].sum(axis=1)
+        suspicion = network.p["words"][found[..., 0], 0] + network.p["letters"][found[..., 1], 0]
+        suspicion = np.sort(suspicion, axis=1)[:, -3:].sum(axis=1)
         chosen.append(found[int(suspicion.argmax())])
         known.append(label)
         if not label:
@@ -201,25 +223,29 @@ def fit(texts: Sequence[bytes], labels: Sequence[int], weights: tuple[float, flo
             known.append(0)
     if len(set(known)) == 2:
         network.train(np.array(chosen), np.array(known, np.float32))
-        calibrate(network, [text_score(network, reader.read(data)) for data in texts], labels, weights)
+        calibrate(network, [highest_window(network, reader.read(data)) for data in texts], labels, weights)
     return network
 
 
-def text_score(network: Network, ids: np.ndarray) -> float:
+def highest_window(network: Network, ids: np.ndarray) -> tuple[float, int]:
+    """The highest log-odds among a text's windows, and their number."""
     found = windows(ids)
-    return max(float(network.forward(found[i : i + BLOCK])[0].max()) for i in range(0, len(found), BLOCK))
+    return max(float(network.forward(found[i : i + BLOCK])[0].max()) for i in range(0, len(found), BLOCK)), len(found)
+
 
+def calibrate(network: Network, scores: Sequence[tuple[float, int]], labels: list[int], weights: tuple[float, float]) -> None:
+    """Fit how the highest window and the number of windows tell of a text: logistic regression by Newton steps.
 
-def calibrate(network: Network, scores: Sequence[float], labels: Sequence[int], weights: tuple[float, float]) -> None:
-    """Turn the highest window's log-odds into those of the text: logistic regression by Newton steps."""
-    x = np.stack([np.array(scores), np.ones(len(scores))], axis=1)
-    y, w, found = np.array(labels, float), np.array(weights)[np.array(labels)], np.array([1.0, 0.0])
-    for _ in range(25):
+    A long text has more windows of which one may look toxic by chance.
+    """
+    x = np.array([(highest, np.log(count), 1.0) for highest, count in scores])
+    y, w, found = np.array(labels, float), np.array(weights)[np.array(labels)], network.weights
+    for _ in range(40):
         p = sigmoid(x @ found)
-        slope = x.T @ (w * (p - y)) + 0.1 * (found - (1, 0))
-        curve = (x * (w * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
+        slope = x.T @ (w * (p - y)) + 0.1 * (found - (1, 0, 0))
+        curve = (x * (w * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3)
         found = found - np.clip(np.linalg.solve(curve, slope), -1, 1)
-    network.slope, network.shift = max(float(found[0]), 0.05), float(found[1])
+    network.weights = found
 
 
 def score_toxicity(
@@ -254,7 +280,7 @@ def score_toxicity(
                 joined = np.concatenate(parts)
                 each = np.concatenate([network.forward(joined[i : i + BLOCK])[0] for i in range(0, len(joined), BLOCK)])
                 highest = np.maximum.reduceat(each, np.cumsum([0, *map(len, parts[:-1])]))
-                yield from zip(keys, sigmoid(network.slope * highest.astype(float) + network.shift).tolist())
+                yield from zip(keys, network.text_scores(highest, np.array(list(map(len, parts)))).tolist())
 
         for key, value in found:
             keys.append(key)
