@@ -30,14 +30,19 @@ def keep_chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:
     return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
+def with_lengths(docs: DataFrame) -> DataFrame:
+    """``n_chars`` brought up to date after texts have changed."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 400 bytes that repeat anywhere; a character cut in two goes whole."""
-    return suffix_dedup.without_repeats(docs)
+    return with_lengths(suffix_dedup.without_repeats(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take from each source what its weight asks for, in training order."""
-    return mixing.training_order(docs, mixing.mix(docs))
+    return with_lengths(mixing.training_order(docs, mixing.mix(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -343,8 +343,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([cut_out(t.encode(), merged(s)).decode("utf-8", "ignore") for t, s in zip(texts, spans)], dtype=object)
+        made = [t if s is None else cut_out(t.encode(), merged(s)).decode("utf-8", "ignore") for t, s in zip(texts, spans)]
+        return pd.Series(made, dtype=object)
 
-    whole = rows.where("_spans is null").select(docs.columns)
-    left = rows.where("_spans is not null").withColumn(text, cut(text, "_spans")).where(F.trim(text) != "")
-    return whole.unionByName(left.select(docs.columns))
+    left = rows.withColumn(text, cut(text, "_spans")).where(F.col("_spans").isNull() | (F.trim(text) != ""))
+    return left.select(docs.columns)
