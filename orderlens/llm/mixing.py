@@ -94,13 +94,13 @@ def mix(
         "d.id", "d.size", "source_size", "target", "begin", "end", (F.col("earlier") + F.col("within")).alias("start")
     )
     total = F.round("target").cast("long")
-    rounds = F.sequence(F.lit(0), F.lit(MOST_REPEATS))
-    words = lambda n: F.least(F.col("size"), F.greatest(total - n * F.col("source_size") - F.col("start"), F.lit(0)))
-    demand = lambda n, w: (n * F.col("source_size") + F.col("start") + w / 2) / total
-    uses = F.transform(
-        rounds,
-        lambda n: F.struct(training_time(demand(n, words(n)), F.col("begin"), F.col("end")).alias("position"), words(n).alias("words")),
-    )
+
+    def use(n: Column) -> Column:
+        words = F.least(F.col("size"), F.greatest(total - n * F.col("source_size") - F.col("start"), F.lit(0)))
+        demand = (n * F.col("source_size") + F.col("start") + words / 2) / total
+        return F.struct(training_time(demand, F.col("begin"), F.col("end")).alias("position"), words.alias("words"))
+
+    uses = F.transform(F.sequence(F.lit(0), F.lit(MOST_REPEATS)), use)
     rows = rows.withColumn("uses", F.filter(uses, lambda use: use["words"] > 0))
     taken = F.aggregate("uses", F.lit(0).cast("long"), lambda total_so_far, use: total_so_far + use["words"])
     return rows.select(

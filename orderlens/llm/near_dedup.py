@@ -34,7 +34,7 @@ MOST_BITS = 150
 GROUP_SHINGLES = 4_000_000
 #: Members of an oversized component that every part of it sees.
 HUBS = 64
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 _TO_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _RANDOM = np.random.default_rng(20)
