@@ -13,15 +13,17 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import batched
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
+from itertools import islice
+from unicodedata import is_normalized
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.rows import READ_ROWS, stored, stream_rows
+from orderlens.llm.rows import stored, stream_rows
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
@@ -35,66 +37,64 @@ REMAINDERS = 64
 _TO_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MARKS = (b".", b",")
 #: The parts of a lower-case ASCII word that are tokenized on their own.
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+_PARTS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+
+def _byte_characters() -> str:
+    """The characters by which a byte-level vocabulary writes bytes: printable ones as such, the others from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (b for b in range(256) if b not in plain)
+    shown = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return "".join(shown[b] for b in range(256))
+
+
+_BYTE_CHARACTERS = _byte_characters()
 
 
 class WordIds(dict):
     """Token ids (as little-endian uint32 bytes) of words, for a tokenizer that never joins words.
 
-    The words that a block of texts adds are tokenized together, then looked
-    up.  A full stop or comma after letters is a token of its own.
+    A word is tokenized when it is first met and then looked up.  Its parts
+    (letters, digits, other signs) are remembered as words too.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def learn(self, words: set[bytes]) -> None:
-        """Tokenize new words: most of them in one text, which is cut after as many parts as each has."""
-        joined: list[tuple[bytes, str, int]] = []
-        marked = []
-        for word in words:
-            text = word.decode()
-            if text.isalpha():
-                joined.append((word, text, 1))
-            elif word[-1:] in _MARKS and text[:-1].isalpha():
-                marked.append(word)
-                if word[:-1] not in self and word[:-1] not in words:
-                    joined.append((word[:-1], text[:-1], 1))
-            elif text.isascii() and text.isprintable():
-                joined.append((word, text, len(_PARTS.findall(text))))
-            else:
-                self[word] = self.ids(text).tobytes()
-        ids = self.ids(" ".join([text for _, text, _ in joined]))
-        ends = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
-        if len(ends) == 1 + sum(parts for *_, parts in joined):
-            data, at = ids.tobytes(), 0
-            for word, _, parts in joined:
-                self[word] = data[ends[at] : ends[at + parts]]
-                at += parts
-        else:  # a word has other parts than its letters tell
-            self.update((word, self.ids(text).tobytes()) for word, text, _ in joined)
-        for mark in _MARKS:
-            self[mark] = self.ids(mark.decode()).tobytes()
-        for word in marked:
-            self[word] = self[word[:-1]] + self[word[-1:]]
-
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        if len(self) > REMEMBERED_WORDS:
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isascii() and text.isprintable():
+            parts = _PARTS.findall(word)
+        elif word[-1:] in _MARKS and text[:-1].isalpha():
+            parts = [word[:-1], word[-1:]]
+        else:
+            parts = [word]
+        if len(parts) > 1:
+            ids = b"".join([self[part] for part in parts])
+        elif text.isascii() and text.isprintable() or text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+            ids = array("I", [token.id for token in self.model.tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > REMEMBERED_WORDS:  # the words met first are the frequent ones
+            first = dict(islice(self.items(), REMEMBERED_WORDS // 2))
             self.clear()
-        split = [(text or "").encode().translate(_TO_LOWER).split() for text in texts]
-        self.learn({word for word in set().union(*split) if word not in self})
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+            self.update(first)
+        return b"".join(map(self.__getitem__, text.encode().translate(_TO_LOWER).split()))
+
+
+@cache
+def word_ids(path: str) -> WordIds:
+    """One table of words for all tasks that a worker process runs."""
+    return WordIds(path)
 
 
 class Windows:
@@ -194,14 +194,12 @@ def pack(
             offset += len(ids) // 4
 
     def first(found: Iterator[tuple]) -> Iterator[tuple]:
-        words, windows, sequence, part = None, Windows(shares), 0, 0
-        for block in batched(found, READ_ROWS):
-            if words is None:
-                words, part = WordIds(tokenizer), block[0][0]
+        words, windows, sequence = word_ids(tokenizer), Windows(shares), -1
+        for part, document, origin, value in found:
+            if sequence < 0:
                 sequence = part << 33
-            for (_, document, origin, _), ids in zip(block, words.encode([value for *_, value in block])):
-                ids += END_OF_DOCUMENT.to_bytes(4, "little")
-                windows.add(origin, (document, 0, ids, len(ids) // 4, origin))
+            ids = words.encode(value or "") + END_OF_DOCUMENT.to_bytes(4, "little")
+            windows.add(origin, (document, 0, ids, len(ids) // 4, origin))
             for made in windows.until(QUEUED_TOKENS) if windows.queued > 2 * QUEUED_TOKENS else ():
                 yield from write(sequence, made)
                 sequence += 1
