@@ -27,6 +27,8 @@ WORD_SIZE, LETTER_SIZE, STATE = 3, 2, 8
 ENDS = 6
 KNOWN_WORDS, LETTER_BUCKETS = 8192, 8192
 EPOCHS, BATCH, RATE = 10, 128, 0.02
+#: Few labelled rows are read more often, for at least so many steps.
+LEAST_STEPS = 400
 #: Windows scored at a time, and words whose inputs a task remembers.
 BLOCK, REMEMBERED_WORDS = 4096, 400_000
 
@@ -150,7 +152,7 @@ class Network:
     def train(self, ids: np.ndarray, labels: np.ndarray, seed: int = 6) -> None:
         """Adam over shuffled batches."""
         random, moved, spread, step = np.random.default_rng(seed), {}, {}, 0
-        for _ in range(EPOCHS):
+        for _ in range(max(EPOCHS, -(-LEAST_STEPS * BATCH // len(ids)))):
             order = random.permutation(len(ids))
             for start in range(0, len(ids), BATCH):
                 part = order[start : start + BATCH]

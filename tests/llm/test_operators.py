@@ -1,0 +1,197 @@
+"""Operators against brute force on small rows that the tests make up, odd rows included."""
+
+import hashlib
+import itertools
+import os
+import random
+import zlib
+from collections import Counter
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from orderlens.llm import fingerprints, licenses, mixing, near_dedup, packing, quality_model, quality_rules, suffix_dedup, toxicity, url_templates
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, start string, target string"
+
+
+def words(seed: int, count: int) -> str:
+    """Made-up prose."""
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 9))) for _ in range(count))
+
+
+def frame(spark, texts, sources=None):
+    """Documents with further columns whose names clash with those of results."""
+    rows = [(i, t, "en" if i % 3 else None, sources[i] if sources else f"s{i % 4}", None, "x", "y", "z") for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, SCHEMA).repartition(3)
+
+
+BASE = words(1, 200)
+TEXTS = [BASE, BASE, BASE.replace("a", "e", 3), None, "", "one", "One", words(2, 300), BASE + " " + words(3, 150), words(4, 9000), "é " * 300, "\n \n", "x" * 1000]
+
+
+def test_near_duplicates_match_brute_force(spark):
+    copies = [" ".join(w if i != k else "changed" for i, w in enumerate(BASE.split())) for k in range(5, 190, 9)]
+    texts = TEXTS + copies
+    sets = []
+    for text in texts:
+        w = (text or "").lower().split()
+        sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    root = list(range(len(texts)))
+    for _ in texts:
+        for a, b in itertools.combinations(range(len(texts)), 2):
+            if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0:
+                root[a] = root[b] = min(root[a], root[b])
+    for limit in (near_dedup.GROUP_SHINGLES, 600):  # in one part, and in several
+        found = {r.doc_id: r for r in near_dedup.near_duplicates(frame(spark, texts), group_shingles=limit).collect()}
+        assert [found[i].component_id for i in range(len(texts))] == root
+        assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
+
+
+@pytest.mark.parametrize("sorted_places", [50_000, 1])
+def test_repeats_match_brute_force(spark, sorted_places):
+    texts = TEXTS + [words(5, 30) + BASE[200:700] + words(6, 40), BASE[300:800], words(7, 10) + BASE[350:760]]
+    data = [(t or "").encode() for t in texts]
+    seen = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
+    rows = {r.doc_id: r for r in suffix_dedup.remove_repeats(frame(spark, texts), sorted_places=sorted_places).collect()}
+    for i, d in enumerate(data):
+        gone = {k for s in range(len(d) - 399) if seen[d[s : s + 400]] > 1 for k in range(s, s + 400)}
+        assert bytes(rows[i].kept) == bytes(b for k, b in enumerate(d) if k not in gone), i
+
+
+def test_deep_shallow_order_sorts():
+    rng = random.Random(3)
+    stem = b"s" * 40
+    strings = [stem[: rng.randint(0, 40)] + bytes(rng.choices(b"ab", k=rng.randint(0, 6))) for _ in range(400)]
+    assert [strings[i] for i in suffix_dedup.deep_shallow_order(strings)] == sorted(strings)
+
+
+def test_fingerprints(spark):
+    rows = {r.doc_id: r for r in fingerprints.compare_with_edit(frame(spark, TEXTS)).collect()}
+    assert len(rows) == len(TEXTS)
+    for i, text in enumerate(TEXTS):
+        text, other = text or "", TEXTS[(i + 1) % len(TEXTS)] or ""
+        cut = len(text) // 4
+        edited = text[: len(text) - cut] + other[:cut]
+        assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert (rows[i].near_next == 1) == (text == other) and (rows[i].near_edited == 1) == (text == edited)
+    assert fingerprints.differing_paragraphs(*(fingerprints.fingerprint(t) for t in (b"a b\nc d\ne f", b"a b\nc x\ne f"))) == [1]
+
+
+def test_packing_is_an_exact_round_trip(spark):
+    path = packing.default_tokenizer()
+    tokenizer = packing.WordIds(path).tokenizer
+    rows = packing.pack(frame(spark, TEXTS), path).collect()
+    for i, text in enumerate(TEXTS):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        pieces = sorted((r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == i)
+        assert sum(p[1] for p in pieces) == len(ids)
+        assert all(zlib.crc32(ids[start : start + length].tobytes()) == crc for start, length, crc in pieces)
+    for _, group in itertools.groupby(sorted(rows, key=lambda r: (r.sequence_id, r.offset)), key=lambda r: r.sequence_id):
+        end = 0
+        for r in group:
+            assert r.offset == end
+            end += r.length
+        assert end <= 4096 and end & (end - 1) == 0
+
+
+def test_word_ids_equal_the_tokenizer():
+    table = packing.WordIds(packing.default_tokenizer())
+    for text in ["It's 12.5%, isn't it?", "Été à l'ÉCOLE, é İ Σας", "a|b ### x_1 <|endoftext|>", " x\x1fy", "naïve... ok,"]:
+        assert table.encode(text) == np.array(table.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_mix_meets_targets(spark):
+    texts = [words(i, 20 + i) for i in range(60)] + [None, ""]
+    sources = [None if i % 7 == 0 else f"s{i % 5}" if i % 5 or i % 2 else "tiny" for i in range(62)]
+    rows = mixing.mix(frame(spark, texts, sources)).collect()
+    taken, target = Counter(), {}
+    for r in rows:
+        assert r.taken <= 3 * r["size"]
+        taken[sources[r.doc_id]] += r.taken
+        target[sources[r.doc_id]] = r.target
+    assert len(rows) == 62 and all(abs(taken[s] - t) <= 1 for s, t in target.items())
+    assert sum(target.values()) == pytest.approx(sum(r["size"] for r in rows))
+
+
+def test_quality_rules(spark):
+    texts = TEXTS + ["a b c " * 40 + words(8, 30), "x### y*** " * 60]
+    docs = frame(spark, texts)
+    rows = {r.doc_id: r for r in quality_rules.judge(docs, quality_rules.language_references(docs)).collect()}
+    w = texts[-2].split()
+    found = Counter(zip(w, w[1:], w[2:]))
+    repeated = {i + k for i in range(len(w) - 2) if found[tuple(w[i : i + 3])] > 1 for k in range(3)}
+    assert rows[len(TEXTS)].n_repeat_words == len(repeated) and rows[len(TEXTS)].base_failed
+    assert rows[3].n_words == 0 and not rows[3].kept
+
+
+def test_license_templates(spark):
+    texts = ["Released under the MIT License.", "licensed under the Creative Commons CC BY 4.0", "Copyright 2020 A. Nobody. All rights reserved", None, "mit, license MIT-LICENSE"]
+    rows = {r.doc_id: r for r in licenses.scan(frame(spark, texts)).collect()}
+    labels = {i: [p.label for p in r.phrase_places] + [p.label for p in r.notice_places] for i, r in rows.items()}
+    assert labels == {0: ["mit", "mit-notice"], 1: ["cc-by", "cc-by-4.0"], 2: ["all-rights-reserved"] * 2, 3: [], 4: ["mit", "mit"]}
+    gap = licenses.compile_template("x", "by {{2}} end")
+    assert [gap.end_of_match(t.encode().split(), 0) for t in ("by end", "by a b end", "by a b c end")] == [2, 4, -1]
+
+
+def test_url_rules_and_templates(spark):
+    urls = ["http://A.example.net/en/1", "http://a.example.net/de/1", "x", None, "http://b.org/fr/", "http://casino.example.org/en/2", "http://good.example.com/en/3"]
+    rows = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows}
+    assert got == {
+        0: ("a.example.net", "/en/1", "example.net/en/", "allow"),
+        1: ("a.example.net", "/de/1", "net/", "block"),
+        2: ("", "", None, "allow"),
+        3: ("", "", None, "allow"),
+        4: ("b.org", "/fr/", "org/fr/", "allow"),
+        5: ("casino.example.org", "/en/2", None, "block"),
+        6: ("good.example.com", "/en/3", None, "allow"),
+    }
+
+
+def test_network_gradients():
+    network = toxicity.Network([b"bad"], [1.0])
+    rng = np.random.default_rng(1)
+    for name in network.p:
+        network.p[name] = network.p[name].astype(np.float64)
+    ids = np.stack([rng.integers(0, 3, (4, 6)), rng.integers(1, 9, (4, 6)), rng.integers(1, 9, (4, 6))], axis=2)
+    labels = np.array([0, 1, 1, 0.0])
+    made = network.gradients(ids, labels)
+
+    def loss():
+        p = toxicity.sigmoid(network.forward(ids)[0].astype(float))
+        return -(labels * np.log(p) + (1 - labels) * np.log(1 - p)).mean()
+
+    for name in ("wf", "ub", "cb", "attend", "out"):
+        at = tuple(0 for _ in network.p[name].shape)
+        network.p[name][at] += 1e-2
+        up = loss()
+        network.p[name][at] -= 2e-2
+        assert (up - loss()) / 2e-2 == pytest.approx(float(made[name][at]), abs=2e-4)
+        network.p[name][at] += 1e-2
+
+
+@pytest.mark.parametrize("score, label", [(quality_model.score_quality, "quality"), (toxicity.score_toxicity, "toxic")])
+def test_classifiers_on_held_out_rows(spark, score, label):
+    rng = random.Random(4)
+    y = [rng.randint(0, 1) for _ in range(240)]
+    texts = [words(i, 60) + (" horrid### nasty" if v else "") + " " + words(i + 999, 30) for i, v in enumerate(y)] + [None, ""]
+    labels = spark.createDataFrame(list(enumerate(y)), f"doc_id long, {label} int")
+    rows = {r.doc_id: r.score for r in score(frame(spark, texts), labels, F.col("doc_id") % 3 != 1).collect()}
+    held = [i for i in range(240) if i % 3 == 1]
+    assert np.mean([(rows[i] >= 0.5) == y[i] for i in held]) > 0.9
+    assert len(rows) == 242 and all(0 <= s <= 1 for s in rows.values())
+
+
+def test_empty_tables(spark):
+    docs = frame(spark, TEXTS).where("doc_id < 0")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    anything = F.col("doc_id").isNotNull()
+    results = [
+        near_dedup.near_duplicates(docs), suffix_dedup.remove_repeats(docs), fingerprints.compare_with_edit(docs), mixing.mix(docs),
+        packing.pack(docs, packing.default_tokenizer()), quality_rules.judge(docs, quality_rules.language_references(docs)), licenses.scan(docs),
+        quality_model.score_quality(docs, labels, anything), toxicity.score_toxicity(docs, labels, anything),
+    ]
+    assert [r.count() for r in results] == [0] * len(results)
