@@ -4,8 +4,7 @@ The suffix is chosen on the unrounded value (999,950 gives ``1000.0K``) and
 negative values never get one.  Rounding is to the nearest decimal of the
 exact binary double, ties to even, as Python's ``%`` formatting does.  SQL
 ``format_number`` with a pattern (``'0.0'``) rounds the same way and adds no
-thousands separators, so labels are plain JVM expressions;
-``compact_label_text`` states the rule in Python for checks.
+thousands separators, so labels are plain JVM expressions.
 """
 
 from __future__ import annotations
@@ -14,17 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def compact_label_text(x: float | None) -> str | None:
-    """Compact label of one number; ``None`` stays ``None``."""
-    if x is None or x != x:
-        return None
-    if x >= 1_000_000:
-        return f"{x / 1_000_000:.1f}M"
-    if x >= 1_000:
-        return f"{x / 1_000:.1f}K"
-    return f"{x:.0f}"
-
-
 def _pattern(value: Column, pattern: str) -> Column:
     return F.call_function("format_number", value, F.lit(pattern))
 

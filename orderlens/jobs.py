@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.measures import month_label
 from orderlens.plans import filters, pages, quality, reconcile, reports, views
 from orderlens.plans.filters import FilterContext
-from orderlens.session import checkpoint_dir, work_dir
+from orderlens.session import work_dir
 from orderlens.sources import migrate, snapshots
 from orderlens.streaming import lines as stream_lines
 from orderlens.sources.readers import SourceTables, read_parquet_tables
@@ -39,11 +39,17 @@ def kept_lines(spark: SparkSession, source_dir: str, ctx: FilterContext | None =
 
 
 def order_details_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.order_details_view(source_tables(spark, source_dir))
+    """The order-line view, also published under its name for this session's SQL."""
+    view = views.order_details_view(source_tables(spark, source_dir))
+    view.createOrReplaceTempView("order_details_view")
+    return view
 
 
 def product_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.product_view(source_tables(spark, source_dir))
+    """The product view, also published under its name for this session's SQL."""
+    view = views.product_view(source_tables(spark, source_dir))
+    view.createOrReplaceTempView("product_view")
+    return view
 
 
 def product_supplier_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,8 +311,8 @@ def typed_table_load(spark: SparkSession, source_dir: str, table: str = "order_d
 
 def _migrated_targets(spark: SparkSession, source_dir: str) -> migrate.TargetDatabase:
     target = target_database(spark, source_dir)
-    existing = migrate.read_targets(spark, target)
-    if any(df is None for df in existing.values()):
+    # The views are published last: with them, a missing table is a fault to report, not a copy still to be made.
+    if not spark.catalog.tableExists(f"{target.name}.order_details_view"):
         migrate.migrate_tables(spark, source_tables(spark, source_dir), target)
     return target
 
@@ -324,7 +330,7 @@ def source_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def target_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     target = _migrated_targets(spark, source_dir)
-    return reconcile.target_control_totals(views.order_details_view(migrate.target_tables(spark, target)))
+    return reconcile.target_control_totals(migrate.published_lines(spark, target))
 
 
 def reconcile_metrics(spark: SparkSession, source_dir: str, tolerance: float = reconcile.DEFAULT_TOLERANCE) -> DataFrame:
@@ -338,8 +344,15 @@ def reconcile_verdict(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def verify_migration(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row-count and business-total checks of the migrated copy, 13 rows."""
-    return reconcile.verification_checks(reconcile_row_counts(spark, source_dir), reconcile_metrics(spark, source_dir))
+    """Row-count and business-total checks of the migrated copy, 13 rows.
+
+    The two verdicts, ``counts_match`` and ``metrics_match``, are written as a
+    table of their own, ``migration_verdict``, in the target database.
+    """
+    counts, metrics = reconcile_row_counts(spark, source_dir), reconcile_metrics(spark, source_dir)
+    target = target_database(spark, source_dir)
+    migrate.store_verdict(spark, reconcile.reconcile_verdict(counts, metrics), target)
+    return reconcile.verification_checks(counts, metrics)
 
 
 # ---------------------------------------------------------------- reporting tree
@@ -422,7 +435,7 @@ def line_stream_path(source_dir: str) -> str:
 def _stream_locations(spark: SparkSession, source_dir: str, job: str) -> stream_lines.StreamLocations:
     tag = _source_tag(source_dir)
     return stream_lines.StreamLocations(
-        checkpoint=f"{checkpoint_dir(spark)}/streams/{job}/{tag}",
+        checkpoint=f"{work_dir(spark)}/stream_state/{job}/{tag}",  # fixed, so that every later session goes on from it
         output=f"{work_dir(spark)}/streams/{job}/{tag}",
     )
 

@@ -37,7 +37,7 @@ def _links(employees: DataFrame) -> DataFrame:
     )
 
 
-def reporting_depth(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reporting_depth(employees: DataFrame) -> DataFrame:
     """Per employee: links followed up to the head of its chain, and that head.
 
     ``depth`` is 0 and ``top_id`` the employee itself when it reports to
@@ -54,7 +54,7 @@ def reporting_depth(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).checkpoint()
     n = jump.count()
     rounds = 0
-    while (1 << rounds) <= n and rounds < max_rounds:
+    while (1 << rounds) <= n:
         # One row per employee, joined by target: broadcast once proven small, so a
         # head above a third of all employees is not routed to a single task.
         step = bounded_broadcast(
@@ -80,11 +80,11 @@ def reporting_depth(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def team_members(employees: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def team_members(employees: DataFrame) -> DataFrame:
     """Pairs (manager_id, member_id): the member's chain of links reaches the manager.
 
     Every employee is a member of its own team.  Each pair appears once, also
-    when links form a cycle.
+    when links form a cycle; the search ends when a round finds no new pair.
     """
     checkpoint_dir(employees.sparkSession)
     links = _links(employees).checkpoint()
@@ -95,13 +95,11 @@ def team_members(employees: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     )
     pairs = links.select(F.col("employee_id").alias("member_id"), F.col("employee_id").alias("manager_id")).checkpoint()
     frontier = pairs
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         candidates = frontier.join(up, "manager_id").select("member_id", F.col("next_manager").alias("manager_id")).distinct()
         new = candidates.join(pairs, ["member_id", "manager_id"], "left_anti").checkpoint()
         if new.isEmpty():
             break
         pairs = pairs.unionByName(new).checkpoint()
         frontier = new
-        rounds += 1
     return pairs

@@ -22,20 +22,6 @@ from pyspark.sql import functions as F
 # Largest lookup table (rows after projection) shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 200_000
 
-# Verdicts already proven in this process, keyed by the checked plan, its
-# input files and the bound.  New or rewritten data has new files, hence a
-# new key, so a verdict never outlives the data it was proven on.  Plans that
-# do not read files (checkpoints, in-memory rows) are always checked afresh.
-_PROVEN: dict[tuple, bool] = {}
-
-
-def _key(df: DataFrame, max_rows: int) -> tuple | None:
-    files = df.inputFiles()
-    if not files:
-        return None
-    return (df.semanticHash(), tuple(sorted(files)), max_rows)
-
-
 _BROADCAST_MARK = "__proven_small"
 
 
@@ -54,31 +40,21 @@ def is_broadcast(df: DataFrame) -> bool:
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` if it provably has at most ``max_rows`` rows, else a merge-join hint."""
-    key = _key(df, max_rows)
-    if key is None or key not in _PROVEN:
-        small = len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
-        if key is None:
-            return _decide(df, small)
-        _PROVEN[key] = small
-    return _decide(df, _PROVEN[key])
+    return bounded_broadcast_all([df], max_rows)[0]
 
 
 def bounded_broadcast_all(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
-    """``bounded_broadcast`` for several small tables with one bounded counting job."""
-    keys = [_key(df, max_rows) for df in dfs]
-    verdicts = {i: _PROVEN[k] for i, k in enumerate(keys) if k is not None and k in _PROVEN}
-    unknown = [i for i in range(len(dfs)) if i not in verdicts]
-    if unknown:
-        counts = None
-        for i in unknown:
-            part = dfs[i].select(F.lit(1).alias("x")).limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"))
-            part = part.select(F.lit(i).alias("i"), "n")
-            counts = part if counts is None else counts.unionByName(part)
-        for row in counts.collect():
-            verdicts[row["i"]] = row["n"] <= max_rows
-            if keys[row["i"]] is not None:
-                _PROVEN[keys[row["i"]]] = verdicts[row["i"]]
-    return [_decide(df, verdicts[i]) for i, df in enumerate(dfs)]
+    """``bounded_broadcast`` for several small tables with one bounded counting job.
+
+    The tables are counted anew for each plan, so a table that has grown since
+    is never broadcast on an old verdict.  Only the counts reach the driver.
+    """
+    counts = None
+    for i, df in enumerate(dfs):
+        part = df.select(F.lit(1).alias("x")).limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        counts = part if counts is None else counts.unionByName(part)
+    small = {row["i"]: row["n"] <= max_rows for row in counts.collect()} if counts is not None else {}
+    return [_decide(df, small[i]) for i, df in enumerate(dfs)]
 
 
 def attach_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

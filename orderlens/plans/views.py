@@ -46,7 +46,7 @@ PRODUCT_VIEW_COLUMNS = [
 ]
 
 
-# The customer lookup as the view uses it: (source column, view column).
+# The lookups as the order-line view uses them: (source column, view column).
 CUSTOMER_ROLE_NAMES = (
     ("customer_id", "customer_id"),
     ("company_name", "customer_company"),
@@ -55,10 +55,28 @@ CUSTOMER_ROLE_NAMES = (
     ("city", "customer_city"),
     ("country", "customer_country"),
 )
+EMPLOYEE_ROLE_NAMES = (
+    ("employee_id", "employee_id"),
+    ("last_name", "employee_last_name"),
+    ("first_name", "employee_name"),
+    ("title", "employee_title"),
+    ("hire_date", "hire_date"),
+    ("city", "employee_city"),
+)
+SHIPPER_ROLE_NAMES = (("shipper_id", "ship_via"), ("company_name", "shipping_company"))
+CATEGORY_ROLE_NAMES = (
+    ("category_id", "category_id"),
+    ("category_name", "category_name"),
+    ("description", "category_description"),
+)
+
+
+def role_columns(names: tuple[tuple[str, str], ...]) -> list:
+    return [F.col(src).alias(dst) for src, dst in names]
 
 
 def customer_role_columns() -> list:
-    return [F.col(src).alias(dst) for src, dst in CUSTOMER_ROLE_NAMES]
+    return role_columns(CUSTOMER_ROLE_NAMES)
 
 
 def enriched_orders(tables: SourceTables, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -67,17 +85,8 @@ def enriched_orders(tables: SourceTables, broadcast_rows: int = DEFAULT_BROADCAS
         "order_id", "order_date", "shipped_date", "customer_id", "employee_id", "ship_via"
     )
     customers = tables.customers.select(*customer_role_columns())
-    employees = tables.employees.select(
-        "employee_id",
-        F.col("last_name").alias("employee_last_name"),
-        F.col("first_name").alias("employee_name"),
-        F.col("title").alias("employee_title"),
-        "hire_date",
-        F.col("city").alias("employee_city"),
-    )
-    shippers = tables.shippers.select(
-        F.col("shipper_id").alias("ship_via"), F.col("company_name").alias("shipping_company")
-    )
+    employees = tables.employees.select(*role_columns(EMPLOYEE_ROLE_NAMES))
+    shippers = tables.shippers.select(*role_columns(SHIPPER_ROLE_NAMES))
     employees, shippers = bounded_broadcast_all([employees, shippers], broadcast_rows)
     customers = bounded_broadcast(customers, broadcast_rows)
     if is_broadcast(customers):
@@ -185,65 +194,59 @@ def product_supplier_view(tables: SourceTables, broadcast_rows: int = DEFAULT_BR
     )
 
 
-# The same views as Spark SQL text, for publishing in a database over migrated
-# tables.  ``{db}`` is the database holding the tables.
-ORDER_DETAILS_VIEW_SPARK_SQL = """
-SELECT d.order_id, d.product_id, d.unit_price, d.quantity, d.discount,
-       h.order_date, h.shipped_date, h.customer_id, h.employee_id, h.ship_via,
-       c.company_name AS customer_company, c.contact_name AS customer_contact,
-       c.contact_title AS customer_title, c.city AS customer_city, c.country AS customer_country,
-       e.last_name AS employee_last_name, e.first_name AS employee_name,
-       e.title AS employee_title, e.hire_date, e.city AS employee_city,
-       s.company_name AS shipping_company, p.product_name, p.category_id, g.category_name,
-       d.unit_price * d.quantity AS gross_revenue,
-       d.unit_price * d.quantity * d.discount AS discount_amount,
-       d.unit_price * d.quantity - d.unit_price * d.quantity * d.discount AS net_revenue,
-       datediff(h.shipped_date, h.order_date) AS days_to_ship
-FROM {db}.order_details d
-JOIN {db}.order_headers h ON d.order_id = h.order_id
-LEFT JOIN {db}.customers c ON h.customer_id = c.customer_id
-LEFT JOIN {db}.employees e ON h.employee_id = e.employee_id
-LEFT JOIN {db}.shippers s ON h.ship_via = s.shipper_id
-LEFT JOIN {db}.products p ON d.product_id = p.product_id
-LEFT JOIN {db}.categories g ON p.category_id = g.category_id
-"""
+def _lookup(table: str, key: str, names: tuple[tuple[str, str], ...]) -> str:
+    columns = ", ".join(src if src == dst else f"{src} AS {dst}" for src, dst in names)
+    return f"LEFT JOIN (SELECT {columns} FROM {table}) USING ({key})"
 
-PRODUCT_VIEW_SPARK_SQL = """
-SELECT p.product_id, p.product_name, p.supplier_id, p.category_id, p.unit_price,
-       p.units_in_stock, p.units_on_order, g.category_name, g.description AS category_description
-FROM {db}.products p
-LEFT JOIN {db}.categories g ON p.category_id = g.category_id
-"""
 
-# Reference SQL (DuckDB dialect) of the two views over the raw tables, used to
-# check the DataFrame plans.
-ORDER_DETAILS_VIEW_SQL = """
-SELECT d.order_id, d.product_id, d.unit_price, d.quantity, d.discount,
-       h.order_date, h.shipped_date, h.customer_id, h.employee_id, h.ship_via,
-       c.company_name AS customer_company, c.contact_name AS customer_contact,
-       c.contact_title AS customer_title, c.city AS customer_city, c.country AS customer_country,
-       e.last_name AS employee_last_name, e.first_name AS employee_name,
-       e.title AS employee_title, e.hire_date, e.city AS employee_city,
-       s.company_name AS shipping_company, p.product_name, p.category_id, g.category_name,
-       CAST(d.unit_price * d.quantity AS DECIMAL(23,2)) AS gross_revenue,
-       CAST(d.unit_price * d.quantity * d.discount AS DECIMAL(29,6)) AS discount_amount,
-       CAST(d.unit_price * d.quantity - d.unit_price * d.quantity * d.discount AS DECIMAL(30,6)) AS net_revenue,
-       CAST(date_diff('day', h.order_date, h.shipped_date) AS INTEGER) AS days_to_ship
-FROM order_details d
-JOIN order_headers h ON d.order_id = h.order_id
-LEFT JOIN customers c ON h.customer_id = c.customer_id
-LEFT JOIN employees e ON h.employee_id = e.employee_id
-LEFT JOIN shippers s ON h.ship_via = s.shipper_id
-LEFT JOIN products p ON d.product_id = p.product_id
-LEFT JOIN categories g ON p.category_id = g.category_id
-"""
+def order_details_sql(table_prefix: str = "", exact_types: bool = False) -> str:
+    """The order-line view as SQL over tables named ``<table_prefix><table>``.
 
-PRODUCT_VIEW_SQL = """
-SELECT p.product_id, p.product_name, p.supplier_id, p.category_id, p.unit_price,
-       p.units_in_stock, p.units_on_order, g.category_name, g.description AS category_description
-FROM products p
-LEFT JOIN categories g ON p.category_id = g.category_id
-"""
+    Built from the same lookups and columns as the DataFrame plan.  With
+    ``exact_types`` the measures are cast to the types that Spark derives,
+    for engines with other rules for decimals.
+    """
+    gross = "unit_price * quantity"
+    measures = {
+        "gross_revenue": (gross, "DECIMAL(23,2)"),
+        "discount_amount": (f"{gross} * discount", "DECIMAL(29,6)"),
+        "net_revenue": (f"{gross} - {gross} * discount", "DECIMAL(30,6)"),
+        "days_to_ship": ("date_diff(DAY, order_date, shipped_date)", "INTEGER"),
+    }
+    if exact_types:
+        measures["days_to_ship"] = ("date_diff('day', order_date, shipped_date)", "INTEGER")
+    columns = [
+        f"CAST({measures[c][0]} AS {measures[c][1]}) AS {c}" if c in measures and (exact_types or c == "days_to_ship")
+        else f"{measures[c][0]} AS {c}" if c in measures
+        else c
+        for c in ORDER_LINE_COLUMNS
+    ]
+    headers = "order_id, order_date, shipped_date, customer_id, employee_id, ship_via"
+    lines = "order_id, product_id, unit_price, quantity, discount"
+    product = (("product_id", "product_id"), ("product_name", "product_name"), ("category_id", "category_id"))
+    parts = [
+        f"SELECT {', '.join(columns)}",
+        f"FROM (SELECT {lines} FROM {table_prefix}order_details)",
+        f"JOIN (SELECT {headers} FROM {table_prefix}order_headers) USING (order_id)",
+        _lookup(f"{table_prefix}customers", "customer_id", CUSTOMER_ROLE_NAMES),
+        _lookup(f"{table_prefix}employees", "employee_id", EMPLOYEE_ROLE_NAMES),
+        _lookup(f"{table_prefix}shippers", "ship_via", SHIPPER_ROLE_NAMES),
+        _lookup(f"{table_prefix}products", "product_id", product),
+        _lookup(f"{table_prefix}categories", "category_id", CATEGORY_ROLE_NAMES[:2]),
+    ]
+    return "\n".join(parts)
+
+
+def product_view_sql(table_prefix: str = "") -> str:
+    """The product view as SQL over tables named ``<table_prefix><table>``."""
+    categories = _lookup(f"{table_prefix}categories", "category_id", CATEGORY_ROLE_NAMES)
+    return f"SELECT {', '.join(PRODUCT_VIEW_COLUMNS)}\nFROM {table_prefix}products\n{categories}"
+
+
+# Reference SQL (DuckDB dialect) of the views over the raw tables, used to
+# check the DataFrame plans.
+ORDER_DETAILS_VIEW_SQL = order_details_sql(exact_types=True)
+PRODUCT_VIEW_SQL = product_view_sql()
 
 PRODUCT_SUPPLIER_VIEW_SQL = f"""
 SELECT v.*, s.company_name AS supplier_company, s.country AS supplier_country

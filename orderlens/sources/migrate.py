@@ -21,10 +21,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans.views import ORDER_DETAILS_VIEW_SPARK_SQL, PRODUCT_VIEW_SPARK_SQL
+from orderlens.plans.views import order_details_sql, product_view_sql
 from orderlens.session import new_run_id
 from orderlens.sources.readers import SourceTables, conform, read_catalog_tables
 from orderlens.sources.schemas import MANIFEST, SPECS, TableSpec
@@ -58,18 +59,22 @@ def ensure_database(spark: SparkSession, target: TargetDatabase) -> None:
 def _write_table(spark: SparkSession, df: DataFrame, spec: TableSpec, target: TargetDatabase) -> None:
     """Write a fresh copy of the table and point the catalog entry at it.
 
-    Every load writes into a new folder ``<table>/load-<id>``; the catalog
-    table is then replaced by one over that folder (dropping an external
-    table keeps its files), so a reader sees either the old or the new copy
-    and no earlier file is ever deleted.
+    Every load writes into a new folder ``<table>/load-<id>`` under a staging
+    name.  Only a complete copy takes the table's name, so a load that fails
+    leaves the earlier rows readable.  Dropping an external table keeps its
+    files, so no earlier file is ever deleted.
     """
-    path = f"{target.path(spec.name)}/load-{new_run_id()}"
+    run = new_run_id()
+    path = f"{target.path(spec.name)}/load-{run}"
+    staging = target.table(f"{spec.name}_load_{run}")
     if spec.name in BUCKETED_TABLES:
         n = target.buckets(spark)
         writer = df.repartition(n, "order_id").write.bucketBy(n, "order_id").sortBy("order_id")
     else:
         writer = df.write
-    writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(target.table(spec.name))
+    writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(staging)
+    spark.sql(f"DROP TABLE IF EXISTS {target.table(spec.name)}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {target.table(spec.name)}")
 
 
 def typed_table_load(spark: SparkSession, source: DataFrame, spec: TableSpec, target: TargetDatabase) -> tuple[int, int]:
@@ -90,8 +95,8 @@ def typed_table_load(spark: SparkSession, source: DataFrame, spec: TableSpec, ta
 def publish_views(spark: SparkSession, target: TargetDatabase) -> None:
     """Create or replace ``order_details_view`` and ``product_view`` over the targets."""
     db = f"`{target.name}`"
-    spark.sql(f"CREATE OR REPLACE VIEW {db}.order_details_view AS {ORDER_DETAILS_VIEW_SPARK_SQL.format(db=db)}")
-    spark.sql(f"CREATE OR REPLACE VIEW {db}.product_view AS {PRODUCT_VIEW_SPARK_SQL.format(db=db)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.order_details_view AS {order_details_sql(f'{db}.')}")
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.product_view AS {product_view_sql(f'{db}.')}")
 
 
 def audit_frame(spark: SparkSession, audit: list[tuple[str, int, int, str]]) -> DataFrame:
@@ -133,6 +138,27 @@ def read_targets(spark: SparkSession, target: TargetDatabase) -> dict[str, DataF
     return out
 
 
+def published_lines(spark: SparkSession, target: TargetDatabase) -> DataFrame:
+    """The published order-line view as its users read it; empty if it or a table under it is missing."""
+    name = target.table("order_details_view")
+    try:
+        lines = spark.table(name)
+        lines.schema  # resolves the tables under the view
+        return lines
+    except AnalysisException:
+        return spark.createDataFrame(
+            [], "order_id long, quantity int, gross_revenue decimal(23,2), discount_amount decimal(29,6), net_revenue decimal(30,6)"
+        )
+
+
+def store_verdict(spark: SparkSession, verdict: DataFrame, target: TargetDatabase) -> None:
+    """Keep the latest verdict of a migration check as table ``migration_verdict``."""
+    path = f"{target.path('migration_verdict')}/check-{new_run_id()}"
+    verdict.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {target.table('migration_verdict')}")
+    spark.sql(f"CREATE TABLE {target.table('migration_verdict')} USING parquet LOCATION '{path}'")
+
+
 def target_tables(spark: SparkSession, target: TargetDatabase) -> SourceTables:
     """The migrated tables as typed frames (for views and reports over the target)."""
     return read_catalog_tables(spark, target.name)

@@ -141,39 +141,48 @@ class JdbcSource:
         return f"{self.schema_prefix}.{name}" if self.schema_prefix else name
 
 
+def jdbc_options(source: JdbcSource, **wanted: object) -> dict[str, str]:
+    """The options of one read: the connection's, and either ``query`` or ``dbtable``."""
+    if ("query" in wanted) == ("dbtable" in wanted):
+        raise ValueError("a read names either a query or a table")
+    options = {"url": source.url, "fetchsize": source.fetch_size, **source.properties, **wanted}
+    return {name: str(value) for name, value in options.items()}
+
+
+def letter_slices(column: str, count: int) -> list[str]:
+    """Predicates that split a text key by first letter; together they hold for every row once."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    cuts = sorted({letters[i * len(letters) // count] for i in range(1, min(count, len(letters)))})
+    if not cuts:
+        return [f"{column} IS NULL OR {column} IS NOT NULL"]
+    inner = [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in zip(cuts, cuts[1:])]
+    return [f"{column} IS NULL OR {column} < '{cuts[0]}'", *inner, f"{column} >= '{cuts[-1]}'"]
+
+
 def read_jdbc_table(spark: SparkSession, source: JdbcSource, spec: TableSpec) -> DataFrame:
-    """Read one table from a database in parallel key-range slices.
+    """Read one table from a database in parallel slices of its key.
 
-    Only the declared columns are selected.  The key bounds come from an
-    aggregate pushed to the database; each slice is then one range query.
+    Only the declared columns are selected.  The bounds of a numeric key come
+    from an aggregate pushed to the database; customers, whose key is text,
+    are sliced by first letter.  Each slice is one query.
     """
-    reader = spark.read.format("jdbc").option("url", source.url).option("fetchsize", source.fetch_size)
-    for key, value in source.properties.items():
-        reader = reader.option(key, value)
-    column_list = ", ".join(spec.columns)
+
+    def load(**wanted: object) -> DataFrame:
+        return spark.read.format("jdbc").options(**jdbc_options(source, **wanted)).load()
+
     table = source.table_ref(spec.name)
-    if spec.partition_column and source.num_partitions > 1:
-        bounds = (
-            reader.option(
-                "query",
-                f"SELECT MIN({spec.partition_column}) AS lo, MAX({spec.partition_column}) AS hi FROM {table}",
-            )
-            .load()
-            .first()
-        )
-        lo, hi = (bounds[0], bounds[1]) if bounds is not None else (None, None)
-        if lo is not None and hi is not None and hi > lo:
-            df = (
-                reader.option("dbtable", f"(SELECT {column_list} FROM {table}) src")
-                .option("partitionColumn", spec.partition_column)
-                .option("lowerBound", int(lo))
-                .option("upperBound", int(hi) + 1)
-                .option("numPartitions", source.num_partitions)
-                .load()
-            )
-            return conform(normalize_columns(df), spec)
-    df = reader.option("dbtable", f"(SELECT {column_list} FROM {table}) src").load()
-    return conform(normalize_columns(df), spec)
+    rows = f"(SELECT {', '.join(spec.columns)} FROM {table}) src"
+    key = spec.partition_column
+    if spec.name == "customers" and source.num_partitions > 1:
+        properties = {"fetchsize": str(source.fetch_size), **source.properties}
+        df = spark.read.jdbc(source.url, rows, predicates=letter_slices("customer_id", source.num_partitions), properties=properties)
+        return conform(normalize_columns(df), spec)
+    if key and source.num_partitions > 1:
+        bounds = load(query=f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}").first()
+        if bounds is not None and bounds[0] is not None and bounds[1] > bounds[0]:
+            slices = {"partitionColumn": key, "lowerBound": int(bounds[0]), "upperBound": int(bounds[1]) + 1}
+            return conform(normalize_columns(load(dbtable=rows, numPartitions=source.num_partitions, **slices)), spec)
+    return conform(normalize_columns(load(dbtable=rows)), spec)
 
 
 def read_jdbc_tables(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.functions.labels import compact_label_text
+from orderlens.functions.labels import compact_label
 from orderlens.plans import filters, pages, reports, views
 from orderlens.sources import migrate, snapshots
 from orderlens.sources.readers import read_parquet_tables
@@ -19,6 +19,11 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def label_of(spark, value) -> str:
+    """The label of one number; its rule is tested by itself."""
+    return spark.range(1).select(compact_label(F.lit(float(value)))).first()[0]
+
+
 def fresh_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
@@ -29,13 +34,13 @@ def test_kpi_labels(spark, odd_dir):
     assert got["orders"] == (float(kpis.orders), f"{kpis.orders:,}")
     assert got["avg_days_to_ship"][1] == f"{kpis.avg_days_to_ship:.2f}"
     for m in ("gross_revenue", "discount_amount", "net_revenue", "quantity"):
-        assert got[m] == (float(kpis[m]), compact_label_text(float(kpis[m])))
+        assert got[m] == (float(kpis[m]), label_of(spark, kpis[m]))
 
 
 def test_compact_number_labels(spark, odd_dir):
     perf = {r.category_name: r.net_revenue for r in jobs.category_performance(spark, odd_dir).collect()}
     got = {r.category_name: (r.net_revenue, r.label) for r in jobs.compact_number_labels(spark, odd_dir).collect()}
-    assert got == {k: (v, compact_label_text(float(v))) for k, v in perf.items()}
+    assert got == {k: (v, label_of(spark, v)) for k, v in perf.items()}
 
 
 def test_approx_distinct_within_bound(spark, odd_dir):
@@ -255,3 +260,25 @@ def test_results_do_not_depend_on_partition_count(spark, sf_small, partitions):
         assert _rows(jobs.filter_options(spark, sf_small)) == _rows(jobs.filter_options(spark, sf_small))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_lost_target_table_is_reported(spark, sf_small):
+    jobs.migrate_tables(spark, sf_small)
+    assert {r.status for r in jobs.reconcile_row_counts(spark, sf_small).collect()} == {"OK"}
+    target = jobs.target_database(spark, sf_small)
+    spark.sql(f"DROP TABLE {target.table('shippers')}")
+    found = {r.table_name: (r.target_rows, r.status) for r in jobs.reconcile_row_counts(spark, sf_small).collect()}
+    assert found["shippers"] == (0, "MISMATCH")
+    jobs.verify_migration(spark, sf_small).collect()
+    verdict = spark.table(target.table("migration_verdict")).first()
+    assert (verdict.counts_match, verdict.metrics_match) == (False, False)
+    jobs.migrate_tables(spark, sf_small)
+
+
+def test_stream_state_outlives_the_checkpoint_folder(spark, sf_small):
+    """A later session has another checkpoint folder and must go on where the stream stopped."""
+    before = spark.sparkContext.getCheckpointDir()
+    first = jobs._stream_locations(spark, sf_small, "kept_lines")
+    spark.sparkContext.setCheckpointDir(fresh_dir())
+    assert jobs._stream_locations(spark, sf_small, "kept_lines") == first
+    spark.sparkContext.setCheckpointDir(before)
