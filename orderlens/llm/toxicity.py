@@ -27,6 +27,8 @@ WORD_SIZE, LETTER_SIZE, STATE = 3, 2, 8
 ENDS = 6
 KNOWN_WORDS, LETTER_BUCKETS = 8192, 8192
 EPOCHS, BATCH, RATE = 10, 128, 0.02
+#: Inputs that keep what counting found; trained, they would learn the words of few texts by heart.
+FIXED = ("letters",)
 #: Few labelled rows are read more often, for at least so many steps.
 LEAST_STEPS = 400
 #: Windows scored at a time, and words whose inputs a task remembers.
@@ -50,9 +52,9 @@ def _letters(word: bytes) -> tuple[int, int]:
 
 
 def _log_odds(clean: Counter, toxic: Counter, ratio: float) -> dict:
-    """Half the log-odds of toxic texts for everything that three texts or more have."""
+    """Log-odds of toxic texts for everything that three texts or more have, drawn to 0 where few have it."""
     return {
-        key: float(np.log((toxic[key] * ratio + 1) / (clean[key] + 1)) / 2)
+        key: float(np.log((toxic[key] + 2) / (clean[key] / ratio + 2)))
         for key in clean.keys() | toxic.keys()
         if clean[key] + toxic[key] >= 3
     }
@@ -158,6 +160,8 @@ class Network:
                 part = order[start : start + BATCH]
                 step += 1
                 for name, g in self.gradients(ids[part], labels[part]).items():
+                    if name in FIXED:
+                        continue
                     moved[name] = 0.9 * moved.get(name, 0) + 0.1 * g
                     spread[name] = 0.99 * spread.get(name, 0) + 0.01 * g * g
                     change = moved[name] / (1 - 0.9**step) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-6)
