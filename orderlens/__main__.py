@@ -48,10 +48,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if bool(args.start) != bool(args.end):
+        parser.error("--start and --end belong together")
     ctx = FilterContext(
         category=args.category, product=args.product, country=args.country, employee=args.employee,
-        date_range=(args.start, args.end) if args.start and args.end else None,
+        date_range=(args.start, args.end) if args.start else None,
         city=args.city, title=args.title,
     )
     spark = build_session(app_name=f"orderlens-{args.query}")

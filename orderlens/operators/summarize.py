@@ -52,13 +52,19 @@ def append_total_row(
     return rows.unionByName(total)
 
 
+def with_empty_row(df: DataFrame) -> DataFrame:
+    """``df`` plus one row of NULLs, so that a grand total exists even for an empty input."""
+    return df.unionByName(
+        df.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    )
+
+
 def rollup_levels(
     df: DataFrame,
     outer: str,
     inner: str,
     aggs: Sequence[Column],
     level_names: tuple[str, str, str],
-    zero_row: Sequence[Column],
 ) -> DataFrame:
     """Aggregates at (outer, inner), outer and grand level in one pass.
 
@@ -66,34 +72,16 @@ def rollup_levels(
     aggregates from the lines (distinct counts are true at every level, not
     sums of lower rows).  The inner level drops rows whose ``inner`` is NULL;
     the outer level still includes those lines.  The grand row is always
-    present: on empty input ``zero_row`` supplies it.
+    present: the input gets one row of NULLs, which ``aggs`` must not count.
 
     ``level_names`` names the (inner, outer, grand) levels.
     """
     inner_level, outer_level, grand_level = level_names
     rolled = (
-        df.where(F.col(outer).isNotNull())
+        with_empty_row(df.where(F.col(outer).isNotNull()))
         .rollup(outer, inner)
         .agg(*aggs, F.grouping_id().alias("_gid"))
     )
-    measure_cols = [c for c in rolled.columns if c not in (outer, inner, "_gid")]
-    lower = rolled.where(
-        ((F.col("_gid") == 0) & F.col(inner).isNotNull()) | (F.col("_gid") == 1)
-    ).select(
-        F.when(F.col("_gid") == 0, F.lit(inner_level)).otherwise(F.lit(outer_level)).alias("level"),
-        F.col(outer),
-        F.when(F.col("_gid") == 0, F.col(inner)).alias(inner),
-        *measure_cols,
-    )
-    # The grand row of the rollup exists only for non-empty input; aggregating
-    # the 0-or-1 grand rows always yields exactly one row.
-    grand_rows = rolled.where(F.col("_gid") == 3)
-    grand = grand_rows.agg(
-        *[F.coalesce(F.max(c), z).alias(c) for c, z in zip(measure_cols, zero_row)]
-    ).select(
-        F.lit(grand_level).alias("level"),
-        F.lit(None).cast(df.schema[outer].dataType).alias(outer),
-        F.lit(None).cast(df.schema[inner].dataType).alias(inner),
-        *measure_cols,
-    )
-    return lower.unionByName(grand)
+    of_outer = F.col(outer).isNotNull() & ((F.col("_gid") == 1) | (F.col("_gid") == 0) & F.col(inner).isNotNull())
+    names = F.when(F.col("_gid") == 0, inner_level).when(F.col("_gid") == 1, outer_level).otherwise(grand_level)
+    return rolled.where(of_outer | (F.col("_gid") == 3)).withColumn("level", names).drop("_gid")

@@ -5,11 +5,10 @@ measures, breakdowns, rankings...).  Each section is written as its own
 Parquet table; the page is also returned in long form, one row per value:
 ``(section, label, measure, value)``.
 
-All sections of a page read the same kept lines, which are projected to the
-columns the pages use and persisted on executor disks for the length of the
-write (no executor memory is held, and a lost block is recomputed from its
-lineage), so the joins behind the order-line view run once per page rather
-than once per section.
+All sections of a page read the same kept lines.  These are projected to the
+columns the pages use and written once, as a table beside the sections, so the
+joins behind the order-line view run once per page, each section reads only
+its own columns, and a lost executor costs no repeated join.
 Every write goes into a new version folder that becomes visible only when its
 commit marker is written (see :mod:`orderlens.sources.snapshots`).
 """
@@ -160,6 +159,13 @@ def write_tables(tables: dict[str, DataFrame], version: snapshots.Version, write
         return {name: future.result() for name, future in futures.items()}
 
 
+def stored_lines(spark: SparkSession, lines: DataFrame, version: snapshots.Version) -> DataFrame:
+    """The page columns of ``lines``, written to ``version`` and read back."""
+    path = version.table_path("page_lines")
+    lines.select(*PAGE_COLUMNS).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_sections(
     spark: SparkSession,
     version: snapshots.Version,
@@ -168,14 +174,11 @@ def write_sections(
     products: DataFrame | None,
 ) -> dict[str, int]:
     """Write each section's table into ``version``; return rows written per table."""
-    kept = lines.select(*PAGE_COLUMNS).persist(StorageLevel.DISK_ONLY)
-    page = PageInput(kept, products)
+    page = PageInput(stored_lines(spark, lines, version), products)
     try:
-        kept.count()
         return write_tables({s.name: s.build(page) for s in sections}, version)
     finally:
         page.release()
-        kept.unpersist()
 
 
 def read_page_long(spark: SparkSession, version: snapshots.Version, sections: tuple[Section, ...]) -> DataFrame:
@@ -214,24 +217,22 @@ def report_refresh(
     """Write filter choices, date bounds and all three pages for one context.
 
     Filter choices and bounds come from the unfiltered view.  The view is
-    projected to the columns the pages read and persisted on executor disks
-    once; choices, bounds and every section are derived from that copy.  The
+    projected to the columns the pages read and stored once; choices, bounds
+    and every section are derived from that copy.  The
     whole set of tables becomes visible at once, when the version's commit
     marker is written; a stopped run leaves an uncommitted version that
     readers skip.  Returns one row per written table with its row count.
     """
     version = snapshots.new_version(output_root)
-    base = view.select(*PAGE_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    base = stored_lines(spark, view, version)
     page = PageInput(filters.apply_filters(base, ctx), products)
     try:
-        base.count()
         tables = {"filter_options": filters.filter_options(base), "date_bounds": filters.date_bounds_of_view(base)}
         for sections in PAGES.values():
             tables.update({s.name: s.build(page) for s in sections})
         counts = write_tables(tables, version)
     finally:
         page.release()
-        base.unpersist()
     snapshots.commit(spark, version, list(counts))
     rows = [F.struct(F.lit(n).alias("table_name"), F.lit(c).cast("long").alias("row_count")) for n, c in sorted(counts.items())]
     return spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")

@@ -20,7 +20,6 @@ from orderlens.functions.labels import compact_label, thousands_label, two_decim
 from orderlens.functions.measures import (
     AMOUNT_SUM,
     FIVE_MEASURE_NAMES,
-    GROSS_SUM,
     discount_measure,
     five_measures,
     gross_measure,
@@ -43,20 +42,17 @@ from orderlens.operators.summarize import append_total_row, rollup_levels, summa
 # ---------------------------------------------------------------- headline
 
 
+def headline_measures() -> list[Column]:
+    """The five measures and mean days to ship, which is 0.0 when no line is shipped."""
+    return [*five_measures(), F.coalesce(F.avg("days_to_ship"), F.lit(0.0)).alias("avg_days_to_ship")]
+
+
 def overview_kpis(lines: DataFrame) -> DataFrame:
     """Exactly one row: orders, quantity, gross, discount, net and mean days to ship.
 
-    Mean days to ship is weighted per line (not per order) over shipped lines
-    and is 0.0 when no kept line is shipped.
+    Mean days to ship is weighted per line (not per order) over shipped lines.
     """
-    return lines.agg(
-        orders_measure(),
-        quantity_measure(),
-        gross_measure(),
-        discount_measure(),
-        net_measure(),
-        F.coalesce(F.avg("days_to_ship"), F.lit(0.0)).alias("avg_days_to_ship"),
-    )
+    return lines.agg(*headline_measures())
 
 
 OVERVIEW_KPIS_SQL = """
@@ -343,8 +339,7 @@ def inventory_rollup(products: DataFrame) -> DataFrame:
         F.coalesce(F.sum("units_in_stock"), F.lit(0)).cast("bigint").alias("units_in_stock"),
         F.coalesce(F.sum("units_on_order"), F.lit(0)).cast("bigint").alias("units_on_order"),
     ]
-    zero = [F.lit(0).cast("bigint"), F.lit(0).cast("bigint")]
-    return rollup_levels(products, "category_name", "product_name", aggs, ("product", "category", "grand"), zero).select(
+    return rollup_levels(products, "category_name", "product_name", aggs, ("product", "category", "grand")).select(
         "level", "category_name", "product_name", "units_in_stock", "units_on_order"
     )
 
@@ -432,10 +427,11 @@ WHERE rn <= 10
 def product_rank_in_category(lines: DataFrame) -> DataFrame:
     """Rank of each product name by net revenue within its category, with its share."""
     per = summarize(lines, ["category_name", "product_name"], [net_measure()])
-    totals = bounded_broadcast(per.groupBy("category_name").agg(F.sum("net_revenue").alias("_category_net")))
     ranked = distributed_positions(
         per, [F.col("net_revenue").desc(), F.col("product_name").asc()], "rank", group=["category_name"]
     )
+    # Totals come from the ranked rows, which are checkpointed: the order lines are joined once.
+    totals = bounded_broadcast(ranked.groupBy("category_name").agg(F.sum("net_revenue").alias("_category_net")))
     return ranked.join(totals, "category_name").select(
         "category_name",
         "product_name",
@@ -464,10 +460,10 @@ FROM p
 def pareto_products(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The top-earning product names that together first reach ``threshold`` of net revenue."""
     per = summarize(lines, "product_name", [net_measure()])
-    total = per.agg(F.sum("net_revenue").alias("_total"))
     running = distributed_running_sum(
         per, [F.col("net_revenue").desc(), F.col("product_name").asc()], "net_revenue", "_cum"
     )
+    total = running.agg(F.sum("net_revenue").alias("_total"))
     with_total = attach_single_row(running, total)
     share_before = (F.col("_cum") - F.col("net_revenue")).cast("double") / F.col("_total").cast("double")
     return with_total.where((F.col("_total") > 0) & (share_before < F.lit(threshold))).select(
@@ -544,27 +540,17 @@ def compact_number_labels(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- rollups
 
 
-def _five_zero() -> list[Column]:
-    return [
-        F.lit(0).cast("bigint"),
-        F.lit(0).cast("bigint"),
-        F.lit(0).cast(GROSS_SUM),
-        F.lit(0).cast(AMOUNT_SUM),
-        F.lit(0).cast(AMOUNT_SUM),
-    ]
-
-
 def category_product_rollup(lines: DataFrame) -> DataFrame:
     """Five measures at product, category and grand level; distinct orders true at each."""
     return rollup_levels(
-        lines, "category_name", "product_name", five_measures(), ("product", "category", "grand"), _five_zero()
+        lines, "category_name", "product_name", five_measures(), ("product", "category", "grand")
     ).select("level", "category_name", "product_name", *FIVE_MEASURE_NAMES)
 
 
 def title_employee_rollup(lines: DataFrame) -> DataFrame:
     """Five measures at employee-name, job-title and grand level."""
     return rollup_levels(
-        lines, "employee_title", "employee_name", five_measures(), ("employee", "title", "grand"), _five_zero()
+        lines, "employee_title", "employee_name", five_measures(), ("employee", "title", "grand")
     ).select("level", "employee_title", "employee_name", *FIVE_MEASURE_NAMES)
 
 
@@ -641,15 +627,16 @@ FROM (SELECT strftime(order_date, '%Y-%m') AS order_month, CAST(coalesce(sum(net
 
 
 def month_over_month_growth(lines: DataFrame) -> DataFrame:
-    """Net revenue per month against the calendar month just before it."""
-    monthly = _monthly_net(lines)
-    previous = monthly.select(
-        F.date_format(F.add_months(F.to_date(F.concat(F.col("order_month"), F.lit("-01"))), 1), "yyyy-MM").alias(
-            "order_month"
-        ),
-        F.col("net_revenue").alias("previous_net_revenue"),
+    """Net revenue per month against the calendar month just before it.
+
+    A month without the one before it has no previous value.  The window runs
+    over one row per month, which the calendar bounds.
+    """
+    w = Window.orderBy("order_month")
+    month_before = F.date_format(F.add_months(F.to_date(F.concat(F.col("order_month"), F.lit("-01"))), -1), "yyyy-MM")
+    joined = _monthly_net(lines).withColumn(
+        "previous_net_revenue", F.when(F.lag("order_month").over(w) == month_before, F.lag("net_revenue").over(w))
     )
-    joined = monthly.join(previous, "order_month", "left")
     growth = F.when(
         F.col("previous_net_revenue") != 0,
         (F.col("net_revenue") - F.col("previous_net_revenue")).cast("double") / F.col("previous_net_revenue").cast("double"),

@@ -19,7 +19,7 @@ file per bucket.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +31,8 @@ from orderlens.sources.readers import SourceTables, conform, read_catalog_tables
 from orderlens.sources.schemas import MANIFEST, SPECS, TableSpec
 
 BUCKETED_TABLES = ("order_headers", "order_details")
+BUCKET_ROWS = 8_000_000
+MOST_BUCKETS = 65_536
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class TargetDatabase:
 
     name: str
     location: str
-    order_buckets: int = 0  # 0: use the session's shuffle partition count
+    order_buckets: int = 0  # 0: chosen from the number of rows
 
     def table(self, table_name: str) -> str:
         return f"`{self.name}`.`{table_name}`"
@@ -47,8 +49,16 @@ class TargetDatabase:
     def path(self, table_name: str) -> str:
         return f"{self.location.rstrip('/')}/{table_name}"
 
-    def buckets(self, spark: SparkSession) -> int:
-        return self.order_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    def buckets(self, rows: DataFrame) -> int:
+        return self.order_buckets or buckets_for(rows.count())
+
+
+def buckets_for(rows: int) -> int:
+    """Buckets for a table of ``rows`` rows: a power of two from 8 on, with at most ``BUCKET_ROWS`` rows each.
+
+    It ends at ``MOST_BUCKETS``, as Spark allows no more than 100,000 buckets.
+    """
+    return min(MOST_BUCKETS, max(8, 1 << max(0, (rows - 1) // BUCKET_ROWS).bit_length()))
 
 
 def ensure_database(spark: SparkSession, target: TargetDatabase) -> None:
@@ -56,7 +66,7 @@ def ensure_database(spark: SparkSession, target: TargetDatabase) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target.name}` LOCATION '{target.location}'")
 
 
-def _write_table(spark: SparkSession, df: DataFrame, spec: TableSpec, target: TargetDatabase) -> None:
+def _write_table(spark: SparkSession, df: DataFrame, spec: TableSpec, target: TargetDatabase, buckets: int) -> None:
     """Write a fresh copy of the table and point the catalog entry at it.
 
     Every load writes into a new folder ``<table>/load-<id>`` under a staging
@@ -67,9 +77,8 @@ def _write_table(spark: SparkSession, df: DataFrame, spec: TableSpec, target: Ta
     run = new_run_id()
     path = f"{target.path(spec.name)}/load-{run}"
     staging = target.table(f"{spec.name}_load_{run}")
-    if spec.name in BUCKETED_TABLES:
-        n = target.buckets(spark)
-        writer = df.repartition(n, "order_id").write.bucketBy(n, "order_id").sortBy("order_id")
+    if buckets:
+        writer = df.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
     else:
         writer = df.write
     writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(staging)
@@ -86,7 +95,7 @@ def typed_table_load(spark: SparkSession, source: DataFrame, spec: TableSpec, ta
     ensure_database(spark, target)
     observation = Observation(f"load_{spec.name}")
     typed = conform(source, spec).observe(observation, F.count(F.lit(1)).alias("rows"))
-    _write_table(spark, typed, spec, target)
+    _write_table(spark, typed, spec, target, target.buckets(source) if spec.name in BUCKETED_TABLES else 0)
     rows_read = int(observation.get.get("rows", 0))
     rows_written = spark.table(target.table(spec.name)).count()
     return rows_read, rows_written
@@ -119,6 +128,7 @@ def migrate_tables(
     else ``MISMATCH``.  Only these eight counts reach the driver.
     """
     ensure_database(spark, target)
+    target = replace(target, order_buckets=target.buckets(sources["order_details"]))  # the same for both order tables
     with ThreadPoolExecutor(max_workers=max(1, writers)) as pool:
         futures = [(spec, pool.submit(typed_table_load, spark, sources[spec.name], spec, target)) for spec in MANIFEST]
         audit = []

@@ -53,10 +53,10 @@ def new_version(root: str) -> Version:
 
 
 def commit(spark: SparkSession, version: Version, tables: list[str]) -> None:
-    """Mark ``version`` complete; from now on readers resolve to it."""
+    """Mark ``version`` complete; from now on readers resolve to it and count its age."""
     marker = spark.range(1).select(
         F.lit(version.name).alias("version"),
-        F.lit(version.created_ms).cast("long").alias("created_ms"),
+        F.lit(int(time.time() * 1000)).cast("long").alias("created_ms"),
         F.array(*[F.lit(t) for t in tables]).cast("array<string>").alias("tables"),
     )
     marker.write.mode("errorifexists").json(f"{version.path}/{MARKER}")
