@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import month_label
-from orderlens.plans import filters, pages, quality, reconcile, reports, views
+from orderlens.plans import filters, pages, planning, quality, reconcile, reports, views
 from orderlens.plans.filters import FilterContext
 from orderlens.session import work_dir
-from orderlens.sources import migrate, snapshots
+from orderlens.sources import migrate, slices, snapshots
 from orderlens.streaming import lines as stream_lines
 from orderlens.sources.readers import SourceTables, read_parquet_tables
-from orderlens.sources.schemas import SPECS
+from orderlens.sources.schemas import ORDER_ENTRIES, SPECS, TABLE_NAMES
 
 
 def source_tables(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -489,6 +489,52 @@ def ship_days_by_country(spark: SparkSession, source_dir: str, ctx: FilterContex
     return reports.ship_days_by_country(kept_lines(spark, source_dir, ctx))
 
 
+# ---------------------------------------------------------------- planning
+
+
+def stock_cover(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """Days that each product's stock lasts at its recent rate of sale, and whether to reorder it."""
+    return planning.stock_cover(source_tables(spark, source_dir), days)
+
+
+def product_companions(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """The k products most often bought in the same order as each product."""
+    return planning.product_companions(source_tables(spark, source_dir), k)
+
+
+def customer_retention(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return planning.customer_retention(kept_lines(spark, source_dir, ctx))
+
+
+def late_entry_report(spark: SparkSession, source_dir: str, min_days: int = 14) -> DataFrame:
+    """Orders keyed in late; also stores them and their monthly totals (``orders``, ``months``)."""
+    tables = source_tables(spark, source_dir)
+    entries = spark.read.schema(ORDER_ENTRIES).parquet(f"{source_dir.rstrip('/')}/order_entries.parquet")
+    late = planning.late_orders(tables.order_headers, entries, tables.order_details, min_days)
+    version = snapshots.new_version(output_root(spark, source_dir, "late_entry_report"))
+    late.write.parquet(version.table_path("orders"))
+    stored = spark.read.schema(late.schema).parquet(version.table_path("orders"))
+    planning.late_orders_by_month(stored).write.parquet(version.table_path("months"))
+    snapshots.commit(spark, version, ["orders", "months"])
+    return stored
+
+
+def prebuilt_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline measures for every filter combination, stored as a table for lookups."""
+    measures = planning.overview_of_all_filters(kept_lines(spark, source_dir))
+    version = snapshots.new_version(output_root(spark, source_dir, "prebuilt_overview"))
+    measures.write.parquet(version.table_path("overview"))
+    snapshots.commit(spark, version, ["overview"])
+    return spark.read.schema(measures.schema).parquet(version.table_path("overview"))
+
+
+def extract_slice_plan(spark: SparkSession, source_dir: str, n: int = 16) -> DataFrame:
+    """Key ranges of similar size for a parallel read of each source table."""
+    tables = source_tables(spark, source_dir)
+    return slices.slice_plan({name: tables[name] for name in TABLE_NAMES}, n)
+
+
 # ---------------------------------------------------------------- building blocks as queries
 #
 # Each building block of the views and reports also runs on its own over the

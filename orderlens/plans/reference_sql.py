@@ -10,7 +10,7 @@ compare them with the DataFrame plans.
 
 from __future__ import annotations
 
-from orderlens.plans import filters, quality, reconcile, reports, views
+from orderlens.plans import filters, planning, quality, reconcile, reports, views
 from orderlens.plans.filters import FilterContext
 
 # Query name -> SQL body over the raw tables and the three named results.
@@ -72,6 +72,11 @@ QUERY_SQL: dict[str, str] = {
     "customer_order_frequency": reports.CUSTOMER_ORDER_FREQUENCY_SQL,
     "revenue_by_discount_band": reports.REVENUE_BY_DISCOUNT_BAND_SQL,
     "typed_table_load": "SELECT order_id, product_id, unit_price, quantity, discount FROM order_details",
+    "stock_cover": planning.STOCK_COVER_SQL,
+    "product_companions": planning.PRODUCT_COMPANIONS_SQL,
+    "customer_retention": planning.CUSTOMER_RETENTION_SQL,
+    "late_entry_report": planning.LATE_ENTRY_REPORT_SQL,
+    "prebuilt_overview": planning.PREBUILT_OVERVIEW_SQL,
     # Building blocks of the views and reports.
     "source_table_scan": "SELECT * FROM order_details",
     "load_audit": (

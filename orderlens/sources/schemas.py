@@ -64,6 +64,9 @@ ORDER_DETAILS = _struct(
     ("discount", FRACTION),
 )
 
+# When each order was keyed into the system; kept by the entry desk, not part of the migrated tables.
+ORDER_ENTRIES = _struct(("order_id", _L), ("entered_on", _D))
+
 
 @dataclass(frozen=True)
 class TableSpec:
