@@ -752,18 +752,22 @@ def approx_ship_days_quantiles(lines: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def approx_orders_by_product(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct orders per product name (HyperLogLog++, relative error ~rsd)."""
-    return summarize(
-        lines, "product_name", [F.approx_count_distinct("order_id", rsd).cast("double").alias("orders_estimate")]
-    )
+def estimated_distinct(column: str, lg_registers: int = 12) -> Column:
+    """Estimated distinct values: 2^12 registers err by 1.6%, so 10% is six deviations.
+
+    The sketch of a group with few values stays a short list, which makes it exact and small.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_registers)).cast("double")
 
 
-def approx_distinct_customers_by_country(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_orders_by_product(lines: DataFrame) -> DataFrame:
+    """Estimated distinct orders per product name."""
+    return summarize(lines, "product_name", [estimated_distinct("order_id").alias("orders_estimate")])
+
+
+def approx_distinct_customers_by_country(lines: DataFrame) -> DataFrame:
     """Estimated distinct buying customers per customer country."""
-    return summarize(
-        lines, "customer_country", [F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate")]
-    )
+    return summarize(lines, "customer_country", [estimated_distinct("customer_id").alias("customers_estimate")])
 
 
 # ---------------------------------------------------------------- coverage

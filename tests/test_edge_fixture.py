@@ -1,11 +1,14 @@
 """Known answers on the hand-built edge tables."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlens.plans import filters, reconcile, reports, views
+from orderlens.plans import filters, pages, reconcile, reports, views
 from orderlens.plans.filters import FilterContext
+from orderlens.sources import readers
 
 from fixtures import edge_tables
 
@@ -133,3 +136,39 @@ def test_waterfall_on_empty_input_is_total_only(tables):
 def test_all_is_an_ordinary_value(tables):
     view = views.order_details_view(tables)
     assert filters.apply_filters(view, FilterContext(category="All")).count() == 0
+
+
+def test_city_and_title_filters(tables):
+    view = views.order_details_view(tables)
+    assert {r.order_id for r in filters.filter_city_title(view, "Port").collect()} == {100, 101, 103}
+    assert [r.order_id for r in filters.filter_city_title(view, "Port", "Rep").collect()] == [100] * 3
+    assert filters.filter_city_title(view, "port").count() == 0
+
+
+def test_product_choices_of_a_category(tables):
+    view = views.order_details_view(tables)
+    assert [tuple(r) for r in filters.cascading_options(view, "Drinks").orderBy("position").collect()] == [("Juice", 1), ("Tea", 2)]
+    assert filters.cascading_options(view, "Empty").count() == 0
+
+
+def test_measures_by_shipped_and_hire_month(lines):
+    shipped = {r.month: tuple(r)[1:] for r in reports.measures_by_date_role(lines, "shipped").collect()}
+    assert shipped == {"2024-02": (2, 10, 90, 7, 83), "2024-04": (1, 5, 40, 20, 20)}
+    hired = lines.withColumn("hire_date", F.when(F.col("employee_id") == 3, F.to_date(F.lit("2020-03-09"))))
+    assert [tuple(r) for r in reports.measures_by_date_role(hired, "hire").collect()] == [("2020-03", 1, 10, 50, 0, 50)]
+
+
+def test_category_page_values(spark, tables, lines, tmp_path):
+    page = pages.write_page(spark, "category_product", lines, views.product_view(tables), str(tmp_path))
+    got = {(r.section, r.label, r.measure): float(r.value) for r in page.collect()}
+    assert got["category_performance", "Drinks", "net_revenue"] == 68
+    assert got["category_performance", "Total", "net_revenue"] == 133
+    assert got["top_products", "Nuts", "orders"] == got["top_products", "Tea", "orders"] == 2
+    assert got["inventory", "Drinks", "units_in_stock"] == 15
+
+
+def test_upper_case_names_and_text_dates(spark):
+    raw = spark.createDataFrame([(1, "2024-02-29"), (2, None)], "ORDER_ID long, Order_Date string")
+    typed = readers.coerce_dates(readers.normalize_columns(raw))
+    assert typed.dtypes == [("order_id", "bigint"), ("order_date", "date")]
+    assert [r.order_date for r in typed.orderBy("order_id").collect()] == [dt.date(2024, 2, 29), None]

@@ -41,10 +41,17 @@ def test_running_total_ends_at_the_headline(spark, odd_dir):
 
 
 def test_lines_and_headers_join_by_sort_merge(spark, sf_small):
-    plan = _plan(jobs.overview_kpis(spark, sf_small))
-    assert "SortMergeJoin" in plan
-    # The order lines scan never feeds a broadcast exchange.
-    assert "BroadcastExchange" not in plan.split("order_details.parquet")[0].splitlines()[-1]
+    """Walk up from the scan of the order lines: it feeds a merge join and no broadcast."""
+    plan = _plan(jobs.overview_kpis(spark, sf_small)).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-*")) for line in plan]
+    (scan,) = (i for i, line in enumerate(plan) if "FileScan" in line and "discount#" in line)
+    above, level = [], depth[scan]
+    for i in range(scan - 1, -1, -1):
+        if depth[i] < level:
+            above.append(plan[i])
+            level = depth[i]
+    assert any("SortMergeJoin" in line for line in above)
+    assert not any("BroadcastExchange" in line for line in above)
 
 
 def test_report_queries_stay_in_the_jvm(spark, sf_small):

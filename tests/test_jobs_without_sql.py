@@ -190,13 +190,11 @@ def test_reconcile_notices_faults(spark, sf_small):
     # Drop one line, duplicate one product row and change one price on the target side.
     one = tables.order_details.limit(1)
     faulty = dict(src)
-    faulty["order_details"] = tables.order_details.subtract(one).unionAll(
-        tables.order_details.join(one, list(one.columns), "left_semi").limit(0)
-    )
+    faulty["order_details"] = tables.order_details.exceptAll(one)
     faulty["products"] = tables.products.unionAll(tables.products.where("product_id = 1"))
     counts = reconcile.reconcile_row_counts(spark, src, faulty)
     status = {r.table_name: r.status for r in counts.collect()}
-    assert status["products"] == "MISMATCH"
+    assert status["products"] == status["order_details"] == "MISMATCH" and status["shippers"] == "OK"
     ft = tables.replace(**{"products": faulty["products"]})
     metrics = reconcile.reconcile_metrics(
         reconcile.source_control_totals(tables.order_details),
@@ -254,10 +252,11 @@ def test_filter_context_pushes_predicates_to_scans(spark, sf_small):
 def test_results_do_not_depend_on_partition_count(spark, sf_small, partitions):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     base = _rows(jobs.category_product_rollup(spark, sf_small))
+    options = _rows(jobs.filter_options(spark, sf_small))
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
         assert _rows(jobs.category_product_rollup(spark, sf_small)) == base
-        assert _rows(jobs.filter_options(spark, sf_small)) == _rows(jobs.filter_options(spark, sf_small))
+        assert _rows(jobs.filter_options(spark, sf_small)) == options
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
