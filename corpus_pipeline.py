@@ -15,14 +15,17 @@ from orderlens.session import new_run_id, work_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or unlike every language."""
+    """Drop documents that are too short, too repetitive or unlike every language.
+
+    Rows that share an id stay if one of them is good.
+    """
     judged = quality_rules.judge(docs, quality_rules.language_references(docs))
     return keep_chosen(docs, judged)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return keep_chosen(docs, near_dedup.near_duplicates(docs))
+    """Keep one document of each group of near copies, and one row of those that repeat its id and text."""
+    return keep_chosen(docs, near_dedup.near_duplicates(docs)).dropDuplicates(["doc_id", "text"])
 
 
 def keep_chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:
