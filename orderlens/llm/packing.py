@@ -29,8 +29,8 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 #: Tokens that a task keeps in its queues so that every source has some at hand.
 QUEUED_TOKENS = 1 << 20
-#: Words whose ids a task remembers; then it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker process remembers, also between tasks (about 700 bytes each); then the first half stays.
+REMEMBERED_WORDS = 80_000
 #: Partitions whose remainders meet in one task.
 REMAINDERS = 64
 
