@@ -594,30 +594,32 @@ def _first_value(view: DataFrame, column: str):
     return None if row is None else row["v"]
 
 
-def _single_filter(spark: SparkSession, source_dir: str, field: str, column: str) -> DataFrame:
+def _single_filter(spark: SparkSession, source_dir: str, field: str, column: str, value: str | None) -> DataFrame:
+    """Lines with ``value``; only without one does a pass over the lines look for the first."""
     view = views.order_details_view(source_tables(spark, source_dir))
-    value = _first_value(view, column)
+    if value is None:
+        value = _first_value(view, column)
     return filters.apply_filters(view, FilterContext(**{field: value}))
 
 
-def filter_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines of one category (the first category name in byte order)."""
-    return _single_filter(spark, source_dir, "category", "category_name")
+def filter_category(spark: SparkSession, source_dir: str, category: str | None = None) -> DataFrame:
+    """Lines of one category (by default the first category name in byte order)."""
+    return _single_filter(spark, source_dir, "category", "category_name", category)
 
 
-def filter_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines of one product name (the first in byte order)."""
-    return _single_filter(spark, source_dir, "product", "product_name")
+def filter_product(spark: SparkSession, source_dir: str, product: str | None = None) -> DataFrame:
+    """Lines of one product name (by default the first in byte order)."""
+    return _single_filter(spark, source_dir, "product", "product_name", product)
 
 
-def filter_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines of one customer country (the first in byte order)."""
-    return _single_filter(spark, source_dir, "country", "customer_country")
+def filter_country(spark: SparkSession, source_dir: str, country: str | None = None) -> DataFrame:
+    """Lines of one customer country (by default the first in byte order)."""
+    return _single_filter(spark, source_dir, "country", "customer_country", country)
 
 
-def filter_employee(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines of one employee first name (the first in byte order)."""
-    return _single_filter(spark, source_dir, "employee", "employee_name")
+def filter_employee(spark: SparkSession, source_dir: str, employee: str | None = None) -> DataFrame:
+    """Lines of one employee first name (by default the first in byte order)."""
+    return _single_filter(spark, source_dir, "employee", "employee_name", employee)
 
 
 def filter_date_range(spark: SparkSession, source_dir: str) -> DataFrame:

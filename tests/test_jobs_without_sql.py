@@ -281,3 +281,20 @@ def test_stream_state_outlives_the_checkpoint_folder(spark, sf_small):
     spark.sparkContext.setCheckpointDir(fresh_dir())
     assert jobs._stream_locations(spark, sf_small, "kept_lines") == first
     spark.sparkContext.setCheckpointDir(before)
+
+
+@pytest.mark.parametrize(
+    "job, column",
+    [
+        (jobs.filter_category, "category_name"),
+        (jobs.filter_product, "product_name"),
+        (jobs.filter_country, "customer_country"),
+        (jobs.filter_employee, "employee_name"),
+    ],
+)
+def test_single_filters_take_a_value(spark, sf_small, job, column):
+    dated = jobs.order_details_view(spark, sf_small).where("order_date is not null")  # others lie in no date range
+    counts = {row[column]: row["count"] for row in dated.groupBy(column).count().collect()}
+    value = max(v for v in counts if v is not None)
+    kept = job(spark, sf_small, value).groupBy(column).count().collect()
+    assert [tuple(row) for row in kept] == [(value, counts[value])]
