@@ -75,8 +75,9 @@ def mix(
     (position, words) with one entry per use.  Every source is used in a fixed
     pseudo-random order, in full as often as its target allows; of the last
     round the mix takes documents until the target is met, the last one in
-    part.  Documents without words have no uses.  Repeated rows are used one
-    by one.  Rows come sorted by the position of their first use.
+    part.  Documents without words have no uses, even if their source has no
+    others.  Repeated rows are used one by one.  Rows come sorted by the
+    position of their first use.
     """
     key = F.xxhash64(F.col(id_column).cast("string"))
     table = stored(docs.select(F.col(id_column).alias("id"), F.col(source).alias("source"), count_words(text).alias("size"), key.alias("key")))
@@ -97,7 +98,7 @@ def mix(
 
     def use(n: Column) -> Column:
         words = F.least(F.col("size"), F.greatest(total - n * F.col("source_size") - F.col("start"), F.lit(0)))
-        demand = (n * F.col("source_size") + F.col("start") + words / 2) / total
+        demand = F.try_divide(n * F.col("source_size") + F.col("start") + words / 2, total)
         return F.struct(training_time(demand, F.col("begin"), F.col("end")).alias("position"), words.alias("words"))
 
     uses = F.transform(F.sequence(F.lit(0), F.lit(MOST_REPEATS)), use)

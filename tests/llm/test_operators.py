@@ -116,6 +116,16 @@ def test_mix_meets_targets(spark):
     assert sum(target.values()) == pytest.approx(sum(r["size"] for r in rows))
 
 
+def test_mix_with_a_source_without_words(spark):
+    texts = [words(i, 30) for i in range(6)] + [None, "", " \n"]
+    docs = frame(spark, texts, ["full"] * 6 + ["blank"] * 3)
+    mixed = mixing.mix(docs)
+    taken = {r.doc_id: (r.taken, len(r.uses)) for r in mixed.collect()}
+    assert sum(n for n, _ in taken.values()) == 180
+    assert all(taken[i] == (0, 0) for i in (6, 7, 8))
+    assert {r.doc_id for r in mixing.training_order(docs, mixed).collect()} == set(range(6))
+
+
 def test_quality_rules(spark):
     texts = TEXTS + ["a b c " * 40 + words(8, 30), "x### y*** " * 60]
     docs = frame(spark, texts)
