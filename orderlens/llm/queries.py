@@ -53,7 +53,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
-    return url_templates.judge(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    return url_templates.judge(spark.read.parquet(f"{sf_dir}/pages.parquet"), html="html")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -161,6 +161,19 @@ def test_url_rules_and_templates(spark):
     }
 
 
+def test_url_templates_differ_within_a_host(spark):
+    # The pages and their insults are made up for the test.
+    plain, rude = "<p>Weather and trains.</p>", "<p>You <b>idiot</b>, you moron. SCUM!</p>"
+    hidden = "<script>idiot moron scum</script><!-- idiot moron scum -->" + plain
+    pages = [(f"http://town.example.com/{part}/{i}", html) for i in range(6) for part, html in (("news", hidden), ("board", rude), ("casino", None))]
+    pages += [("http://town.example.com/board/77", plain), ("http://town.example.com/news/78", rude), ("http://town.example.com/about", plain)]
+    docs = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    verdicts = {(r.path.split("/")[1], r.verdict) for r in url_templates.judge(docs, html="html").collect()}
+    assert verdicts == {("news", "allow"), ("board", "block"), ("casino", "block"), ("about", "allow")}
+    by_url = {(r.path.split("/")[1], r.verdict) for r in url_templates.judge(docs.drop("html")).collect()}
+    assert by_url == {("news", "allow"), ("board", "allow"), ("casino", "block"), ("about", "allow")}
+
+
 def test_network_gradients():
     network = toxicity.Network([b"bad"], [1.0])
     rng = np.random.default_rng(1)
