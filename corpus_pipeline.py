@@ -49,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in token sequences."""
-    return packing.pack(docs, packing.default_tokenizer())
+    """Place all documents in token sequences, in training order."""
+    return packing.pack(docs, packing.default_tokenizer(), in_order=True)
 
 
 STAGES = [

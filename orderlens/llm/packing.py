@@ -3,7 +3,9 @@
 Each source has a queue of documents.  In every round a source earns its share
 of a window, and its documents go into the open window while it has credit.  A
 document may take more than is left; the debt is carried to later windows, so
-the windows hold the target proportions in the long run.  What does not
+the windows hold the target proportions in the long run.  Documents are dealt
+out at random first, so every partition has all sources at hand even if the
+collection is stored by source.  What does not
 fill a window at the end of a partition moves on, with its sources' credits,
 to a second round in which the remainders of many partitions are packed.
 """
@@ -174,6 +176,7 @@ def pack(
     id_column: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    in_order: bool = False,
 ) -> DataFrame:
     """One row per piece: which tokens of which document lie where in which sequence.
 
@@ -181,7 +184,9 @@ def pack(
     Every document is its text's ids and an end mark; NULL and empty texts are
     the mark alone.  ``shares`` are the target proportions of the sources, by
     default those of the collection.  Full sequences have ``WINDOW`` tokens;
-    the last ones have lengths that are powers of two.
+    the last ones have lengths that are powers of two.  With ``in_order``
+    documents are packed where they lie, which keeps the order of a collection
+    whose sources are mixed already.
     """
     shares = source_shares(docs, text, source) if shares is None else dict(shares)
     kind = docs.schema[id_column].dataType.simpleString()
@@ -231,6 +236,10 @@ def pack(
                 windows.add(origin, (document, start, ids, tokens, origin))
         yield from rest()
 
+    if not in_order:
+        # Sorting by the same hash mixes the sources within a partition, too, and makes the result repeatable.
+        dealt = docs.select(F.xxhash64(id_column, source, text).alias("_dealt"), F.col(id_column), F.col(source), F.col(text))
+        docs = dealt.repartition("_dealt").sortWithinPartitions("_dealt")
     rows = docs.select(F.spark_partition_id().alias("part"), F.col(id_column), F.col(source), F.col(text))
     packed = stored(stream_rows(rows, first, f"{place}, ids binary, origin string, credit double"))
     columns = [c.split()[0] for c in place.split(", ")]

@@ -97,6 +97,17 @@ def test_packing_is_an_exact_round_trip(spark):
         assert end <= 4096 and end & (end - 1) == 0
 
 
+def test_windows_hold_all_sources_of_a_table_sorted_by_source(spark):
+    sources = ["a"] * 1500 + ["b"] * 900 + ["c"] * 600
+    docs = spark.createDataFrame([(i, words(i, 40), s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    windows = {}
+    for r in packing.pack(docs, packing.default_tokenizer()).collect():
+        windows.setdefault(r.sequence_id, Counter())[sources[r.doc_id]] += r.length
+    full = [w for w in windows.values() if w.total() == 4096]
+    near = [all(abs(w[s] / 4096 - share) < 0.1 for s, share in (("a", 0.5), ("b", 0.3), ("c", 0.2))) for w in full]
+    assert len(full) > 50 and np.mean(near) > 0.9
+
+
 def test_word_ids_equal_the_tokenizer():
     table = packing.WordIds(packing.default_tokenizer())
     for text in ["It's 12.5%, isn't it?", "Été à l'ÉCOLE, é İ Σας", "a|b ### x_1 <|endoftext|>", " x\x1fy", "naïve... ok,"]:
