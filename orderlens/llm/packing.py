@@ -57,7 +57,9 @@ class WordIds(dict):
     """Token ids (as little-endian uint32 bytes) of words, for a tokenizer that never joins words.
 
     A word is tokenized when it is first met and then looked up.  Its parts
-    (letters, digits, other signs) are remembered as words too.
+    (letters, digits, other signs) are remembered as words too.  Added tokens
+    such as an end mark are found in the text as it is written, before words are
+    lower-cased, so a text that holds one goes to the tokenizer whole.
     """
 
     def __init__(self, path: str):
@@ -65,7 +67,8 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = True  # in single words, which are lower-cased
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
@@ -86,6 +89,12 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            self.tokenizer.encode_special_tokens = False
+            try:
+                return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            finally:
+                self.tokenizer.encode_special_tokens = True
         if len(self) > REMEMBERED_WORDS:  # the words met first are the frequent ones
             first = dict(islice(self.items(), REMEMBERED_WORDS // 2))
             self.clear()

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderlens.llm import fingerprints, licenses, mixing, near_dedup, packing, quality_model, quality_rules, suffix_dedup, toxicity, url_templates
 
@@ -82,7 +83,7 @@ def test_fingerprints(spark):
 
 def test_packing_is_an_exact_round_trip(spark):
     path = packing.default_tokenizer()
-    tokenizer = packing.WordIds(path).tokenizer
+    tokenizer = Tokenizer.from_file(path)
     rows = packing.pack(frame(spark, TEXTS), path).collect()
     for i, text in enumerate(TEXTS):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
@@ -109,9 +110,9 @@ def test_windows_hold_all_sources_of_a_table_sorted_by_source(spark):
 
 
 def test_word_ids_equal_the_tokenizer():
-    table = packing.WordIds(packing.default_tokenizer())
-    for text in ["It's 12.5%, isn't it?", "Été à l'ÉCOLE, é İ Σας", "a|b ### x_1 <|endoftext|>", " x\x1fy", "naïve... ok,"]:
-        assert table.encode(text) == np.array(table.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    table, tokenizer = packing.WordIds(packing.default_tokenizer()), Tokenizer.from_file(packing.default_tokenizer())
+    for text in ["<|startoftext|>A", "<|ENDOFTEXT|> É<|ENDOFTEXT|>", "It's 12.5%, isn't it?", "Été à l'ÉCOLE, é İ Σας", "a|b ### x_1 <|endoftext|>", " x\x1fy", "naïve... ok,"]:
+        assert table.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def test_mix_meets_targets(spark):
