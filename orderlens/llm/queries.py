@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import fingerprints, licenses, mixing, near_dedup, packing, quality_model, quality_rules, suffix_dedup, toxicity, url_templates
+from orderlens.llm import fingerprints, licenses, mixing, near_dedup, packing, quality_model, quality_rules, sharding, suffix_dedup, toxicity, url_templates
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,3 +91,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = _in_part(4, 2)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return _with_verdict(quality_model.score_quality(documents(spark, sf_dir), labels, ~held_out), held_out)
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard and slot of every document, in 16 shards of nearly equal bytes."""
+    placed = sharding.shard(documents(spark, sf_dir), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
