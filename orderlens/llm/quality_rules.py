@@ -14,6 +14,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,13 +61,19 @@ class Limits:
     Texts under ``min_words`` are rejected outright, and those with more than
     ``max_repeated`` of their words in repeated three-word windows too.
     The mean of the character and the word distance is judged only from
-    ``min_chars`` characters on, as short texts have unsteady histograms.
+    ``min_chars`` characters on.  Short texts have unsteady histograms: chance
+    adds to the square of a distance what falls with the number of words, so
+    ``unsteadiness`` over that number is added to the square of the limit.
     """
 
     min_words: int = 50
     max_repeated: float = 0.5
     min_chars: int = 200
     max_distance: float = 0.23
+    unsteadiness: float = 1.0
+
+    def strange(self, distance: float, characters: int, words: int) -> bool:
+        return characters >= self.min_chars and distance**2 > self.max_distance**2 + self.unsteadiness / max(words, 1)
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -136,6 +143,41 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     return named or {"": pair for pair in made.values()}
 
 
+class Judge:
+    """Counts, distances and verdict of one text after another."""
+
+    def __init__(self, references: Mapping[str, tuple[list, list]], limits: Limits):
+        pairs = [pair for pair in references.values() if sum(pair[0]) and sum(pair[1])]
+        self.chars, self.words = (np.array([np.array(pair[k]) / sum(pair[k]) for pair in pairs]) for k in (0, 1))
+        self.limits = limits
+
+    def __call__(self, data: bytes) -> tuple:
+        words = data.split()
+        n = len(words)
+        lines = [line for line in data.split(b"\n") if line.strip()]
+        characters = len(data.decode("utf-8", "replace"))
+        repeated = repeated_words(words)
+        failed = n < self.limits.min_words or repeated > self.limits.max_repeated * n
+        chars, common = histograms(data, words)
+        char_distance = float(distances(chars, self.chars).min(initial=1.0))
+        word_distance = float(distances(common, self.words).min(initial=1.0))
+        strange = self.limits.strange((char_distance + word_distance) / 2, characters, n)
+        return (
+            n,
+            characters - sum(data.count(c.encode()) for c in _SPACES),
+            sum(data.count(c.encode()) for c in _SYMBOLS),
+            len(lines) - len(set(lines)),
+            repeated,
+            failed,
+            not failed and not strange,
+            char_distance,
+            word_distance,
+        )
+
+
+KEPT = 6
+
+
 def judge(
     docs: DataFrame,
     references: Mapping[str, tuple[list, list]],
@@ -149,39 +191,22 @@ def judge(
     words, distance 1 and is rejected.  Repeated rows are judged one by one.
     Only the two named columns are read, so others may have any name.
     """
-    pairs = [pair for pair in references.values() if sum(pair[0]) and sum(pair[1])]
-    chars_of, words_of = (np.array([np.array(pair[k]) / sum(pair[k]) for pair in pairs]) for k in (0, 1))
-
-    def rows(found: Iterator[tuple]) -> Iterator[tuple]:
-        for key, value in found:
-            data = bytes(value or b"")
-            words = data.split()
-            n = len(words)
-            lines = [line for line in data.split(b"\n") if line.strip()]
-            characters = len(data.decode("utf-8", "replace"))
-            repeated = repeated_words(words)
-            failed = n < limits.min_words or repeated > limits.max_repeated * n
-            chars, common = histograms(data, words)
-            char_distance = float(distances(chars, chars_of).min(initial=1.0))
-            word_distance = float(distances(common, words_of).min(initial=1.0))
-            strange = characters >= limits.min_chars and (char_distance + word_distance) / 2 > limits.max_distance
-            yield (
-                key,
-                n,
-                characters - sum(data.count(c.encode()) for c in _SPACES),
-                sum(data.count(c.encode()) for c in _SYMBOLS),
-                len(lines) - len(set(lines)),
-                repeated,
-                failed,
-                not failed and not strange,
-                char_distance,
-                word_distance,
-            )
-
+    judged = Judge(references, limits)
     kind = docs.schema[id_column].dataType.simpleString()
     return stream_rows(
         docs.select(F.col(id_column), F.col(text).cast("binary")),
-        rows,
+        lambda found: ((key, *judged(bytes(value or b""))) for key, value in found),
         f"{id_column} {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
         " base_failed boolean, kept boolean, char_distance double, word_distance double",
     )
+
+
+def keep_good(docs: DataFrame, references: Mapping[str, tuple[list, list]], limits: Limits = Limits(), text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is kept, unchanged and without a shuffle."""
+    judged, place = Judge(references, limits), docs.columns.index(text)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([judged((value.as_py() or "").encode())[KEPT] for value in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(rows, docs.schema)

@@ -308,8 +308,10 @@ def merged(spans: Sequence[dict]) -> list[tuple[int, int]]:
 
 
 def _with_spans(docs: DataFrame, id_column: str, text: str, options: dict[str, int]) -> DataFrame:
-    spans = repeated_spans(docs, id_column=id_column, text=text, **options)
-    return docs.join(spans.select(F.col(id_column).alias("_id"), F.col("spans").alias("_spans")), F.col(id_column) == F.col("_id"), "left")
+    """``row``, the whole document, and ``spans``; rows are told apart by id and text, so an id may be NULL or repeated."""
+    keyed = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash")).alias("key"), F.struct("*").alias("row"))
+    spans = repeated_spans(keyed.select("key", F.col(f"row.{text}").alias("text")), id_column="key", text="text", **options)
+    return keyed.join(spans, "key", "left").select("row", "spans")
 
 
 def cut_out(data: bytes, gone: Sequence[tuple[int, int]]) -> bytes:
@@ -322,7 +324,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     NULL texts count as empty.  Matches never cross documents.
     """
-    rows = _with_spans(docs.select(id_column, text), id_column, text, options).select(id_column, F.col(text).cast("binary"), "_spans")
+    rows = _with_spans(docs.select(id_column, text), id_column, text, options)
+    rows = rows.select(f"row.{id_column}", F.col(f"row.{text}").cast("binary").alias("text"), "spans")
     kind = docs.schema[id_column].dataType.simpleString()
 
     def cut(found: Iterator[tuple]) -> Iterator[tuple]:
@@ -346,5 +349,5 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
         made = [t if s is None else cut_out(t.encode(), merged(s)).decode("utf-8", "ignore") for t, s in zip(texts, spans)]
         return pd.Series(made, dtype=object)
 
-    left = rows.withColumn(text, cut(text, "_spans")).where(F.col("_spans").isNull() | (F.trim(text) != ""))
-    return left.select(docs.columns)
+    left = rows.select("row", "spans", cut(f"row.{text}", "spans").alias("left")).where(F.col("spans").isNull() | (F.trim("left") != ""))
+    return left.select(*(F.col("left").alias(text) if c == text else F.col(f"row.{c}") for c in docs.columns))

@@ -17,7 +17,7 @@ def prose(seed: int, count: int = 160) -> str:
 
 
 def test_stages_keep_clean_documents_and_drop_the_rest(spark, scratch):
-    shared = prose(999, 90)
+    shared = prose(999, 55)
     texts = {i: prose(i) for i in range(30)}
     texts |= {30: prose(3), 31: prose(4) + " end", 32: "too short", 33: None, 34: "", 35: "x### y*** " * 60}
     texts |= {36: prose(36) + " " + shared, 37: shared + " " + prose(37)}
@@ -50,6 +50,17 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, scratch):
     assert pieces and all(n <= 4096 and n & (n - 1) == 0 for n in filled.values())
 
 
+def test_rows_without_an_id_and_with_a_shared_id(spark, scratch):
+    passage = prose(7, 60)
+    rows = [(None, prose(1) + " " + passage, "a"), (5, prose(2), "b"), (5, passage + " " + prose(3), "b"), (6, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    found = sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
+    assert len(found) == 3 and (5, prose(2)) in found
+    assert all(passage not in text and len(text) > 500 for _, text in found)
+
+
 def test_empty_collection(spark, scratch):
     folder = str(scratch / "no_documents")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
