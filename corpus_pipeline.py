@@ -14,33 +14,32 @@ from orderlens.llm import mixing, near_dedup, packing, quality_rules, suffix_ded
 from orderlens.session import new_run_id, work_dir
 
 
-def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or unlike every language.
+#: Bytes of a passage that is cut where it repeats, about 45 words, and of the strings by which repeats are found.
+PASSAGE, ANCHOR = 240, 80
 
-    Rows that share an id stay if one of them is good.
-    """
-    judged = quality_rules.judge(docs, quality_rules.language_references(docs))
-    return keep_chosen(docs, judged)
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are too short, too repetitive or unlike every language."""
+    return quality_rules.keep_good(docs, quality_rules.language_references(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row of those that repeat its id and text."""
-    return keep_chosen(docs, near_dedup.near_duplicates(docs)).dropDuplicates(["doc_id", "text"])
-
+    """Keep one document of each group of near copies, and one row of those that repeat its id and text.
 
-def keep_chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is ``kept`` in ``judged``."""
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    Rows without an id cannot be named by a group, so only equal ones go.
+    """
+    judged = near_dedup.near_duplicates(docs)
+    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def with_lengths(docs: DataFrame) -> DataFrame:
-    """``n_chars`` brought up to date after texts have changed."""
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """``n_chars``, where there is such a column, brought up to date after texts have changed."""
+    return docs.withColumns({c: F.length("text").cast(docs.schema[c].dataType) for c in docs.columns if c == "n_chars"})
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes that repeat anywhere; a character cut in two goes whole."""
-    return with_lengths(suffix_dedup.without_repeats(docs))
+    """Cut passages that repeat anywhere; a character cut in two goes whole, and so does a document of which nothing is left."""
+    return with_lengths(suffix_dedup.without_repeats(docs, length=PASSAGE, anchor=ANCHOR))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
