@@ -1,9 +1,10 @@
 """Pack tokenized documents into fixed windows by deficit round robin over sources.
 
 Each source has a queue of documents.  In every round a source earns its share
-of a window, and its documents go into the open window while it has credit.  A
-document may take more than is left; the debt is carried to later windows, so
-the windows hold the target proportions in the long run.  Documents are dealt
+of a window in tokens, and its next document goes into the open window as far
+as this credit reaches; the rest of the document follows in the next round.
+What is too little for a piece of its own is carried to later windows, so every
+window holds the target proportions closely.  Documents are dealt
 out at random first, so every partition has all sources at hand even if the
 collection is stored by source.  What does not
 fill a window at the end of a partition moves on, with its sources' credits,
@@ -29,6 +30,8 @@ from orderlens.llm.rows import stored, stream_rows
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
+#: Documents are not cut into pieces smaller than this for the sake of the proportions.
+LEAST_PIECE = 64
 #: Tokens that a task keeps in its queues so that every source has some at hand.
 QUEUED_TOKENS = 1 << 20
 #: Words whose ids a worker process remembers, also between tasks (about 700 bytes each); then the first half stays.
@@ -72,7 +75,20 @@ class WordIds(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
+        head = word[:-1]
+        if word.isalpha():  # ASCII letters
+            ids = self.tokenize(word.decode())
+        elif word[-1:] in _MARKS and head.isalpha():
+            ids = self[head] + self[word[-1:]]
+        else:
+            ids = self.ids_of_parts(word, word.decode())
+        self[word] = ids
+        return ids
+
+    def tokenize(self, characters: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(characters)]).tobytes()
+
+    def ids_of_parts(self, word: bytes, text: str) -> bytes:
         if text.isascii() and text.isprintable():
             parts = _PARTS.findall(word)
         elif word[-1:] in _MARKS and text[:-1].isalpha():
@@ -80,13 +96,10 @@ class WordIds(dict):
         else:
             parts = [word]
         if len(parts) > 1:
-            ids = b"".join([self[part] for part in parts])
-        elif text.isascii() and text.isprintable() or text.isalpha() and text == text.lower() and is_normalized("NFC", text):
-            ids = array("I", [token.id for token in self.model.tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))]).tobytes()
-        else:
-            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
-        return ids
+            return b"".join([self[part] for part in parts])
+        if text.isascii() and text.isprintable() or text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+            return self.tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.added):
@@ -134,9 +147,13 @@ class Windows:
             share = self.shares.get(source, 0.0) / total if total else 1 / len(waiting)
             credit = self.credit.get(source, 0.0) + max(1.0, WINDOW * share)
             queue = self.queues[source]
-            while credit > 0 and queue:
-                document, start, ids, tokens, _ = queue.popleft()
-                take = min(self.room, len(ids) // 4)
+            while queue:
+                document, start, ids, tokens, _ = queue[0]
+                left = len(ids) // 4
+                if credit < min(left, LEAST_PIECE):
+                    break
+                queue.popleft()
+                take = min(self.room, left, int(credit))
                 self.open.append((document, start, ids[: 4 * take], tokens, source))
                 if 4 * take < len(ids):
                     queue.appendleft((document, start + take, ids[4 * take :], tokens, source))

@@ -5,18 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import fingerprints, licenses, mixing, near_dedup, packing, quality_model, quality_rules, sharding, suffix_dedup, toxicity, url_templates
+from orderlens.llm import licenses, mixing, near_dedup, packing, quality_model, quality_rules, sharding, suffix_dedup, toxicity, url_templates
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
-def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merkle fingerprints of every document and of an edited copy, with their likeness."""
-    return fingerprints.compare_with_edit(documents(spark, sf_dir))
-
-
 def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts and whether its histograms are close to a language's."""
     docs = documents(spark, sf_dir)

@@ -69,16 +69,30 @@ def test_deep_shallow_order_sorts():
     assert [strings[i] for i in suffix_dedup.deep_shallow_order(strings)] == sorted(strings)
 
 
-def test_fingerprints(spark):
-    rows = {r.doc_id: r for r in fingerprints.compare_with_edit(frame(spark, TEXTS)).collect()}
-    assert len(rows) == len(TEXTS)
-    for i, text in enumerate(TEXTS):
-        text, other = text or "", TEXTS[(i + 1) % len(TEXTS)] or ""
-        cut = len(text) // 4
-        edited = text[: len(text) - cut] + other[:cut]
-        assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert (rows[i].near_next == 1) == (text == other) and (rows[i].near_edited == 1) == (text == edited)
-    assert fingerprints.differing_paragraphs(*(fingerprints.fingerprint(t) for t in (b"a b\nc d\ne f", b"a b\nc x\ne f"))) == [1]
+def test_fingerprints_compare_versions(spark):
+    rows = [(i, text, text, TEXTS[i - 1], "x") for i, text in enumerate(TEXTS)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, same string, other string, fingerprint string")
+    for r in fingerprints.compare(docs, ["same", "other"]).collect():
+        equal = (TEXTS[r.doc_id] or "") == (TEXTS[r.doc_id - 1] or "")
+        assert r.same.likeness == 1 and r.same.differences == [] and r.same.fingerprint == r.fingerprint
+        assert (r.other.likeness == 1) == equal == (r.other.differences == [])
+
+
+def test_different_texts_have_different_roots():
+    rng, stem = random.Random(5), words(3, 60)
+    texts = {"".join(c + rng.choice(["", "", "", ". ", "\n", "\n\n", "."]) for c in (stem[i : i + 16] for i in range(0, 256, 16))) for _ in range(3000)}
+    one, two, three = "a" * 64, "b" * 64, "c"
+    texts |= {one + two + ". " + three, one + ". " + two + three, "", "\n", ". "}
+    assert len({fingerprints.fingerprint(text.encode())[:32] for text in texts}) == len(texts)
+
+
+def test_differences_locate_edits():
+    lines = [words(i, 12) for i in range(60)]
+    tree = lambda found: fingerprints.fingerprint("\n".join(found).encode())
+    other = lines[:10] + ["new"] + lines[10:20] + ["changed"] + lines[21:40] + lines[41:]
+    assert fingerprints.differences(tree(lines), tree(other)) == [("added", None, 10), ("changed", 20, 21), ("removed", 40, None)]
+    swapped = lines[:5] + lines[6:50] + [lines[5]] + lines[50:]
+    assert fingerprints.differences(tree(lines), tree(swapped)) == [("moved", 5, 49)]
 
 
 def test_packing_is_an_exact_round_trip(spark):
@@ -109,6 +123,26 @@ def test_windows_hold_all_sources_of_a_table_sorted_by_source(spark):
     assert len(full) > 50 and np.mean(near) > 0.9
 
 
+def test_windows_hold_the_shares_of_many_sources():
+    rng = random.Random(9)
+    shares = {f"s{i}": (i % 4 + 1) / 50 for i in range(20)}
+    windows, made, lengths = packing.Windows(shares), [], Counter()
+    while windows.queued < 3_000_000:
+        source = min(shares, key=lambda s: lengths[s] / shares[s])
+        length = int(20 ** rng.uniform(0, 3.3))
+        lengths[source] += length
+        windows.add(source, (len(lengths), 0, bytes(4 * length), length, source))
+    made = list(windows.until(500_000))
+    wrong = []
+    for window in made:
+        held = Counter()
+        for _, _, ids, _, source in window:
+            held[source] += len(ids) // 4
+        assert held.total() == packing.WINDOW
+        wrong.append(sum(abs(held[s] / packing.WINDOW - share) for s, share in shares.items()) / 2)
+    assert len(made) > 500 and np.quantile(wrong, 0.9) < 0.1
+
+
 def test_word_ids_equal_the_tokenizer():
     table, tokenizer = packing.WordIds(packing.default_tokenizer()), Tokenizer.from_file(packing.default_tokenizer())
     for text in ["<|startoftext|>A", "<|ENDOFTEXT|> É<|ENDOFTEXT|>", "It's 12.5%, isn't it?", "Été à l'ÉCOLE, é İ Σας", "a|b ### x_1 <|endoftext|>", " x\x1fy", "naïve... ok,"]:
@@ -225,7 +259,7 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     anything = F.col("doc_id").isNotNull()
     results = [
-        near_dedup.near_duplicates(docs), suffix_dedup.remove_repeats(docs), fingerprints.compare_with_edit(docs), mixing.mix(docs),
+        near_dedup.near_duplicates(docs), suffix_dedup.remove_repeats(docs), fingerprints.compare(docs, ["kept"]), mixing.mix(docs),
         packing.pack(docs, packing.default_tokenizer()), quality_rules.judge(docs, quality_rules.language_references(docs)), licenses.scan(docs),
         quality_model.score_quality(docs, labels, anything), toxicity.score_toxicity(docs, labels, anything),
     ]
