@@ -12,17 +12,18 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import month_label
-from orderlens.plans import filters, pages, planning, quality, reconcile, reports, views
+from orderlens.plans import filters, forecast, pages, planning, quality, reconcile, repair, reports, row_audit, views
 from orderlens.plans.filters import FilterContext
 from orderlens.session import work_dir
-from orderlens.sources import migrate, slices, snapshots
+from orderlens.sources import change_sync, migrate, slices, snapshots
 from orderlens.streaming import lines as stream_lines
-from orderlens.sources.readers import SourceTables, read_parquet_tables
+from orderlens.sources.readers import SourceTables, conform, read_parquet_tables
 from orderlens.sources.schemas import ORDER_ENTRIES, SPECS, TABLE_NAMES
 
 
@@ -355,6 +356,45 @@ def verify_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile.verification_checks(counts, metrics)
 
 
+def migration_row_audit(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Compare every migrated table and both published views with the source, row by row.
+
+    The missing and extra rows are stored as table ``differences`` of a new
+    version under ``output``.  Only if nothing was ever migrated is it done now.
+    """
+    tables, target = source_tables(spark, source_dir), target_database(spark, source_dir)
+    if not spark.catalog.databaseExists(target.name) or not spark.catalog.listTables(target.name):
+        migrate.migrate_tables(spark, tables, target)
+    expected = {**tables.frames, "order_details_view": views.order_details_view(tables), "product_view": views.product_view(tables)}
+    stored = {name: conform(df, SPECS[name]) if df is not None else None for name, df in migrate.read_targets(spark, target).items()}
+    stored |= {name: migrate.published_view(spark, target, name) for name in ("order_details_view", "product_view")}
+    version = snapshots.new_version(output or output_root(spark, source_dir, "migration_row_audit"))
+    row_audit.audit_rows(expected, stored).coalesce(1).write.parquet(version.table_path("audit"))
+    audit = spark.read.parquet(version.table_path("audit"))
+    wrong = [row.object_name for row in audit.where("status <> 'OK'").collect()]  # at most ten names
+    differences = [row_audit.differing_rows(name, expected[name], stored[name]) for name in wrong]
+    empty = spark.createDataFrame([], row_audit.DIFFERENCE_SCHEMA)
+    reduce(DataFrame.unionByName, differences, empty).write.parquet(version.table_path("differences"))
+    snapshots.commit(spark, version, ["audit", "differences"])
+    return audit
+
+
+def order_change_sync(spark: SparkSession, source_dir: str, store: change_sync.StoredOrders) -> DataFrame:
+    """Bring stored copies of both order tables up to date; return the changed orders."""
+    tables = source_tables(spark, source_dir)
+    return change_sync.sync_orders(spark, {name: tables[name] for name in change_sync.TABLES}, store)
+
+
+def repaired_fact_load(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Store the order lines with repaired customers as ``lines``, and those of unknown orders as ``quarantine``."""
+    loaded, unknown = repair.repaired_lines(source_tables(spark, source_dir))
+    version = snapshots.new_version(output or output_root(spark, source_dir, "repaired_fact_load"))
+    loaded.write.parquet(version.table_path("lines"))
+    unknown.write.parquet(version.table_path("quarantine"))
+    snapshots.commit(spark, version, ["lines", "quarantine"])
+    return spark.read.schema(loaded.schema).parquet(version.table_path("lines"))
+
+
 # ---------------------------------------------------------------- reporting tree
 
 
@@ -520,6 +560,11 @@ def late_entry_report(spark: SparkSession, source_dir: str, min_days: int = 14)
     return stored
 
 
+def category_revenue_forecast(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Monthly net revenue per category for the past and the coming year, actual and forecast."""
+    return forecast.category_revenue_forecast(kept_lines(spark, source_dir, ctx))
+
+
 def prebuilt_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline measures for every filter combination, stored as a table for lookups."""
     measures = planning.overview_of_all_filters(kept_lines(spark, source_dir))

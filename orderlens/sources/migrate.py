@@ -148,17 +148,22 @@ def read_targets(spark: SparkSession, target: TargetDatabase) -> dict[str, DataF
     return out
 
 
-def published_lines(spark: SparkSession, target: TargetDatabase) -> DataFrame:
-    """The published order-line view as its users read it; empty if it or a table under it is missing."""
-    name = target.table("order_details_view")
+def published_view(spark: SparkSession, target: TargetDatabase, name: str) -> DataFrame | None:
+    """A published view as its users read it; ``None`` if it or a table under it is missing."""
     try:
-        lines = spark.table(name)
-        lines.schema  # resolves the tables under the view
-        return lines
+        view = spark.table(target.table(name))
+        view.schema  # resolves the tables under the view
+        return view
     except AnalysisException:
-        return spark.createDataFrame(
-            [], "order_id long, quantity int, gross_revenue decimal(23,2), discount_amount decimal(29,6), net_revenue decimal(30,6)"
-        )
+        return None
+
+
+def published_lines(spark: SparkSession, target: TargetDatabase) -> DataFrame:
+    """The published order-line view; empty if it is missing."""
+    lines = published_view(spark, target, "order_details_view")
+    return lines if lines is not None else spark.createDataFrame(
+        [], "order_id long, quantity int, gross_revenue decimal(23,2), discount_amount decimal(29,6), net_revenue decimal(30,6)"
+    )
 
 
 def store_verdict(spark: SparkSession, verdict: DataFrame, target: TargetDatabase) -> None:
