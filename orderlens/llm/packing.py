@@ -34,8 +34,8 @@ END_OF_DOCUMENT = 2
 LEAST_PIECE = 64
 #: Tokens that a task keeps in its queues so that every source has some at hand.
 QUEUED_TOKENS = 1 << 20
-#: Words whose ids a worker process remembers, also between tasks (about 700 bytes each); then the first half stays.
-REMEMBERED_WORDS = 80_000
+#: Words whose ids a worker process remembers, also between tasks (about 160 bytes each); then the first half stays.
+REMEMBERED_WORDS = 250_000
 #: Partitions whose remainders meet in one task.
 REMAINDERS = 64
 
@@ -124,7 +124,8 @@ def word_ids(path: str) -> WordIds:
 class Windows:
     """Deficit round robin over source queues; finished windows come as lists of pieces.
 
-    A piece is (document, start, ids, document's tokens, source).
+    A piece is (document, start, ids, document's tokens, source).  Its ids are
+    a view into those of the document, so cutting copies nothing.
     """
 
     def __init__(self, shares: Mapping[str | None, float]):
@@ -149,14 +150,16 @@ class Windows:
             queue = self.queues[source]
             while queue:
                 document, start, ids, tokens, _ = queue[0]
-                left = len(ids) // 4
-                if credit < min(left, LEAST_PIECE):
+                left = len(ids) >> 2
+                if credit < LEAST_PIECE and credit < left:
                     break
-                queue.popleft()
                 take = min(self.room, left, int(credit))
-                self.open.append((document, start, ids[: 4 * take], tokens, source))
-                if 4 * take < len(ids):
-                    queue.appendleft((document, start + take, ids[4 * take :], tokens, source))
+                if take < left:
+                    queue[0] = (document, start + take, ids[4 * take :], tokens, source)
+                    ids = ids[: 4 * take]
+                else:
+                    queue.popleft()
+                self.open.append((document, start, ids, tokens, source))
                 credit -= take
                 self.room -= take
                 self.queued -= take
@@ -221,8 +224,9 @@ def pack(
     def write(sequence: int, pieces: list[tuple]) -> Iterator[tuple]:
         offset = 0
         for document, start, ids, tokens, _ in pieces:
-            yield document, start, len(ids) // 4, zlib.crc32(ids), tokens, sequence, offset, None, None, None
-            offset += len(ids) // 4
+            length = len(ids) >> 2
+            yield document, start, length, zlib.crc32(ids), tokens, sequence, offset, None, None, None
+            offset += length
 
     def first(found: Iterator[tuple]) -> Iterator[tuple]:
         words, windows, sequence = word_ids(tokenizer), Windows(shares), -1
@@ -230,7 +234,7 @@ def pack(
             if sequence < 0:
                 sequence = part << 33
             ids = words.encode(value or "") + END_OF_DOCUMENT.to_bytes(4, "little")
-            windows.add(origin, (document, 0, ids, len(ids) // 4, origin))
+            windows.add(origin, (document, 0, memoryview(ids), len(ids) // 4, origin))
             for made in windows.until(QUEUED_TOKENS) if windows.queued > 2 * QUEUED_TOKENS else ():
                 yield from write(sequence, made)
                 sequence += 1
@@ -238,7 +242,7 @@ def pack(
             yield from write(sequence, made)
             sequence += 1
         for document, start, ids, tokens, origin in windows.open:
-            yield document, start, len(ids) // 4, None, tokens, part, None, ids, origin, None
+            yield document, start, len(ids) // 4, None, tokens, part, None, bytes(ids), origin, None
         if windows.open:
             for origin, credit in windows.credit.items():
                 yield None, None, None, None, None, part, None, None, origin, credit
@@ -259,7 +263,7 @@ def pack(
             if ids is None:
                 windows.credit[origin] = windows.credit.get(origin, 0.0) + credit
             else:
-                windows.add(origin, (document, start, ids, tokens, origin))
+                windows.add(origin, (document, start, memoryview(ids), tokens, origin))
         yield from rest()
 
     if not in_order:

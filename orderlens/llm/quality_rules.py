@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.rows import stream_rows
+from orderlens.llm.rows import release_memory, stream_rows
 
 #: The most common function words of each language.
 COMMON_WORDS = {
@@ -208,5 +208,6 @@ def keep_good(docs: DataFrame, references: Mapping[str, tuple[list, list]], limi
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array([judged((value.as_py() or "").encode())[KEPT] for value in batch.column(place)], pa.bool_()))
+        release_memory()
 
     return docs.mapInArrow(rows, docs.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -16,6 +17,14 @@ from orderlens.session import checkpoint_dir
 READ_ROWS, WRITE_ROWS = 256, 4096
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: worker processes wait for further tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def stream_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Apply ``rows`` to the rows of each partition, as tuples in column order.
 
@@ -45,6 +54,7 @@ def stream_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]
                 made = []
         if made:
             yield write(made)
+        release_memory()
 
     return df.mapInArrow(run, parsed)
 
