@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import month_label
-from orderlens.plans import filters, forecast, pages, planning, quality, reconcile, repair, reports, row_audit, views
+from orderlens.plans import filters, forecast, movements, pages, planning, profile, quality, reconcile, repair, reports, row_audit, views
 from orderlens.plans.filters import FilterContext
 from orderlens.session import work_dir
 from orderlens.sources import change_sync, migrate, slices, snapshots
@@ -565,6 +565,23 @@ def category_revenue_forecast(spark: SparkSession, source_dir: str, ctx: FilterC
     return forecast.category_revenue_forecast(kept_lines(spark, source_dir, ctx))
 
 
+def revenue_change_drivers(
+    spark: SparkSession, source_dir: str, current: movements.Period | None = None, previous: movements.Period | None = None
+) -> DataFrame:
+    """What changed each category's revenue, by default from the latest month's to that of the year before."""
+    tables = source_tables(spark, source_dir)
+    if current is None or previous is None:
+        latest = filters.date_bounds(tables).first()["max_date"] or dt.date.today()
+        month, before = movements.month_and_year_before(latest)
+        current, previous = current or month, previous or before
+    return movements.revenue_change_drivers(views.order_details_view(tables), current, previous)
+
+
+def order_backlog(spark: SparkSession, source_dir: str, ctx: FilterContext | None = None) -> DataFrame:
+    """Unshipped and overdue orders at the end of each month, with their revenue."""
+    return movements.order_backlog(kept_lines(spark, source_dir, ctx), source_tables(spark, source_dir).order_headers)
+
+
 def prebuilt_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline measures for every filter combination, stored as a table for lookups."""
     measures = planning.overview_of_all_filters(kept_lines(spark, source_dir))
@@ -574,6 +591,11 @@ def prebuilt_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(measures.schema).parquet(version.table_path("overview"))
 
 
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs, distinct values, range and length of every column of the source tables."""
+    return profile.source_profile(source_tables(spark, source_dir).frames)
+
+
 def extract_slice_plan(spark: SparkSession, source_dir: str, n: int = 16) -> DataFrame:
     """Key ranges of similar size for a parallel read of each source table."""
     tables = source_tables(spark, source_dir)

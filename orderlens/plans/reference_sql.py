@@ -10,13 +10,16 @@ compare them with the DataFrame plans.
 
 from __future__ import annotations
 
-from orderlens.plans import filters, planning, quality, reconcile, repair, reports, views
+from orderlens.plans import filters, movements, planning, profile, quality, reconcile, repair, reports, views
 from orderlens.plans.filters import FilterContext
 
 # Query name -> SQL body over the raw tables and the three named results.
 QUERY_SQL: dict[str, str] = {
     "order_details_view": "SELECT * FROM order_details_view",
     "product_view": "SELECT * FROM product_view",
+    "revenue_change_drivers": movements.REVENUE_CHANGE_DRIVERS_SQL,
+    "order_backlog": movements.ORDER_BACKLOG_SQL,
+    "source_profile": profile.SOURCE_PROFILE_SQL,
     "repaired_fact_load": repair.REPAIRED_FACT_LOAD_SQL,
     "product_supplier_view": views.PRODUCT_SUPPLIER_VIEW_SQL,
     "apply_filters": "SELECT * FROM kept_lines",
