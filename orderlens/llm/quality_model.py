@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -169,3 +170,24 @@ def score_quality(
         yield from scored()
 
     return stream_rows(described, score, f"{id_column} {kind}, score double")
+
+
+def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "quality", sample_rows: int = SAMPLE_ROWS) -> AdditiveModel:
+    """A model of at most ``sample_rows`` labelled documents, for texts of another table."""
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(id_column), F.col(label).cast("double").alias("y"))
+    known = known.orderBy(F.xxhash64(id_column), id_column, "y").limit(sample_rows)
+    texts = docs.join(F.broadcast(known), id_column).select("y", F.col(text).cast("binary"))
+    described = stream_rows(texts, lambda found: ((y, features(bytes(value or b""))) for y, value in found), "y double, x array<double>")
+    rows = described.orderBy("y", "x").limit(sample_rows).toPandas()
+    return fit(np.array(rows["x"].tolist(), float).reshape(-1, len(FEATURES)), rows["y"].to_numpy(float))
+
+
+def quality_of(text: Column, model: AdditiveModel) -> Column:
+    """Score of each text (0 to 1) by a learned model; NULL counts as empty."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        values = [features((value or "").encode()) for value in texts]
+        return pd.Series(model.score(np.array(values, float).reshape(-1, len(FEATURES))))
+
+    return score(text)

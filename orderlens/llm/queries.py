@@ -47,8 +47,16 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Host, path, fitting rule and verdict of every page's URL."""
-    return url_templates.judge(spark.read.parquet(f"{sf_dir}/pages.parquet"), html="html")
+    """Host, path, fitting rule and verdict of every page's URL.
+
+    A quality model learned from labelled documents tells good from bad pages
+    by their visible text; doubtful ones are no examples.
+    """
+    model = quality_model.learn(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    scored = pages.select("page_id", "url", quality_model.quality_of(url_templates.visible_text(F.col("html")), model).alias("score"))
+    bad = F.when(F.col("score") < 0.3, True).when(F.col("score") > 0.7, False)
+    return url_templates.judge(scored.select("page_id", "url", bad.alias("bad")), bad="bad")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

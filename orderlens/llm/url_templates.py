@@ -1,11 +1,11 @@
 """URL filter by host rules and by a tree of path templates.
 
 Per host, paths form a tree of segments.  Segments that vary (numbers, and
-places where most values are rare) become wildcards, and sibling branches with
-similar shares of labelled pages are merged.  A template is rejected when its
-smoothed share of pages labelled bad is high.  Each page is labelled by telling
-words in its host, its path and its visible text, so the sections of a host can
-differ, and a page with little text is judged by others of its template.
+places where most values are rare) become wildcards.  Pages that are known to
+be good or bad, for example by a classifier of their text, are examples.
+Sibling branches with similar shares of bad examples are merged, and a
+template is rejected when the smoothed share of its branch is high.  A page
+without evidence of its own is thus judged by others of its template.
 """
 
 from __future__ import annotations
@@ -19,25 +19,15 @@ from orderlens.llm.rows import stored
 
 #: (host suffix + path prefix, verdict); the longest that fits wins.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-#: Words in a host name that mark its pages as bad examples.
-BAD_NAMES = ("adult", "porn", "casino", "bets", "poker", "pills", "spam", "ads", "track", "warez")
-#: Words in a path that mark the page as a bad example; those with common harmless senses are left to the host and the text.
-BAD_SECTIONS = ("porn", "xxx", "casino", "bets", "poker", "pills", "warez")
-#: A page whose visible text holds ``TELLING`` different ones of these is a bad example.
-BAD_WORDS = (
-    "porn", "xxx", "nude", "escorts", "casino", "poker", "jackpot", "betting", "viagra", "cialis", "pills", "warez", "keygen",
-    "idiot", "moron", "scum", "loser", "stupid", "pathetic", "worthless", "disgusting",
-)
-TELLING = 3
 #: What a page does not show: scripts, styles and comments (to the end if not closed), and tags.
 UNSEEN = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
 #: Path levels of the tree; deeper segments count as one value of the last level.
 LEVELS = 4
 #: A level varies if it has over so many values with fewer than FEW pages each on average.
 MANY, FEW = 8, 4
-#: Smoothing: pages that the host's share counts for, and the share from which a template is rejected.
+#: Smoothing: examples that the host's share counts for, the share from which a template is rejected, and the usual one.
 PRIOR_PAGES, BAD_SHARE, COMMON_SHARE = 1.0, 0.5, 0.05
-#: Mixed branches whose bad shares differ from their host's by less than this many standard errors are merged.
+#: Siblings whose bad shares differ from that of all of them by less than this many standard errors are merged.
 ALIKE = 2.0
 
 
@@ -65,10 +55,9 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
     return found
 
 
-def telling_words(html: Column, words: Sequence[str] = BAD_WORDS) -> Column:
-    """How many different ones of ``words`` the visible text of a page holds; 0 for NULL."""
-    found = F.regexp_extract_all(F.regexp_replace(html, UNSEEN, " "), F.lit(rf"(?i)\b({'|'.join(words)})\b"), F.lit(1))
-    return F.coalesce(F.size(F.array_distinct(F.transform(found, F.lower))), F.lit(0))
+def visible_text(html: Column) -> Column:
+    """What a page shows: its text without scripts, styles, comments and tags."""
+    return F.regexp_replace(html, UNSEEN, " ")
 
 
 def templates(pages: DataFrame) -> DataFrame:
@@ -97,53 +86,58 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def judge_templates(paths: DataFrame) -> DataFrame:
-    """(host, segments) with template and ``bad_share``, after merging similar branches of a host.
+    """(host, segments) with template and ``bad_share``, after merging similar branches.
 
-    A branch with bad and good pages whose share lies within ``ALIKE`` standard
-    errors of its host's takes the host's share.  The others, and those with
-    pages of one kind only, keep their own, smoothed towards the host's.
+    Branches under one parent are compared with the share of all of them.
+    Those that are alike form one branch, and so do those clearly below and
+    those clearly above; the examples of a merged branch count together,
+    smoothed towards the host's share.
     """
+    keys = ["host", "parent"]
     leaves = paths.groupBy("host", "template").agg(F.sum("bad").alias("bad"), F.sum(F.col("bad") + F.col("good")).alias("known"))
-    hosts = leaves.groupBy("host").agg(F.sum("bad").alias("host_bad"), F.sum("known").alias("host_known"))
-    host_share = (F.col("host_bad") + PRIOR_PAGES * COMMON_SHARE) / (F.col("host_known") + PRIOR_PAGES)
-    share = F.col("bad") / F.greatest(F.col("known"), F.lit(1))
-    error = F.sqrt(host_share * (1 - host_share) / F.greatest(F.col("known"), F.lit(1)))
-    mixed = (F.col("bad") > 0) & (F.col("bad") < F.col("known"))
-    merged = mixed & (F.abs(share - host_share) <= ALIKE * error)
-    own = (F.col("bad") + PRIOR_PAGES * host_share) / (F.col("known") + PRIOR_PAGES)
-    judged = leaves.join(hosts, "host").select("host", "template", F.when(merged, host_share).otherwise(own).alias("bad_share"))
+    leaves = leaves.withColumn("parent", F.regexp_extract("template", "^(.*)/", 1))
+    siblings = leaves.groupBy(keys).agg(F.sum("bad").alias("all_bad"), F.sum("known").alias("all_known"))
+    hosts = siblings.groupBy("host").agg(F.sum("all_bad").alias("host_bad"), F.sum("all_known").alias("host_known"))
+
+    def smoothed(bad: str, known: str, share: Column | float) -> Column:
+        return (F.col(bad) + PRIOR_PAGES * share) / (F.col(known) + PRIOR_PAGES)
+
+    common = smoothed("all_bad", "all_known", COMMON_SHARE)
+    apart = (F.col("bad") - F.col("known") * common) / F.sqrt(F.greatest(F.col("known"), F.lit(1)) * common * (1 - common))
+    side = F.when(apart > ALIKE, 1).when(apart < -ALIKE, -1).otherwise(0)
+    leaves = leaves.join(siblings, keys).withColumn("side", side).select(*keys, "side", "template", "bad", "known")
+    branches = leaves.groupBy(*keys, "side").agg(F.sum("bad").alias("bad"), F.sum("known").alias("known")).join(hosts, "host")
+    share = smoothed("bad", "known", smoothed("host_bad", "host_known", COMMON_SHARE))
+    judged = leaves.select(*keys, "side", "template").join(branches.select(*keys, "side", share.alias("bad_share")), [*keys, "side"])
     return paths.join(judged, ["host", "template"]).select("host", "segments", "template", "bad_share")
 
 
 def judge(
     pages: DataFrame,
     rules: Sequence[tuple[str, str]] = RULES,
-    bad_names: Sequence[str] = BAD_NAMES,
+    bad: str | None = None,
     id_column: str = "page_id",
     url: str = "url",
-    html: str | None = None,
 ) -> DataFrame:
     """One row per page: host, path, the fitting rule, its template with its bad share, and the verdict.
 
-    A fitting rule decides; else the page's template does.  Pages with telling
-    words are bad examples, the others good ones unless a rule blocks them;
-    without an ``html`` column only the URL can tell.  NULL URLs and those
-    without ``://`` have an empty host and path and share one template.
+    A fitting rule decides; else the page's template does.  ``bad`` names a
+    boolean column that tells good from bad examples; pages where it is NULL
+    are none, nor are good pages that a rule blocks.  Without examples,
+    templates are allowed.  NULL URLs and those without ``://`` have an empty
+    host and path and share one template.
     """
     host, path = split_url(F.col(url))
-    text_words = telling_words(F.col(html)) if html else F.lit(0)
-    rows = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"), text_words.alias("text_words"))
+    is_bad = F.col(bad) if bad else F.lit(None).cast("boolean")
+    rows = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"), is_bad.alias("is_bad"))
     rows = rows.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     blocked = F.col("rule").isin([rule for rule, verdict in rules if verdict == "block"])
-    named = F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, bad_names)))
-    section = F.arrays_overlap(F.split(ascii_lower(F.col("path")), "[^a-z]+"), F.array(*map(F.lit, BAD_SECTIONS)))
-    rows = rows.withColumn("is_bad", named | section | (F.col("text_words") >= TELLING))
     pieces = F.filter(F.split("path", "/"), lambda s: s != "")
     segments = F.when(F.size(pieces) > LEVELS, F.concat(F.slice(pieces, 1, LEVELS - 1), F.array(F.array_join(F.slice(pieces, LEVELS, 1 << 30), "/")))).otherwise(pieces)
     rows = rows.withColumn("segments", segments)
-    good = ~F.col("is_bad") & ~F.coalesce(blocked, F.lit(False))
-    labelled = rows.select("host", "segments", F.col("is_bad").cast("long").alias("bad"), good.cast("long").alias("good"))
-    judged = judge_templates(templates(labelled))
+    rows = stored(rows)
+    counts = [F.coalesce(known, F.lit(False)).cast("long") for known in (F.col("is_bad"), ~F.col("is_bad") & ~F.coalesce(blocked, F.lit(False)))]
+    judged = judge_templates(templates(rows.select("host", "segments", counts[0].alias("bad"), counts[1].alias("good"))))
     numbered = F.transform("segments", lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
     rows = rows.withColumn("segments", numbered)
     verdict = F.when(F.col("rule").isNotNull(), F.when(blocked, "block").otherwise("allow")).otherwise(

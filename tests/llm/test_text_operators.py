@@ -192,32 +192,36 @@ def test_license_templates(spark):
     assert [gap.end_of_match(t.encode().split(), 0) for t in ("by end", "by a b end", "by a b c end")] == [2, 4, -1]
 
 
-def test_url_rules_and_templates(spark):
-    urls = ["http://A.example.net/en/1", "http://a.example.net/de/1", "x", None, "http://b.org/fr/", "http://casino.example.org/en/2", "http://good.example.com/en/3"]
+def test_url_rules(spark):
+    urls = ["http://A.example.net/en/1", "http://a.example.net/de/1", "x", None, "http://b.org/fr/", "http://good.example.com/en/3"]
     rows = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
-    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows}
-    assert got == {
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows} == {
         0: ("a.example.net", "/en/1", "example.net/en/", "allow"),
         1: ("a.example.net", "/de/1", "net/", "block"),
         2: ("", "", None, "allow"),
         3: ("", "", None, "allow"),
         4: ("b.org", "/fr/", "org/fr/", "allow"),
-        5: ("casino.example.org", "/en/2", None, "block"),
-        6: ("good.example.com", "/en/3", None, "allow"),
+        5: ("good.example.com", "/en/3", None, "allow"),
     }
 
 
 def test_url_templates_differ_within_a_host(spark):
-    # The pages and their insults are made up for the test.
-    plain, rude = "<p>Weather and trains.</p>", "<p>You <b>idiot</b>, you moron. SCUM!</p>"
-    hidden = "<script>idiot moron scum</script><!-- idiot moron scum -->" + plain
-    pages = [(f"http://town.example.com/{part}/{i}", html) for i in range(6) for part, html in (("news", hidden), ("board", rude), ("casino", None))]
-    pages += [("http://town.example.com/board/77", plain), ("http://town.example.com/news/78", rude), ("http://town.example.com/about", plain)]
-    docs = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
-    verdicts = {(r.path.split("/")[1], r.verdict) for r in url_templates.judge(docs, html="html").collect()}
-    assert verdicts == {("news", "allow"), ("board", "block"), ("casino", "block"), ("about", "allow")}
-    by_url = {(r.path.split("/")[1], r.verdict) for r in url_templates.judge(docs.drop("html")).collect()}
-    assert by_url == {("news", "allow"), ("board", "allow"), ("casino", "block"), ("about", "allow")}
+    pages = [(f"http://town.example.com/{part}/{i}", bad) for i in range(12) for part, bad in (("news", False), ("board", True), ("shop", i % 4 == 0))]
+    pages += [("http://town.example.com/board/77", None), ("http://town.example.com/news/78", True), ("http://town.example.com/about", None), (None, None)]
+    docs = spark.createDataFrame([(i, *page, "x") for i, page in enumerate(pages)], "page_id long, url string, bad boolean, host string")
+    rows = url_templates.judge(docs, bad="bad").collect()
+    assert len(rows) == len(pages)
+    assert {(r.path.split("/")[1], r.verdict) for r in rows if r.path} == {("news", "allow"), ("board", "block"), ("shop", "allow"), ("about", "allow")}
+    assert url_templates.judge(docs.where("page_id < 0"), bad="bad").count() == 0
+
+
+def test_a_learned_model_scores_other_texts(spark):
+    texts = [words(i, 80) if i % 2 else "BUY!! NOW!! $$$ " * 30 for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    model = quality_model.learn(frame(spark, texts), labels)
+    other = spark.createDataFrame([(words(999, 80),), ("BUY!! NOW!! $$$ " * 20,), (None,)], "t string")
+    good, bad, empty = (r.s for r in other.select(quality_model.quality_of(F.col("t"), model).alias("s")).collect())
+    assert good > 0.7 and bad < 0.3 and 0 <= empty <= 1
 
 
 def test_network_gradients():
