@@ -192,6 +192,17 @@ def test_license_templates(spark):
     assert [gap.end_of_match(t.encode().split(), 0) for t in ("by end", "by a b end", "by a b c end")] == [2, 4, -1]
 
 
+def test_whole_licenses_need_every_condition():
+    automata = [licenses.compile_template(*template) for template in licenses.TEXTS]
+    labels = lambda text: [label for label, _, _ in licenses.matches(automata, licenses.normal_words(text.encode()))]
+    for label, markup in licenses.TEXTS:
+        # The holder's name is made up for the test.
+        text = "Copyright 2020 Nobody Ltd. " + markup.replace("[[", "").replace("]]", "").replace("{{12}}", "Nobody & Sons, Ltd.") + " The end."
+        assert labels(text) == [label]
+        assert labels(text.replace("above copyright notice", "above notice")) == []
+        assert labels(text.replace("be\nliable", "be liable").replace("be liable", "be fully liable")) == []
+
+
 def test_url_rules(spark):
     urls = ["http://A.example.net/en/1", "http://a.example.net/de/1", "x", None, "http://b.org/fr/", "http://good.example.com/en/3"]
     rows = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
