@@ -16,21 +16,6 @@ GROSS_SUM = "decimal(38,2)"
 AMOUNT_SUM = "decimal(38,6)"
 
 
-def gross_revenue(unit_price: str | Column = "unit_price", quantity: str | Column = "quantity") -> Column:
-    """Charged price times quantity; freight is not revenue."""
-    return F.col(unit_price) * F.col(quantity) if isinstance(unit_price, str) else unit_price * quantity
-
-
-def discount_amount(gross: Column, discount: str | Column = "discount") -> Column:
-    """The part of a line's gross given away: gross times the discount fraction."""
-    return gross * (F.col(discount) if isinstance(discount, str) else discount)
-
-
-def net_revenue(gross: Column, discount: Column) -> Column:
-    """Gross minus the discount amount."""
-    return gross - discount
-
-
 def days_to_ship(order_date: str = "order_date", shipped_date: str = "shipped_date") -> Column:
     """Calendar days from order to shipment; NULL when unshipped, negatives kept."""
     return F.datediff(F.col(shipped_date), F.col(order_date))

@@ -131,16 +131,6 @@ PAGES = {
 }
 
 
-def page_long(sections: tuple[Section, ...], lines: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """A page in long form, computed lazily (nothing written)."""
-    page = PageInput(lines, products)
-    parts = [to_long(s.build(page), s.name, s.label, s.measures) for s in sections]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def _write_counted(df: DataFrame, path: str) -> int:
     observation = Observation()
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.sources.schemas import MANIFEST, SPECS, TABLE_NAMES, TableSpec
+from orderlens.sources.schemas import SPECS, TABLE_NAMES, TableSpec
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -194,8 +194,3 @@ def read_jdbc_tables(
         return lambda: read_jdbc_table(spark, source, SPECS[name])
 
     return SourceTables(loaders={name: loader(name) for name in names})
-
-
-def manifest_specs(names: Iterable[str] = TABLE_NAMES) -> list[TableSpec]:
-    wanted = set(names)
-    return [spec for spec in MANIFEST if spec.name in wanted]

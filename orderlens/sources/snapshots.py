@@ -120,11 +120,3 @@ def fact_snapshot(
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def read_latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Rows of the newest committed snapshot under ``root``."""
-    current = latest_committed(spark, root)
-    if current is None:
-        raise FileNotFoundError(f"no committed snapshot under {root}")
-    return read_snapshot(spark, current.table_path("data"), schema)
