@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,9 @@ from orderlens.functions.measures import month_label
 from orderlens.plans import filters, forecast, movements, pages, planning, profile, quality, reconcile, repair, reports, row_audit, views
 from orderlens.plans.filters import FilterContext
 from orderlens.session import work_dir
-from orderlens.sources import change_sync, migrate, slices, snapshots
+from orderlens.sources import change_sync, compaction, migrate, slices, snapshots
 from orderlens.streaming import lines as stream_lines
+from orderlens.streaming import rolling
 from orderlens.sources.readers import SourceTables, conform, read_parquet_tables
 from orderlens.sources.schemas import ORDER_ENTRIES, SPECS, TABLE_NAMES
 
@@ -514,6 +516,29 @@ def incremental_fact_snapshot(spark: SparkSession, source_dir: str) -> DataFrame
     return snapshots.read_snapshot(spark, where.output, schema)
 
 
+def snapshot_compaction(spark: SparkSession, source_dir: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Merge the small files of the streamed order-line snapshot, after adding what has arrived."""
+    rows = incremental_fact_snapshot(spark, source_dir)
+    return streamed_snapshot(spark, source_dir).compact(spark, rows, target_bytes)
+
+
+def streamed_snapshot(spark: SparkSession, source_dir: str) -> compaction.CompactedSnapshot:
+    """Where ``incremental_fact_snapshot`` keeps its files, and the months merged from them."""
+    where = _stream_locations(spark, source_dir, "incremental_fact_snapshot")
+    return compaction.CompactedSnapshot(where.output, output_root(spark, source_dir, "snapshot_compaction"))
+
+
+def streaming_rolling_measures(
+    spark: SparkSession, source_dir: str, months: int = 12, categories: Sequence[str] | None = None,
+    countries: Sequence[str] | None = None, employees: Sequence[str] | None = None,
+) -> DataFrame:
+    """Orders, customers and revenue of the twelve months up to each month, from partial results of the arriving lines."""
+    lines = incremental_fact_snapshot(spark, source_dir)
+    partials = rolling.PartialResults(output_root(spark, source_dir, "rolling_measures"))
+    partials.extend(spark, lines, _stream_locations(spark, source_dir, "incremental_fact_snapshot").output)
+    return rolling.rolling_measures(spark, partials, months, categories, countries, employees)
+
+
 # ---------------------------------------------------------------- per-country views
 
 

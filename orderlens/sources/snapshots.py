@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,17 @@ def latest_committed(spark: SparkSession, root: str) -> Version | None:
     return Version(root, row["version"], int(row["created_ms"]))
 
 
+def committed_versions(spark: SparkSession, root: str, whole: str | None = None) -> list[Version]:
+    """Committed versions under ``root``, oldest first; from the last one on that is marked ``whole``, if any is."""
+    try:
+        markers = spark.read.schema(_MARKER_SCHEMA).json(f"{root.rstrip('/')}/v-*/{MARKER}")
+        rows = markers.orderBy("created_ms", "version").collect()
+    except AnalysisException:
+        return []
+    start = max((i for i, row in enumerate(rows) if whole in row["tables"]), default=0)
+    return [Version(root, row["version"], int(row["created_ms"])) for row in rows[start:]]
+
+
 def committed_tables(spark: SparkSession, version: Version) -> list[str]:
     row = spark.read.schema(_MARKER_SCHEMA).json(f"{version.path}/{MARKER}").first()
     return list(row["tables"]) if row is not None else []
@@ -120,3 +132,24 @@ def fact_snapshot(
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def unread_files(snapshot: DataFrame, taken: DataFrame | None) -> list[str]:
+    """Data files under ``snapshot`` whose ``path`` is not among the ``taken`` ones.
+
+    Files are told apart by partition folder and name, since the start of a path can be written in several ways.
+    Spark's driver lists the files of every scan anyway; no more than that list is held here.
+    """
+
+    def ending(path: str) -> tuple[str, ...]:
+        return tuple(path.rsplit("/", 2)[1:])
+
+    known = {ending(row["path"]) for row in taken.collect()} if taken is not None else set()
+    return [path for path in snapshot.inputFiles() if ending(path) not in known]
+
+
+def read_files(spark: SparkSession, folder: str, files: list[str], schema: T.StructType) -> DataFrame:
+    """The rows of some ``files`` of a partitioned ``folder``."""
+    if not files:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*map(unquote, files))
