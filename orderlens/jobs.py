@@ -72,7 +72,7 @@ def filter_city_title(
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return filters.filter_options(views.order_details_view(source_tables(spark, source_dir)))
+    return filters.filter_options_of_tables(source_tables(spark, source_dir))
 
 
 def cascading_options(spark: SparkSession, source_dir: str, category: str | None = None) -> DataFrame:
@@ -631,8 +631,7 @@ def extract_slice_plan(spark: SparkSession, source_dir: str, n: int = 16) -> Dat
 #
 # Each building block of the views and reports also runs on its own over the
 # source tables, so it can be inspected and checked in isolation.  Single-field
-# filters pick their value from the data (the smallest value in byte order), so
-# they always select real lines at any scale.
+# filters without a value take the first name of the lookup table in byte order.
 
 
 def source_table_scan(spark: SparkSession, source_dir: str, table: str = "order_details") -> DataFrame:
@@ -681,43 +680,39 @@ def project_rename(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_tables(spark, source_dir).customers.select(*views.customer_role_columns())
 
 
-def _first_value(view: DataFrame, column: str):
-    row = view.where(F.col(column).isNotNull()).agg(F.min(column).alias("v")).first()
-    return None if row is None else row["v"]
-
-
-def _single_filter(spark: SparkSession, source_dir: str, field: str, column: str, value: str | None) -> DataFrame:
-    """Lines with ``value``; only without one does a pass over the lines look for the first."""
-    view = views.order_details_view(source_tables(spark, source_dir))
+def _single_filter(spark: SparkSession, source_dir: str, field: str, table: str, column: str, value: str | None) -> DataFrame:
+    """Lines with ``value``, by default the first in ``column`` of the lookup ``table``; none if that has no value."""
+    tables = source_tables(spark, source_dir)
+    view = views.order_details_view(tables)
     if value is None:
-        value = _first_value(view, column)
-    return filters.apply_filters(view, FilterContext(**{field: value}))
+        value = tables[table].agg(F.min(column)).first()[0]
+    return view.where(F.lit(False)) if value is None else filters.apply_filters(view, FilterContext(**{field: value}))
 
 
 def filter_category(spark: SparkSession, source_dir: str, category: str | None = None) -> DataFrame:
     """Lines of one category (by default the first category name in byte order)."""
-    return _single_filter(spark, source_dir, "category", "category_name", category)
+    return _single_filter(spark, source_dir, "category", "categories", "category_name", category)
 
 
 def filter_product(spark: SparkSession, source_dir: str, product: str | None = None) -> DataFrame:
     """Lines of one product name (by default the first in byte order)."""
-    return _single_filter(spark, source_dir, "product", "product_name", product)
+    return _single_filter(spark, source_dir, "product", "products", "product_name", product)
 
 
 def filter_country(spark: SparkSession, source_dir: str, country: str | None = None) -> DataFrame:
     """Lines of one customer country (by default the first in byte order)."""
-    return _single_filter(spark, source_dir, "country", "customer_country", country)
+    return _single_filter(spark, source_dir, "country", "customers", "country", country)
 
 
 def filter_employee(spark: SparkSession, source_dir: str, employee: str | None = None) -> DataFrame:
     """Lines of one employee first name (by default the first in byte order)."""
-    return _single_filter(spark, source_dir, "employee", "employee_name", employee)
+    return _single_filter(spark, source_dir, "employee", "employees", "first_name", employee)
 
 
 def filter_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines ordered in the first year of data: from the earliest order date, 365 days on."""
+    """Lines ordered in the first year of data: from the headers' earliest order date, 365 days on."""
     tables = source_tables(spark, source_dir)
-    start = filters.date_bounds(tables).first()["min_date"]
+    start = tables.order_headers.agg(F.min("order_date")).first()[0]
     view = views.order_details_view(tables)
     if start is None:
         return view.where(F.lit(False))

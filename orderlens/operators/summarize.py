@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -85,3 +85,26 @@ def rollup_levels(
     of_outer = F.col(outer).isNotNull() & ((F.col("_gid") == 1) | (F.col("_gid") == 0) & F.col(inner).isNotNull())
     names = F.when(F.col("_gid") == 0, inner_level).when(F.col("_gid") == 1, outer_level).otherwise(grand_level)
     return rolled.where(of_outer | (F.col("_gid") == 3)).withColumn("level", names).drop("_gid")
+
+
+def rollup_with_orders(
+    lines: DataFrame, outer: str, inner: str, sums: Sequence[str], aggs: Sequence[Column], level_names: tuple[str, str, str]
+) -> DataFrame:
+    """``rollup_levels`` of order lines, with the true number of distinct ``orders`` at every level.
+
+    Lines become one row per order and group first.  The row that is an order's
+    first one in its group, in its ``outer`` value or at all counts it there, so
+    distinct counts turn into sums: only one row per group is rolled up, and
+    after a join on ``order_id`` no order is shuffled again.  ``sums`` names
+    the columns that ``aggs`` add up.
+    """
+    counts = [f"_orders_{level}" for level in level_names]
+    in_order = Window.partitionBy("order_id").orderBy(outer, inner)
+    before = F.lag(outer).over(in_order)
+    firsts = [F.lit(True), before.isNull() | (before != F.col(outer)), F.row_number().over(in_order) == 1]
+    per_order = lines.where(F.col(outer).isNotNull()).groupBy("order_id", outer, inner).agg(*(F.sum(c).alias(c) for c in sums))
+    counted = per_order.withColumns({name: first.cast("bigint") for name, first in zip(counts, firsts)})
+    groups = counted.groupBy(outer, inner).agg(*(F.sum(c).alias(c) for c in [*sums, *counts]))
+    rolled = rollup_levels(groups, outer, inner, [*aggs, *(F.sum(c).alias(c) for c in counts)], level_names)
+    of_level = [F.when(F.col("level") == level, F.col(name)) for level, name in zip(level_names, counts)]
+    return rolled.withColumn("orders", F.coalesce(*of_level, F.lit(0)).cast("bigint")).drop(*counts)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,17 +112,45 @@ FILTER_DIMENSIONS = (
 )
 
 
+def _choices(rows: DataFrame) -> DataFrame:
+    """``dimension`` and ``value`` of the filter columns that ``rows`` has."""
+    present = [(dim, src) for dim, src in FILTER_DIMENSIONS if src in rows.columns]
+    return rows.select(*[F.col(src).alias(dim) for dim, src in present]).unpivot([], [dim for dim, _ in present], "dimension", "value")
+
+
 def filter_options(view: DataFrame) -> DataFrame:
     """Distinct non-NULL choices per filter dimension of the unfiltered view.
 
     One row per (dimension, value) with ``position`` counting each
-    dimension's values from 1 in byte order.  The view is read once: its four
-    columns are unpivoted, deduplicated (partial aggregation before the
-    shuffle) and numbered without gathering a dimension in one task.
+    dimension's values from 1 in byte order.  The view is read once.  Use
+    ``filter_options_of_tables`` where the source tables are at hand.
     """
-    values = view.select(*[F.col(src).alias(dim) for dim, src in FILTER_DIMENSIONS]).unpivot(
-        [], [dim for dim, _ in FILTER_DIMENSIONS], "dimension", "value"
-    )
+    return _numbered(_choices(view))
+
+
+def filter_options_of_tables(tables: SourceTables) -> DataFrame:
+    """``filter_options`` from the source tables: distinct keys first, then their names.
+
+    Only products on a line with a header count, and only orders with a line.
+    """
+    lines = tables.order_details.select("order_id", "product_id")
+    headers = tables.order_headers.select("order_id", "customer_id", "employee_id")
+    sold = lines.join(headers.hint("merge"), "order_id", "left_semi").select("product_id").distinct()
+    placed = headers.join(lines.hint("merge"), "order_id", "left_semi").select("customer_id", "employee_id").distinct()
+    products = tables.products.select("product_id", "product_name", "category_id")
+    categories = tables.categories.select("category_id", "category_name")
+    customers = tables.customers.select("customer_id", F.col("country").alias("customer_country"))
+    employees = tables.employees.select("employee_id", F.col("first_name").alias("employee_name"))
+    named = [
+        sold.join(products.hint("merge"), "product_id").join(categories.hint("merge"), "category_id", "left"),
+        placed.select("customer_id").distinct().join(customers.hint("merge"), "customer_id"),
+        placed.select("employee_id").distinct().join(employees.hint("merge"), "employee_id"),
+    ]
+    return _numbered(reduce(DataFrame.unionByName, map(_choices, named)))
+
+
+def _numbered(values: DataFrame) -> DataFrame:
+    """Distinct choices with their positions, without gathering a dimension in one task."""
     distinct = values.where(F.col("value").isNotNull()).distinct()
     return distributed_positions(distinct, [F.col("value").asc()], "position", group=["dimension"]).select(
         "dimension", "value", "position"

@@ -95,15 +95,15 @@ QUERY_SQL: dict[str, str] = {
         "SELECT customer_id, company_name AS customer_company, contact_name AS customer_contact, "
         "contact_title AS customer_title, city AS customer_city, country AS customer_country FROM customers"
     ),
-    "filter_category": "SELECT * FROM kept_lines WHERE category_name = (SELECT min(category_name) FROM order_details_view)",
-    "filter_product": "SELECT * FROM kept_lines WHERE product_name = (SELECT min(product_name) FROM order_details_view)",
+    "filter_category": "SELECT * FROM kept_lines WHERE category_name = (SELECT min(category_name) FROM categories)",
+    "filter_product": "SELECT * FROM kept_lines WHERE product_name = (SELECT min(product_name) FROM products)",
     "filter_country": (
-        "SELECT * FROM kept_lines WHERE customer_country = (SELECT min(customer_country) FROM order_details_view)"
+        "SELECT * FROM kept_lines WHERE customer_country = (SELECT min(country) FROM customers)"
     ),
-    "filter_employee": "SELECT * FROM kept_lines WHERE employee_name = (SELECT min(employee_name) FROM order_details_view)",
+    "filter_employee": "SELECT * FROM kept_lines WHERE employee_name = (SELECT min(first_name) FROM employees)",
     "filter_date_range": (
-        "SELECT * FROM order_details_view WHERE order_date BETWEEN (SELECT min(order_date) FROM order_details_view) "
-        "AND (SELECT min(order_date) FROM order_details_view) + 365"
+        "SELECT * FROM order_details_view WHERE order_date BETWEEN (SELECT min(order_date) FROM order_headers) "
+        "AND (SELECT min(order_date) FROM order_headers) + 365"
     ),
     "lines_join_orders": (
         "SELECT d.*, h.order_date, h.shipped_date, h.customer_id, h.employee_id, h.ship_via "

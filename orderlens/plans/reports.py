@@ -37,7 +37,7 @@ from orderlens.operators.ranking import (
     top_k,
     top_k_per_group,
 )
-from orderlens.operators.summarize import append_total_row, rollup_levels, summarize
+from orderlens.operators.summarize import append_total_row, rollup_levels, rollup_with_orders, summarize
 
 # ---------------------------------------------------------------- headline
 
@@ -542,15 +542,15 @@ def compact_number_labels(lines: DataFrame) -> DataFrame:
 
 def category_product_rollup(lines: DataFrame) -> DataFrame:
     """Five measures at product, category and grand level; distinct orders true at each."""
-    return rollup_levels(
-        lines, "category_name", "product_name", five_measures(), ("product", "category", "grand")
+    return rollup_with_orders(
+        lines, "category_name", "product_name", FIVE_MEASURE_NAMES[1:], five_measures()[1:], ("product", "category", "grand")
     ).select("level", "category_name", "product_name", *FIVE_MEASURE_NAMES)
 
 
 def title_employee_rollup(lines: DataFrame) -> DataFrame:
     """Five measures at employee-name, job-title and grand level."""
-    return rollup_levels(
-        lines, "employee_title", "employee_name", five_measures(), ("employee", "title", "grand")
+    return rollup_with_orders(
+        lines, "employee_title", "employee_name", FIVE_MEASURE_NAMES[1:], five_measures()[1:], ("employee", "title", "grand")
     ).select("level", "employee_title", "employee_name", *FIVE_MEASURE_NAMES)
 
 
