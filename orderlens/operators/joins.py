@@ -1,30 +1,36 @@
-"""Join helpers: broadcast only behind a proven row bound.
+"""Join helpers: broadcast only behind a proven bound of rows and bytes.
 
 A lookup table is broadcast only when a bounded check proves it holds at most
-``max_rows`` rows.  Otherwise it is joined by a shuffle (sort-merge) join, so
+``max_rows`` rows and ``MOST_BROADCAST_BYTES`` bytes.  Otherwise it is joined by a shuffle (sort-merge) join, so
 a file-size estimate can never ship a large table to every executor; hot keys
 in that join are split by adaptive execution's skew handling.
 
-Two checks are used:
-
-* fixed-size lookups (categories, shippers, employees, suppliers) are counted
-  together in one job, each capped at ``max_rows + 1`` rows;
-* growing lookups (customers, products) are probed with ``take(max_rows + 1)``,
-  which scans one partition first and only more when needed, so the probe
-  stays cheap however large the table becomes.
+Several lookups are measured together in one job, which reads at most
+``max_rows + 1`` rows of each, so the check stays cheap however large a table becomes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup table (rows after projection) shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Largest lookup table by the size of its values, whatever its number of rows.
+MOST_BROADCAST_BYTES = 128 * 1024 * 1024
+
 _BROADCAST_MARK = "__proven_small"
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row in memory: its texts, and 16 for each column."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    return reduce(Column.__add__, texts, F.lit(16 * len(df.columns))).cast("bigint")
+
+
 def _decide(df: DataFrame, small: bool) -> DataFrame:
     if small:
         marked = F.broadcast(df)
@@ -47,13 +53,15 @@ def bounded_broadcast_all(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAS
     """``bounded_broadcast`` for several small tables with one bounded counting job.
 
     The tables are counted anew for each plan, so a table that has grown since
-    is never broadcast on an old verdict.  Only the counts reach the driver.
+    is never broadcast on an old verdict.  Only the sizes reach the driver.
     """
-    counts = None
-    for i, df in enumerate(dfs):
-        part = df.select(F.lit(1).alias("x")).limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        counts = part if counts is None else counts.unionByName(part)
-    small = {row["i"]: row["n"] <= max_rows for row in counts.collect()} if counts is not None else {}
+    sizes = [
+        df.select(_row_bytes(df).alias("bytes")).limit(max_rows + 1)
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")).withColumn("i", F.lit(i))
+        for i, df in enumerate(dfs)
+    ]
+    found = reduce(DataFrame.unionByName, sizes).collect() if sizes else []
+    small = {row["i"]: row["n"] <= max_rows and row["bytes"] <= MOST_BROADCAST_BYTES for row in found}
     return [_decide(df, small[i]) for i, df in enumerate(dfs)]
 
 

@@ -1,9 +1,9 @@
 """Migration of the source tables into typed target tables, and the two views.
 
 Each table is read with its declared schema and written in full as a Parquet
-table of a target database, replacing any earlier copy: the new copy goes to
-a new folder and the catalog table is repointed to it, so no file of an
-earlier load is deleted (removing old loads is left to storage retention).
+table of its own in a target database.  The target's name is a view of the
+latest complete load, replaced in one statement, so its readers always find one.
+No earlier load is deleted (removing them is left to storage retention).
 Rows read are
 counted by an observation on the write itself (no second scan of the source);
 rows written are counted from the target afterwards, and the audit compares
@@ -67,23 +67,27 @@ def ensure_database(spark: SparkSession, target: TargetDatabase) -> None:
 
 
 def _write_table(spark: SparkSession, df: DataFrame, spec: TableSpec, target: TargetDatabase, buckets: int) -> None:
-    """Write a fresh copy of the table and point the catalog entry at it.
+    """Write a fresh copy as table ``<table>_load_<id>`` and publish it under the table's name.
 
-    Every load writes into a new folder ``<table>/load-<id>`` under a staging
-    name.  Only a complete copy takes the table's name, so a load that fails
-    leaves the earlier rows readable.  Dropping an external table keeps its
-    files, so no earlier file is ever deleted.
+    A load that fails leaves the earlier rows readable.  The view keeps the
+    buckets of the table under it, so joins on ``order_id`` need no shuffle.
     """
     run = new_run_id()
     path = f"{target.path(spec.name)}/load-{run}"
-    staging = target.table(f"{spec.name}_load_{run}")
+    load = target.table(f"{spec.name}_load_{run}")
     if buckets:
         writer = df.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
     else:
         writer = df.write
-    writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {target.table(spec.name)}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {target.table(spec.name)}")
+    writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(load)
+    _publish(spark, target, spec.name, load)
+
+
+def _publish(spark: SparkSession, target: TargetDatabase, name: str, rows: str) -> None:
+    """Let ``name`` stand for the table ``rows``; an external table that still holds the name gives way, its files stay."""
+    if spark.catalog.tableExists(f"{target.name}.{name}") and spark.catalog.getTable(f"{target.name}.{name}").tableType != "VIEW":
+        spark.sql(f"DROP TABLE {target.table(name)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {target.table(name)} AS SELECT * FROM {rows}")
 
 
 def typed_table_load(spark: SparkSession, source: DataFrame, spec: TableSpec, target: TargetDatabase) -> tuple[int, int]:
@@ -168,10 +172,10 @@ def published_lines(spark: SparkSession, target: TargetDatabase) -> DataFrame:
 
 def store_verdict(spark: SparkSession, verdict: DataFrame, target: TargetDatabase) -> None:
     """Keep the latest verdict of a migration check as table ``migration_verdict``."""
-    path = f"{target.path('migration_verdict')}/check-{new_run_id()}"
-    verdict.write.parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {target.table('migration_verdict')}")
-    spark.sql(f"CREATE TABLE {target.table('migration_verdict')} USING parquet LOCATION '{path}'")
+    run = new_run_id()
+    check = target.table(f"migration_verdict_check_{run}")
+    verdict.write.format("parquet").option("path", f"{target.path('migration_verdict')}/check-{run}").saveAsTable(check)
+    _publish(spark, target, "migration_verdict", check)
 
 
 def target_tables(spark: SparkSession, target: TargetDatabase) -> SourceTables:

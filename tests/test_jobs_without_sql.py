@@ -265,7 +265,7 @@ def test_lost_target_table_is_reported(spark, sf_small):
     jobs.migrate_tables(spark, sf_small)
     assert {r.status for r in jobs.reconcile_row_counts(spark, sf_small).collect()} == {"OK"}
     target = jobs.target_database(spark, sf_small)
-    spark.sql(f"DROP TABLE {target.table('shippers')}")
+    spark.sql(f"DROP VIEW {target.table('shippers')}")
     found = {r.table_name: (r.target_rows, r.status) for r in jobs.reconcile_row_counts(spark, sf_small).collect()}
     assert found["shippers"] == (0, "MISMATCH")
     jobs.verify_migration(spark, sf_small).collect()

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.labels import compact_label
+from orderlens.operators import joins
 from orderlens.operators.hierarchy import reporting_depth, team_members
 from orderlens.operators.ranking import distributed_positions, distributed_running_sum
 from orderlens.sources.schemas import EMPLOYEES
@@ -151,3 +152,13 @@ def test_top_k_per_group_matches_window(spark):
     assert sorted(map(tuple, got.select("g", "id", "v", "rank").collect())) == sorted(
         map(tuple, want.select("g", "id", "v", "rank").collect())
     )
+
+
+def test_lookups_with_long_texts_are_not_broadcast(spark, monkeypatch):
+    """The number of rows alone does not bound what every executor receives."""
+    rows = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("description"))
+    assert joins.is_broadcast(joins.bounded_broadcast(rows))
+    assert not joins.is_broadcast(joins.bounded_broadcast(rows, max_rows=99))
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 100_000)
+    assert not joins.is_broadcast(joins.bounded_broadcast(rows))
+    assert joins.is_broadcast(joins.bounded_broadcast(rows.select("id")))
