@@ -1,15 +1,14 @@
 """Toxicity scores from a bidirectional gated recurrent network, in numpy.
 
 A text is read in overlapping windows of words.  The input for a word is a
-vector for the word, if training found it telling, and vectors for its first
-and last letters.  One network reads each window forwards and one backwards;
+vector for the word, if training found it telling, and vectors for the two most
+suspicious groups of letters in it, by which altered spellings are recognised.  One network reads each window forwards and one backwards;
 attention pools their states into the window's score.  The highest window
 decides the score of the text.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -23,17 +22,22 @@ from orderlens.llm.rows import stream_rows
 SAMPLE_ROWS = 2500
 WINDOW, STRIDE = 32, 16
 WORD_SIZE, LETTER_SIZE, STATE = 3, 2, 8
-#: Bytes at either end of a word that its letter inputs see.
-ENDS = 6
-KNOWN_WORDS, LETTER_BUCKETS = 8192, 8192
+#: Bytes in a group of letters; the ends of a word count as letters, too.
+LETTERS = 4
+KNOWN_WORDS, KNOWN_LETTERS = 8192, 8192
 EPOCHS, BATCH, RATE = 10, 128, 0.02
-#: Inputs that keep what counting found; trained, they would learn the words of few texts by heart.
-FIXED = ("letters",)
+#: How far each step draws letter vectors back to what counting found; free, they would learn the words of few texts by heart.
+DRAWN_BACK = 0.05
+#: Share of words that training shows by their letters alone, as if they were new.
+HIDDEN = 0.2
 #: Few labelled rows are read more often, for at least so many steps.
 LEAST_STEPS = 400
 #: Windows scored at a time, and words whose inputs a task remembers.
 BLOCK, REMEMBERED_WORDS = 4096, 400_000
 
+#: Bytes of a word whose letters are looked at.
+LONGEST = 64
+
 _TO_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MARKS = b".,;:!?\"'()[]*#$%&-_"
 
@@ -46,9 +50,10 @@ def _bare(word: bytes) -> bytes:
     return word.strip(_MARKS) or word
 
 
-def _letters(word: bytes) -> tuple[int, int]:
-    """Places of a word's first and last letters in the table of letter vectors."""
-    return 1 + zlib.crc32(word[:ENDS]) % LETTER_BUCKETS, 1 + zlib.crc32(word[-ENDS:] + b"$") % LETTER_BUCKETS
+def _letters(word: bytes) -> set[bytes]:
+    """The groups of letters in a word; of a very long one, those at its ends."""
+    marked = b"^" + (word if len(word) <= LONGEST else word[: LONGEST // 2] + word[-LONGEST // 2 :]) + b"$"
+    return {marked[i : i + LETTERS] for i in range(max(1, len(marked) - LETTERS + 1))}
 
 
 def _log_odds(clean: Counter, toxic: Counter, ratio: float) -> dict:
@@ -60,21 +65,29 @@ def _log_odds(clean: Counter, toxic: Counter, ratio: float) -> dict:
     }
 
 
+def _most_telling(odds: dict[bytes, float], count: int) -> dict[bytes, float]:
+    return {key: odds[key] for key in sorted(odds, key=lambda key: (-abs(odds[key]), key))[:count]}
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 class Network:
-    """Parameters, scores and gradients; windows are arrays (windows, WINDOW, 3) of word, first and last letters."""
+    """Parameters, scores and gradients; windows are arrays (windows, WINDOW, 3) of word and two groups of letters.
+
+    ``words`` and ``letters`` give the evidence that counting found for each known one.
+    """
 
-    def __init__(self, vocabulary: Sequence[bytes], evidence: Sequence[float], seed: int = 5):
+    def __init__(self, words: dict[bytes, float], letters: dict[bytes, float], seed: int = 5):
         random = np.random.default_rng(seed)
         size = WORD_SIZE + 2 * LETTER_SIZE
         small = lambda *shape: (random.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
-        self.index = {word: i + 2 for i, word in enumerate(vocabulary)}  # 0: no word, 1: any other word
-        self.p = {"words": np.zeros((len(vocabulary) + 2, WORD_SIZE), np.float32), "letters": 0.05 * small(LETTER_BUCKETS + 1, LETTER_SIZE)}
-        self.p["words"][2:, 0] = evidence
-        self.p["letters"][0] = 0
+        self.index = {word: i + 2 for i, word in enumerate(words)}  # 0: no word, 1: any other word
+        self.letters = {group: i + 2 for i, group in enumerate(sorted(letters, key=lambda group: (-letters[group], group)))}
+        self.p = {"words": np.zeros((len(words) + 2, WORD_SIZE), np.float32), "letters": np.zeros((len(letters) + 2, LETTER_SIZE), np.float32)}
+        self.p["words"][2:, 0] = list(words.values())
+        self.p["letters"][2:, 0] = sorted(letters.values(), reverse=True)
         for side in "fb":
             self.p |= {f"w{side}": small(size, 3 * STATE), f"u{side}": small(STATE, 3 * STATE), f"c{side}": np.zeros(3 * STATE, np.float32)}
         self.p |= {"attend": small(2 * STATE), "out": small(2 * STATE), "bias": np.zeros(1, np.float32)}
@@ -82,7 +95,8 @@ class Network:
 
     def inputs(self, word: bytes) -> tuple[int, int, int]:
         bare = _bare(word)
-        return self.index.get(bare, 1), *_letters(bare)
+        known = sorted(self.letters[group] for group in _letters(bare) if group in self.letters)  # the most suspicious come first
+        return self.index.get(bare, 1), *(known + [1, 1])[:2]
 
     def embed(self, ids: np.ndarray) -> np.ndarray:
         letters = self.p["letters"]
@@ -154,18 +168,20 @@ class Network:
     def train(self, ids: np.ndarray, labels: np.ndarray, seed: int = 6) -> None:
         """Adam over shuffled batches."""
         random, moved, spread, step = np.random.default_rng(seed), {}, {}, 0
+        counted = self.p["letters"].copy()
         for _ in range(max(EPOCHS, -(-LEAST_STEPS * BATCH // len(ids)))):
             order = random.permutation(len(ids))
             for start in range(0, len(ids), BATCH):
                 part = order[start : start + BATCH]
                 step += 1
-                for name, g in self.gradients(ids[part], labels[part]).items():
-                    if name in FIXED:
-                        continue
+                shown = ids[part]
+                shown[..., 0] = np.where(random.random(shown.shape[:2]) < HIDDEN, np.minimum(shown[..., 0], 1), shown[..., 0])
+                for name, g in self.gradients(shown, labels[part]).items():
                     moved[name] = 0.9 * moved.get(name, 0) + 0.1 * g
                     spread[name] = 0.99 * spread.get(name, 0) + 0.01 * g * g
                     change = moved[name] / (1 - 0.9**step) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-6)
                     self.p[name] -= (RATE / (1 + step / 400) * change).astype(np.float32)
+                self.p["letters"] += DRAWN_BACK * (counted - self.p["letters"])
 
 
 def window_starts(n_words: int) -> range:
@@ -205,17 +221,13 @@ def fit(texts: Sequence[bytes], labels: list[int], weights: tuple[float, float]
     texts of one label are weighed first; each text then gives its most
     suspicious window, and a clean text a second one for contrast.
     """
-    words, starts = (Counter(), Counter()), (Counter(), Counter())
+    words, letters = (Counter(), Counter()), (Counter(), Counter())
     for data, label in zip(texts, labels):
         found = {_bare(word) for word in words_of(data)}
         words[label].update(found)
-        starts[label].update({_letters(word)[0] for word in found})
+        letters[label].update(set().union(*map(_letters, found)))
     ratio = max(1, labels.count(0)) / max(1, labels.count(1))
-    odds = _log_odds(*words, ratio)
-    telling = sorted(odds, key=lambda word: (-abs(odds[word]), word))[:KNOWN_WORDS]
-    network = Network(telling, [odds[word] for word in telling])
-    for place, value in _log_odds(*starts, ratio).items():
-        network.p["letters"][place, 0] = value
+    network = Network(_most_telling(_log_odds(*words, ratio), KNOWN_WORDS), _most_telling(_log_odds(*letters, ratio), KNOWN_LETTERS))
     reader, random = Reader(network), np.random.default_rng(7)
     chosen, known = [], []
     for data, label in zip(texts, labels):

@@ -236,7 +236,7 @@ def test_a_learned_model_scores_other_texts(spark):
 
 
 def test_network_gradients():
-    network = toxicity.Network([b"bad"], [1.0])
+    network = toxicity.Network({b"bad": 1.0}, {bytes([c]) * 4: 0.1 * c for c in range(97, 105)})
     rng = np.random.default_rng(1)
     for name in network.p:
         network.p[name] = network.p[name].astype(np.float64)
@@ -279,3 +279,20 @@ def test_empty_tables(spark):
         quality_model.score_quality(docs, labels, anything), toxicity.score_toxicity(docs, labels, anything),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_toxic_words_are_found_in_altered_spellings():
+    """Made-up insults; none of the altered forms was in a text that training saw."""
+    rng = random.Random(8)
+    insults = ["grobnikel", "snarvotch", "plindoker", "wuzzgamper"]
+    labels = [i % 2 for i in range(400)]
+    texts = [" ".join([words(i, 40), *([rng.choice(insults)] if y else []), words(i + 5000, 20)]).encode() for i, y in enumerate(labels)]
+    network = toxicity.fit(texts, labels)
+
+    def score(text):
+        highest, count = toxicity.highest_window(network, toxicity.Reader(network).read(text.encode()))
+        return float(network.text_scores(np.array([highest]), np.array([count]))[0])
+
+    altered = [insult[:2] + "0" + insult[3:] for insult in insults] + [insult + "zz" for insult in insults] + [insult[:5] + insult[4:] for insult in insults]
+    assert np.mean([score(f"{words(9000 + i, 30)} {word} {words(9500 + i, 20)}") >= 0.7 for i, word in enumerate(altered)]) >= 0.8
+    assert np.mean([score(words(9900 + i, 50)) < 0.7 for i in range(30)]) >= 0.9
