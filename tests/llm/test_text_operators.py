@@ -283,10 +283,14 @@ def test_empty_tables(spark):
 
 def test_toxic_words_are_found_in_altered_spellings():
     """Made-up insults; none of the altered forms was in a text that training saw."""
-    rng = random.Random(8)
+    rng, vocabulary = random.Random(8), words(1, 800).split()
+
+    def prose(count):
+        return " ".join(rng.choices(vocabulary, k=count))
+
     insults = ["grobnikel", "snarvotch", "plindoker", "wuzzgamper"]
     labels = [i % 2 for i in range(400)]
-    texts = [" ".join([words(i, 40), *([rng.choice(insults)] if y else []), words(i + 5000, 20)]).encode() for i, y in enumerate(labels)]
+    texts = [" ".join([prose(40), *([rng.choice(insults)] if y else []), prose(20)]).encode() for y in labels]
     network = toxicity.fit(texts, labels)
 
     def score(text):
@@ -294,5 +298,5 @@ def test_toxic_words_are_found_in_altered_spellings():
         return float(network.text_scores(np.array([highest]), np.array([count]))[0])
 
     altered = [insult[:2] + "0" + insult[3:] for insult in insults] + [insult + "zz" for insult in insults] + [insult[:5] + insult[4:] for insult in insults]
-    assert np.mean([score(f"{words(9000 + i, 30)} {word} {words(9500 + i, 20)}") >= 0.7 for i, word in enumerate(altered)]) >= 0.8
-    assert np.mean([score(words(9900 + i, 50)) < 0.7 for i in range(30)]) >= 0.9
+    assert np.mean([score(f"{prose(30)} {word} {prose(20)}") >= 0.7 for word in altered]) >= 0.8
+    assert np.mean([score(prose(50)) < 0.7 for _ in range(100)]) >= 0.9
