@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,3 +109,27 @@ def rollup_with_orders(
     rolled = rollup_levels(groups, outer, inner, [*aggs, *(F.sum(c).alias(c) for c in counts)], level_names)
     of_level = [F.when(F.col("level") == level, F.col(name)) for level, name in zip(level_names, counts)]
     return rolled.withColumn("orders", F.coalesce(*of_level, F.lit(0)).cast("bigint")).drop(*counts)
+
+
+def cube_with_orders(lines: DataFrame, columns: Sequence[str], per_order: Sequence[Column], aggs: Sequence[Column]) -> DataFrame:
+    """Aggregates for every choice of ``columns``, with the true number of distinct ``orders`` in each row.
+
+    As in ``rollup_with_orders``, the first row of an order with the same values
+    of some columns counts it for these.  Lines are thus summed to one row per
+    group before the cube multiplies rows.  ``per_order`` sums lines into named
+    columns and ``aggs`` sums these.  ``grouping_id`` tells which columns are open.
+    """
+    columns = list(columns)
+    bits = {column: 1 << i for i, column in enumerate(reversed(columns))}
+    counted = lines.groupBy("order_id", *columns).agg(*per_order)
+    sums, counts = [name for name in counted.columns if name not in ("order_id", *columns)], {}
+    for chosen in (subset for n in range(len(columns) + 1) for subset in combinations(columns, n)):
+        open_columns = [column for column in columns if column not in chosen]
+        level = sum(bits[column] for column in open_columns)
+        counts[level] = f"_orders_{level}"
+        within = Window.partitionBy("order_id", *chosen).orderBy(*open_columns or columns)
+        counted = counted.withColumn(counts[level], (F.row_number().over(within) == 1).cast("bigint"))
+    groups = counted.groupBy(*columns).agg(*(F.sum(name).alias(name) for name in [*sums, *counts.values()]))
+    cube = with_empty_row(groups).cube(*columns).agg(*aggs, *(F.sum(name).alias(name) for name in counts.values()), F.grouping_id().alias("grouping_id"))
+    of_level = [F.when(F.col("grouping_id") == level, F.col(name)) for level, name in counts.items()]
+    return cube.withColumn("orders", F.coalesce(*of_level, F.lit(0)).cast("bigint")).drop(*counts.values())

@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.measures import AMOUNT_SUM, month_label, net_measure, orders_measure, zero_if_null
-from orderlens.operators.joins import bounded_broadcast
+from orderlens.functions.measures import AMOUNT_SUM, FIVE_MEASURE_NAMES, five_measures, month_label, net_measure, orders_measure, zero_if_null
+from orderlens.operators.joins import bounded_broadcast, by_order
 from orderlens.operators.ranking import top_k_per_group
-from orderlens.operators.summarize import with_empty_row
-from orderlens.plans.reports import headline_measures
+from orderlens.operators.summarize import cube_with_orders
 from orderlens.sources.readers import SourceTables
 
 # ---------------------------------------------------------------- stock
@@ -77,11 +76,10 @@ def product_companions(tables: SourceTables, k: int = 3) -> DataFrame:
     """
     names = tables.products.select("product_id", "product_name")
     known = bounded_broadcast(names.select("product_id"))
+    bought = tables.order_details.select("order_id", "product_id").join(known, "product_id", "left_semi")
     baskets = (
-        tables.order_details.select("order_id", "product_id")
+        by_order(bought, tables.order_headers.count())
         .join(tables.order_headers.select("order_id").hint("merge"), "order_id", "left_semi")
-        .join(known, "product_id", "left_semi")
-        .select("order_id", "product_id")
         .distinct()
     )
     other = baskets.select("order_id", F.col("product_id").alias("companion_id")).hint("merge")
@@ -239,12 +237,15 @@ def overview_of_all_filters(lines: DataFrame) -> DataFrame:
     A filter that is not set is NULL and covers all lines.  Distinct orders are
     true in every row.  The row without any filter is always present.
     """
-    gid = F.col("filters_open")
+    gid = F.col("grouping_id")
     chosen = F.lit(True)
     for i, column in enumerate(reversed(OVERVIEW_FILTERS)):
         chosen &= (gid.bitwiseAND(F.lit(1 << i)) != 0) | F.col(column).isNotNull()
-    cube = with_empty_row(lines).cube(*OVERVIEW_FILTERS).agg(*headline_measures(), F.grouping_id().alias("filters_open"))
-    return cube.where(chosen).drop("filters_open")
+    sums = [F.sum(name).alias(name) for name in (*FIVE_MEASURE_NAMES[1:], "days_to_ship")]
+    shipped = F.count("days_to_ship").alias("shipped_lines")
+    mean = F.coalesce(F.try_divide(F.sum("days_to_ship").cast("double"), F.sum("shipped_lines")), F.lit(0.0))
+    cube = cube_with_orders(lines, OVERVIEW_FILTERS, [*sums, shipped], [*five_measures()[1:], mean.alias("avg_days_to_ship")])
+    return cube.where(chosen).select(*OVERVIEW_FILTERS, *FIVE_MEASURE_NAMES, "avg_days_to_ship")
 
 
 PREBUILT_OVERVIEW_SQL = """
