@@ -31,7 +31,7 @@ from orderlens.sources.readers import SourceTables, conform, read_catalog_tables
 from orderlens.sources.schemas import MANIFEST, SPECS, TableSpec
 
 BUCKETED_TABLES = ("order_headers", "order_details")
-BUCKET_ROWS = 8_000_000
+BUCKET_ROWS = 1_000_000  # one task sorts a bucket, both to write it and to join it
 MOST_BUCKETS = 65_536
 
 

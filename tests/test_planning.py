@@ -50,7 +50,7 @@ def test_retention_by_hand(spark):
 
 
 def test_buckets_grow_with_the_table():
-    assert [buckets_for(n) for n in (0, 1, 8_000_000, 80_000_000, 10**13)] == [8, 8, 8, 16, 65_536]
+    assert [buckets_for(n) for n in (0, 1, 8_000_000, 80_000_000, 10**13)] == [8, 8, 8, 128, 65_536]
 
 
 def test_hot_month_is_written_by_several_tasks(spark, sf_small, tmp_path):
