@@ -81,14 +81,16 @@ def changed_orders(sources: Mapping[str, DataFrame], copies: Mapping[str, DataFr
     """
 
     def side(name: str, df: DataFrame, sign: int) -> DataFrame:
-        numbers = [(F.col(d).cast("decimal(20,0)") * sign).alias(d) for d in DIGEST]
+        # 40 bits of each digest: their sums fit a long for eight million rows of one order.
+        numbers = [(F.shiftright(d, 24) * sign).alias(d) for d in DIGEST]
         counts = [F.lit(1 if (name, sign) == key else 0).alias(c) for c, key in COUNTS.items()]
-        return with_digest(df.select(*SPECS[name].columns)).select("order_id", F.lit(name).alias("table"), *numbers, *counts)
+        rows = with_digest(df.select(*SPECS[name].columns, F.lit(name).alias("table")))
+        return rows.select("order_id", *numbers, *counts)
 
     parts = [side(name, df, sign) for tables, sign in ((sources, 1), (copies, -1)) for name, df in tables.items()]
-    sums = reduce(DataFrame.unionByName, parts).groupBy("order_id", "table").agg(*(F.sum(c).alias(c) for c in [*DIGEST, *COUNTS]))
-    differs = F.bool_or((F.col(DIGEST[0]) != 0) | (F.col(DIGEST[1]) != 0))
-    orders = sums.groupBy("order_id").agg(differs.alias("differs"), *(F.sum(c).alias(c) for c in COUNTS)).where("differs")
+    sums = reduce(DataFrame.unionByName, parts).groupBy("order_id").agg(*(F.sum(c).alias(c) for c in [*DIGEST, *COUNTS]))
+    same = (F.col(DIGEST[0]) == 0) & (F.col(DIGEST[1]) == 0)
+    orders = sums.where(~same | (F.col("headers") != F.col("old_headers")) | (F.col("lines") != F.col("old_lines")))
     change = F.when((F.col("headers") > 0) & (F.col("old_headers") == 0), "insert").when(
         (F.col("headers") == 0) & (F.col("old_headers") > 0), "delete"
     ).when(F.col("headers") > 0, "update")
