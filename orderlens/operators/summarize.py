@@ -17,6 +17,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import attach_single_row
+
 
 def _keys(by: str | Sequence[str]) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
@@ -32,6 +34,20 @@ def summarize(df: DataFrame, by: str | Sequence[str], aggs: Sequence[Column]) ->
     return df.where(not_null(keys)).groupBy(*keys).agg(*aggs)
 
 
+def summarize_stored(df: DataFrame, by: str | Sequence[str], counts: Sequence[Column], sums: Sequence[Column]) -> DataFrame:
+    """``summarize`` for stored rows, with the distinct ``counts`` made apart from the ``sums``.
+
+    Made together, every counted value would take its own partial sums through
+    the exchange.  This way only keys and counted values cross it.  Stored rows
+    are cheap to read twice; rows that come out of a join are not.  Without
+    keys the result is one row over everything.
+    """
+    keys = _keys(by)
+    if not keys:
+        return attach_single_row(df.agg(*counts), df.agg(*sums))
+    return summarize(df, keys, counts).join(summarize(df, keys, sums), keys)
+
+
 def append_total_row(
     grouped: DataFrame,
     label_col: str,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import AMOUNT_SUM, GROSS_SUM
 from orderlens.operators.joins import attach_single_row
+from orderlens.operators.summarize import summarize_stored
 from orderlens.sources.schemas import TABLE_NAMES
 
 DEFAULT_TOLERANCE = 0.01
@@ -55,13 +56,14 @@ def source_control_totals(order_details: DataFrame) -> DataFrame:
     """Gross, discount, net, distinct orders and quantity over every raw order line."""
     gross = F.col("unit_price") * F.col("quantity")
     discount = gross * F.col("discount")
-    return order_details.agg(
+    sums = [
         F.coalesce(F.sum(gross), F.lit(0)).cast(GROSS_SUM).alias("gross_revenue"),
         F.coalesce(F.sum(discount), F.lit(0)).cast(AMOUNT_SUM).alias("discount_amount"),
         F.coalesce(F.sum(gross - discount), F.lit(0)).cast(AMOUNT_SUM).alias("net_revenue"),
-        F.countDistinct("order_id").alias("orders"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
-    )
+    ]
+    totals = summarize_stored(order_details, [], [F.countDistinct("order_id").alias("orders")], sums)
+    return totals.select("gross_revenue", "discount_amount", "net_revenue", "orders", "quantity")
 
 
 SOURCE_CONTROL_TOTALS_SQL = """
