@@ -491,12 +491,12 @@ def _kept_line_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def streaming_overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline measures kept current from arriving order lines."""
-    return reports.overview_kpis(_kept_line_stream(spark, source_dir))
+    return reports.overview_kpis(_kept_line_stream(spark, source_dir), stored=True)
 
 
 def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct orders and gross revenue per order month, kept current from arriving lines."""
-    return reports.monthly_orders_revenue(_kept_line_stream(spark, source_dir))
+    return reports.monthly_orders_revenue(_kept_line_stream(spark, source_dir), stored=True)
 
 
 def streaming_line_validation(spark: SparkSession, source_dir: str) -> DataFrame:

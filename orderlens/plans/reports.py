@@ -37,7 +37,7 @@ from orderlens.operators.ranking import (
     top_k,
     top_k_per_group,
 )
-from orderlens.operators.summarize import append_total_row, rollup_levels, rollup_with_orders, summarize
+from orderlens.operators.summarize import append_total_row, rollup_levels, rollup_with_orders, summarize, summarize_stored
 
 # ---------------------------------------------------------------- headline
 
@@ -47,12 +47,14 @@ def headline_measures() -> list[Column]:
     return [*five_measures(), F.coalesce(F.avg("days_to_ship"), F.lit(0.0)).alias("avg_days_to_ship")]
 
 
-def overview_kpis(lines: DataFrame) -> DataFrame:
+def overview_kpis(lines: DataFrame, stored: bool = False) -> DataFrame:
     """Exactly one row: orders, quantity, gross, discount, net and mean days to ship.
 
     Mean days to ship is weighted per line (not per order) over shipped lines.
+    ``stored`` lines are read from files (see ``summarize_stored``).
     """
-    return lines.agg(*headline_measures())
+    orders, *sums = headline_measures()
+    return summarize_stored(lines, [], [orders], sums) if stored else lines.agg(orders, *sums)
 
 
 OVERVIEW_KPIS_SQL = """
@@ -111,11 +113,12 @@ GROUP BY customer_country, customer_city
 """
 
 
-def monthly_orders_revenue(lines: DataFrame) -> DataFrame:
+def monthly_orders_revenue(lines: DataFrame, stored: bool = False) -> DataFrame:
     """Distinct orders and gross revenue per ``yyyy-MM`` order month with lines."""
-    return summarize(
-        lines.withColumn("order_month", month_label("order_date")), "order_month", [orders_measure(), gross_measure()]
-    )
+    dated = lines.withColumn("order_month", month_label("order_date"))
+    if stored:
+        return summarize_stored(dated, "order_month", [orders_measure()], [gross_measure()])
+    return summarize(dated, "order_month", [orders_measure(), gross_measure()])
 
 
 MONTHLY_ORDERS_REVENUE_SQL = """
@@ -198,7 +201,7 @@ FROM g
 
 def category_performance(lines: DataFrame) -> DataFrame:
     """Five measures per category, then a Total row that sums the category rows."""
-    return append_total_row(summarize(lines, "category_name", five_measures()), "category_name", FIVE_MEASURE_NAMES)
+    return category_performance_from(summarize(lines, "category_name", five_measures()))
 
 
 CATEGORY_PERFORMANCE_SQL = _performance_sql("category_name")
@@ -986,17 +989,22 @@ FROM (SELECT category_name, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
 # Several page sections are different views of one aggregate (top and bottom
 # products both rank orders per product; the employee page reads per-name and
 # per-title totals four times).  These functions take that aggregate, so a
-# page computes it once.
+# page computes it once.  Pages read stored lines.
 
 
 def employee_totals(lines: DataFrame) -> DataFrame:
     """Distinct orders and net revenue per employee first name."""
-    return summarize(lines, "employee_name", [orders_measure(), net_measure()])
+    return summarize_stored(lines, "employee_name", [orders_measure()], [net_measure()])
 
 
 def title_totals(lines: DataFrame) -> DataFrame:
     """The five measures per job title (the group rows of ``title_performance``)."""
-    return summarize(lines, "employee_title", five_measures())
+    return summarize_stored(lines, "employee_title", five_measures()[:1], five_measures()[1:])
+
+
+def category_totals(lines: DataFrame) -> DataFrame:
+    """The five measures per category (the group rows of ``category_performance``)."""
+    return summarize_stored(lines, "category_name", five_measures()[:1], five_measures()[1:])
 
 
 def top_by_orders(per: DataFrame, key: str, k: int = 5, largest: bool = True) -> DataFrame:
@@ -1005,6 +1013,10 @@ def top_by_orders(per: DataFrame, key: str, k: int = 5, largest: bool = True) ->
     return top_k(per.select(key, "orders"), [first, F.col(key).asc()], k).select("rank", key, "orders")
 
 
+def category_performance_from(categories: DataFrame) -> DataFrame:
+    return append_total_row(categories, "category_name", FIVE_MEASURE_NAMES)
+
+
 def title_performance_from(titles: DataFrame) -> DataFrame:
     return append_total_row(titles, "employee_title", FIVE_MEASURE_NAMES)
 
