@@ -92,15 +92,19 @@ def _employees(p: PageInput) -> DataFrame:
     return p.shared("employee_totals", reports.employee_totals)
 
 
+def _categories(p: PageInput) -> DataFrame:
+    return p.shared("category_totals", reports.category_totals)
+
+
 def _titles(p: PageInput) -> DataFrame:
     return p.shared("title_totals", reports.title_totals)
 
 
 OVERVIEW_SECTIONS = (
-    Section("kpis", lambda p: reports.overview_kpis(p.lines), None,
+    Section("kpis", lambda p: reports.overview_kpis(p.lines, stored=True), None,
             ("orders", "quantity", "gross_revenue", "discount_amount", "net_revenue", "avg_days_to_ship")),
     Section("revenue_by_country", lambda p: reports.revenue_by_country(p.lines), "customer_country", ("net_revenue",)),
-    Section("monthly", lambda p: reports.monthly_orders_revenue(p.lines), "order_month", ("orders", "gross_revenue")),
+    Section("monthly", lambda p: reports.monthly_orders_revenue(p.lines, stored=True), "order_month", ("orders", "gross_revenue")),
     Section("ship_days", lambda p: reports.ship_days_by_shipper(p.lines), "shipping_company", ("avg_days_to_ship",)),
 )
 
@@ -108,7 +112,7 @@ CATEGORY_PRODUCT_SECTIONS = (
     Section("top_products", lambda p: reports.top_by_orders(_products(p), "product_name"), "product_name", ("orders",)),
     Section("bottom_products", lambda p: reports.top_by_orders(_products(p), "product_name", largest=False),
             "product_name", ("orders",)),
-    Section("category_performance", lambda p: reports.category_performance(p.lines), "category_name", FIVE_MEASURE_NAMES),
+    Section("category_performance", lambda p: reports.category_performance_from(_categories(p)), "category_name", FIVE_MEASURE_NAMES),
     Section("inventory", lambda p: reports.inventory_by_category(p.product_view()), "category_name",
             ("units_in_stock", "units_on_order")),
     Section("stock", lambda p: reports.stock_by_category(p.product_view()), "category_name", ("units_in_stock",)),
