@@ -1,9 +1,13 @@
 """Rows that cross exchanges, and the size of tasks, as tables grow."""
 
+import re
+
+import pytest
 from fixtures import edge_tables
 
+from orderlens import jobs
 from orderlens.operators import joins
-from orderlens.plans import planning, repair, row_audit, views
+from orderlens.plans import planning, reconcile, repair, reports, row_audit, views
 from orderlens.sources.change_sync import changed_orders
 from orderlens.streaming.lines import StaticLookups
 
@@ -30,6 +34,28 @@ def test_lines_stay_dealt_out_by_order_when_products_are_many(spark):
     assert planned(lines.groupBy("order_id").count()).count("hashpartitioning(order_id") == 2
 
 
+@pytest.mark.parametrize("totals", [
+    lambda tables, lines: reconcile.source_control_totals(tables.order_details),
+    lambda tables, lines: reports.overview_kpis(lines, stored=True),
+    lambda tables, lines: reports.monthly_orders_revenue(lines, stored=True),
+    lambda tables, lines: reports.category_totals(lines),
+])
+def test_order_ids_cross_exchanges_without_sums(spark, scratch, totals):
+    tables, path = edge_tables(spark), str(scratch / "stored_lines")
+    views.order_details_view(tables).write.mode("overwrite").parquet(path)
+    plan = planned(totals(tables, spark.read.parquet(path)))
+    sent = re.findall(r"Exchange hashpartitioning\(.*order_id.*\n.*HashAggregate\(keys=\[.*?\], functions=\[(.*?)\]", plan)
+    assert sent == [""]
+
+
+def test_migration_checks_read_the_tables_once(spark, sf_small):
+    checks = jobs.verify_migration(spark, sf_small)
+    assert "FileScan" not in planned(checks) and checks.count() == 13
+    verdict = spark.table(jobs.target_database(spark, sf_small).table("migration_verdict")).first()
+    for kind, match in (("row_count", verdict.counts_match), ("metric", verdict.metrics_match)):
+        assert match == (checks.where(f"check_kind = '{kind}' and status <> 'OK'").count() == 0)
+
+
 def test_overview_counts_orders_before_the_cube(spark):
     lines = views.order_details_view(edge_tables(spark))
     assert "count(distinct" not in optimized(planning.overview_of_all_filters(lines))
