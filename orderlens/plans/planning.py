@@ -77,11 +77,9 @@ def product_companions(tables: SourceTables, k: int = 3) -> DataFrame:
     names = tables.products.select("product_id", "product_name")
     known = bounded_broadcast(names.select("product_id"))
     bought = tables.order_details.select("order_id", "product_id").join(known, "product_id", "left_semi")
-    baskets = (
-        by_order(bought, tables.order_headers.count())
-        .join(tables.order_headers.select("order_id").hint("merge"), "order_id", "left_semi")
-        .distinct()
-    )
+    # A semi join moves below the exchange of its left side, so the right side decides how many tasks there are.
+    orders = by_order(tables.order_headers.select("order_id"), tables.order_headers.count())
+    baskets = bought.join(orders.hint("merge"), "order_id", "left_semi").distinct()
     other = baskets.select("order_id", F.col("product_id").alias("companion_id")).hint("merge")
     pairs = (
         baskets.join(other, "order_id")

@@ -85,3 +85,11 @@ def test_repaired_lines_cross_one_exchange(spark):
     loaded, _ = repair.repaired_lines(edge_tables(spark))
     assert "hashpartitioning(order_id" in planned(loaded)
     assert not any("hashpartitioning(order_id" in line and "product_id" in line.split("[plan_id")[0] for line in planned(loaded).splitlines())
+
+
+def test_companions_get_more_tasks_with_more_orders(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ORDERS", 20)
+    tasks = -(-jobs.source_tables(spark, sf_small).order_headers.count() // 20)
+    assert tasks > spark.sparkContext.defaultParallelism
+    sent = re.findall(r"Exchange hashpartitioning\(order_id#\d+L, (\d+)\)", planned(jobs.product_companions(spark, sf_small)))
+    assert set(sent) == {str(tasks)}
