@@ -65,6 +65,7 @@ def test_measures_do_not_cross_the_exchange_by_month(spark):
     tables = edge_tables(spark)
     plan = optimized(StaticLookups.of(tables).join_by_month(tables.order_details))
     assert "gross_revenue" in plan and "gross_revenue" not in plan.split("RebalancePartitions")[1]
+    assert "order_month" not in plan.split("RebalancePartitions")[1]
 
 
 def test_equal_tables_are_compared_without_moving_rows(spark, monkeypatch):
