@@ -51,12 +51,13 @@ def test_near_duplicates_match_brute_force(spark):
         assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
-@pytest.mark.parametrize("sorted_places", [50_000, 1])
-def test_repeats_match_brute_force(spark, sorted_places):
+@pytest.mark.parametrize("sorted_places, common_rows", [(50_000, 10_000), (1, 10_000), (50_000, 1), (1, 1)])
+def test_repeats_match_brute_force(spark, sorted_places, common_rows):
     texts = TEXTS + [words(5, 30) + BASE[200:700] + words(6, 40), BASE[300:800], words(7, 10) + BASE[350:760]]
+    texts += [words(8, 20) + f"{BASE[:150]}\n" * 9 + words(9, 70), f"{BASE[:150]}\n" * 5]
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
-    rows = {r.doc_id: r for r in suffix_dedup.remove_repeats(frame(spark, texts), sorted_places=sorted_places).collect()}
+    rows = {r.doc_id: r for r in suffix_dedup.remove_repeats(frame(spark, texts), sorted_places=sorted_places, common_rows=common_rows).collect()}
     for i, d in enumerate(data):
         gone = {k for s in range(len(d) - 399) if seen[d[s : s + 400]] > 1 for k in range(s, s + 400)}
         assert bytes(rows[i].kept) == bytes(b for k, b in enumerate(d) if k not in gone), i
@@ -69,6 +70,30 @@ def test_deep_shallow_order_sorts():
     assert [strings[i] for i in suffix_dedup.deep_shallow_order(strings)] == sorted(strings)
 
 
+def test_passages_just_too_short_take_no_pairwise_comparison(monkeypatch):
+    """Made-up places that share all but a few of the bytes they need."""
+    rng = random.Random(4)
+    stem, need, count = b"s" * 40, 78, 600
+    lefts, rights = ([stem[:-1] + bytes(rng.choices(b"abcdefgh", k=need - 39)) for _ in range(count)] for _ in range(2))
+    calls, compare = [], suffix_dedup.common_prefix
+    monkeypatch.setattr(suffix_dedup, "common_prefix", lambda a, b: calls.append(1) or compare(a, b))
+    found = suffix_dedup.matches(lefts, rights, need + 3)
+    assert len(calls) < 10 * count
+    for i in range(0, count, 7):
+        pairs = [(compare(lefts[i], lefts[j]), compare(rights[i], rights[j])) for j in range(count) if j != i]
+        fits = [(a, b) for a, b in pairs if a + b >= need + 3]
+        assert found[i] == ((max(a for a, _ in fits), max(b for _, b in fits)) if fits else None)
+    assert any(found) and not all(found)
+
+
+def test_line_repeated_in_a_text_is_one_anchor():
+    data = (BASE[:150] + "\n").encode() * 500
+    found = suffix_dedup.anchors(data, suffix_dedup.Hasher(400), 400, 128)
+    places, hashes, around = suffix_dedup.by_surroundings(*found)
+    assert len(found[0]) > 400 and len(places) == len(hashes) == len(around) < 10
+    assert sorted(sum(places, [])) == found[0].tolist()
+
+
 def test_fingerprints_compare_versions(spark):
     rows = [(i, text, text, TEXTS[i - 1], "x") for i, text in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, same string, other string, fingerprint string")
